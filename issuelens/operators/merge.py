@@ -108,10 +108,13 @@ def summarize(
     return rows.groupBy("number").agg(*aggs)
 
 
-def _with_lookup(summary: DataFrame, assignees: DataFrame) -> DataFrame:
-    ids = small(login_ids(assignees)).select(
-        F.col("name").alias("_login"), F.col("id").alias("_looked_up")
-    )
+def member_lookup(assignees: DataFrame) -> DataFrame:
+    """Exact login to lowest member id, broadcast when small; build once, reuse per merge."""
+    return small(login_ids(assignees))
+
+
+def _with_lookup(summary: DataFrame, lookup: DataFrame) -> DataFrame:
+    ids = lookup.select(F.col("name").alias("_login"), F.col("id").alias("_looked_up"))
     return summary.join(ids, F.col("_last_named") == F.col("_login"), "left").drop("_login")
 
 
@@ -137,9 +140,18 @@ def _kept(c: str) -> Column:
     return F.col("_s").getField(c)
 
 
-def upsert_issues(stored: DataFrame, batch: DataFrame, assignees: DataFrame) -> DataFrame:
-    """Update stored issues from a batch of raw change rows and insert new numbers."""
-    summary = _with_lookup(summarize(stored, flatten_versions(batch), "drop"), assignees)
+def upsert_issues(
+    stored: DataFrame,
+    batch: DataFrame,
+    assignees: DataFrame,
+    lookup: DataFrame | None = None,
+) -> DataFrame:
+    """Update stored issues from a batch of raw change rows and insert new numbers.
+
+    ``lookup`` is a prepared :func:`member_lookup`; without it one is built from ``assignees``.
+    """
+    lookup = lookup if lookup is not None else member_lookup(assignees)
+    summary = _with_lookup(summarize(stored, flatten_versions(batch), "drop"), lookup)
     has = F.col("_versions") > 0
     matched = {c: _kept(c) for c in STORED_FIELDS}
     matched["state"] = F.when(has, F.col("_last.state")).otherwise(_kept("state"))
@@ -154,7 +166,9 @@ def upsert_issues(stored: DataFrame, batch: DataFrame, assignees: DataFrame) ->
 def upsert_state_only(stored: DataFrame, batch: DataFrame, assignees: DataFrame) -> DataFrame:
     """Update only ``state`` of stored issues (from the last version not older than
     the stored ``updated_on``) and insert new numbers as :func:`upsert_issues` does."""
-    summary = _with_lookup(summarize(stored, flatten_versions(batch), "mark"), assignees)
+    summary = _with_lookup(
+        summarize(stored, flatten_versions(batch), "mark"), member_lookup(assignees)
+    )
     matched = {c: _kept(c) for c in STORED_FIELDS}
     matched["state"] = F.coalesce(F.col("_last_fresh_state"), _kept("state"))
     return summary.select(*_insert_or(matched, _insert_rules()))

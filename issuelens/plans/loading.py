@@ -131,3 +131,71 @@ def parse_issue_text(text: DataFrame) -> DataFrame:
         "created_text",
         parse_instant("created_text").alias("created_on"),
     )
+
+
+# Reference SQL (DuckDB, over views named after the exported tables) stating
+# what the loads return. Timestamps come out as UTC wall-clock values.
+STORED_ISSUES_SQL = """
+SELECT c.number, c.state, c.title, coalesce(c.body, '') AS body,
+       c."user".login AS "user", c.assignee.login AS assignee_name, m.id AS assignee_id,
+       c.created_at AT TIME ZONE 'UTC' AS created_on,
+       c.updated_at AT TIME ZONE 'UTC' AS updated_on,
+       c.closed_at AT TIME ZONE 'UTC' AS closed_on,
+       CASE WHEN c.labels IS NULL OR len(c.labels) = 0 THEN NULL
+            ELSE array_to_string(list_transform(c.labels, lambda x: ' ' || coalesce(x.name, '')), '')
+       END AS labels
+FROM (SELECT *, row_number() OVER (PARTITION BY number ORDER BY updated_at DESC) AS rn
+      FROM issue_dump) c
+LEFT JOIN (SELECT name, min(id) AS id FROM assignees WHERE name IS NOT NULL GROUP BY name) m
+       ON m.name = c.assignee.login
+WHERE c.rn = 1
+"""
+
+STORED_EVENTS_SQL = """
+SELECT f.id AS event_id, f.issue_number, f.event AS event_type, f.actor.login AS actor,
+       f.assignee.login AS assignee, f.created_at AT TIME ZONE 'UTC' AS created_on
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn
+      FROM issue_event_feed
+      WHERE issue_number IN (SELECT number FROM issue_dump)) f
+WHERE f.rn = 1
+"""
+
+# The next event of the same issue and person found by position, not by lead().
+ASSIGNMENT_INTERVALS_SQL = f"""
+WITH events AS ({STORED_EVENTS_SQL}),
+ranked AS (
+  SELECT issue_number, assignee, event_type, created_on, event_id,
+         row_number() OVER (PARTITION BY issue_number, assignee ORDER BY created_on, event_id) AS pos
+  FROM events
+  WHERE event_type IN ('assigned', 'unassigned') AND assignee IS NOT NULL)
+SELECT a.issue_number, a.assignee, a.created_on AS assign_date,
+       CASE WHEN b.event_type = 'unassigned' THEN b.created_on END AS unassign_date,
+       a.event_id AS assign_event_id
+FROM ranked a
+LEFT JOIN ranked b
+       ON b.issue_number = a.issue_number AND b.assignee = a.assignee AND b.pos = a.pos + 1
+WHERE a.event_type = 'assigned'
+"""
+
+LOAD_ISSUE_RANGE_SQL = f"""
+SELECT number, state, title, d.body, "user", assignee_name, assignee_id,
+       created_on, updated_on, closed_on, labels
+FROM ({STORED_ISSUES_SQL}) s
+JOIN (SELECT number AS n, body FROM issue_dump
+      QUALIFY row_number() OVER (PARTITION BY number ORDER BY updated_at DESC) = 1) d
+  ON d.n = s.number
+WHERE number BETWEEN 1 AND 48
+"""
+
+EMBEDDED_EVENTS_SQL = """
+SELECT f.id AS event_id, f.issue.number AS issue_number, f.event AS event_type,
+       f.actor.login AS actor, f.assignee.login AS assignee,
+       f.created_at AT TIME ZONE 'UTC' AS created_on
+FROM issue_event_feed f
+WHERE f.issue IS NOT NULL AND f.issue.number IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY f.id ORDER BY f.fetched_at DESC) = 1
+"""
+
+BUILD_ASSIGNMENTS_SQL = f"""
+SELECT issue_number, assignee, assign_date, unassign_date FROM ({ASSIGNMENT_INTERVALS_SQL})
+"""

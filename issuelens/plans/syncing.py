@@ -51,6 +51,7 @@ def sync(
     batch: DataFrame,
     feed: DataFrame,
     assignees: DataFrame,
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Apply one batch of changed issues to the store and return the new issue table.
 
@@ -62,7 +63,7 @@ def sync(
     numbers = batch.select("number").distinct()
     store_events(store, loading.event_table(feed, numbers))
     stored = store.read("issues")
-    return store.write_version("issues", merge.upsert_issues(stored, batch, assignees))
+    return store.write_version("issues", merge.upsert_issues(stored, batch, assignees, lookup))
 
 
 def sync_since(

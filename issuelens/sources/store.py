@@ -39,6 +39,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Committed versions per table, read once per store object: a store
+        # has one writer, which records its own commits here as well.
+        self._known: dict[str, list[tuple[int, str]]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "store") -> "TableStore":
@@ -49,11 +52,13 @@ class TableStore:
         return f"{self.root}/{name}/_manifest"
 
     def _versions(self, name: str) -> list[tuple[int, str]]:
-        try:
-            rows = self.spark.read.schema(MANIFEST).json(self._manifest_path(name)).collect()
-        except AnalysisException:
-            return []
-        return sorted((r["version"], r["path"]) for r in rows)
+        if name not in self._known:
+            try:
+                rows = self.spark.read.schema(MANIFEST).json(self._manifest_path(name)).collect()
+            except AnalysisException:
+                return []
+            self._known[name] = sorted((r["version"], r["path"]) for r in rows)
+        return self._known[name]
 
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
@@ -87,6 +92,7 @@ class TableStore:
             .write.mode("append")
             .json(self._manifest_path(name))
         )
+        self._known[name] = sorted(self._versions(name) + [(version, path)])
 
     def write_version(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of table ``name`` and return it as read back."""

@@ -25,6 +25,11 @@ def export_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def export_glob(data_dir: str, name: str) -> str:
+    """A glob naming one exported file, for file-stream sources (which list folders or globs)."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One exported Parquet table, read with its declared schema."""
     return spark.read.schema(EXPORT_SCHEMAS[name]).parquet(export_path(data_dir, name))
