@@ -9,6 +9,7 @@ from ..functions.columns import as_date, days_between
 from ..operators import intervals as iv
 from ..operators.rows import login_ids, small
 from ..operators.sequence import time_bucket, with_position
+from . import loading as loading_sql
 from .common import AS_OF, Exports
 
 
@@ -113,3 +114,103 @@ def long_held_open_issues(
     return held.select(
         F.col("issue_number").alias("number"), "assignee", "assign_date", days.alias("held_days")
     ).where(F.col("held_days") > threshold)
+
+
+# Reference SQL (DuckDB) for the reports, over the exported tables.
+_ISSUES = f"issues AS ({loading_sql.STORED_ISSUES_SQL})"
+_EVENTS = f"events AS ({loading_sql.STORED_EVENTS_SQL})"
+_INTERVALS = f"intervals AS ({loading_sql.ASSIGNMENT_INTERVALS_SQL})"
+
+# Days per interval, ends filled from the issue's close date, then as_of.
+_HELD = """
+held AS (
+  SELECT i.issue_number, i.assignee,
+         date_diff('day', CAST(i.assign_date AS DATE),
+                   CAST(coalesce(i.unassign_date, s.closed_on, TIMESTAMP '2015-05-01') AS DATE)) AS days
+  FROM intervals i JOIN issues s ON s.number = i.issue_number)
+"""
+
+ASSIGNEE_TOTALS_SQL = f"""
+WITH {_ISSUES}, {_INTERVALS}, {_HELD}
+SELECT issue_number, assignee, CAST(sum(days) AS BIGINT) AS days_assigned,
+       CAST(count(*) AS BIGINT) AS times_assigned
+FROM held GROUP BY issue_number, assignee
+"""
+
+# The default roster: the eleven members with the smallest ids, in id order.
+DEFAULT_ROSTER = [
+    "pajasu", "kado", "wizale", "redugo", "tuwosu53", "tiki18",
+    "raze-lisa", "sefasi", "vezi", "mudiwi86", "tubigu",
+]
+
+_ROSTER_COLUMNS = ",\n       ".join(
+    f"CAST(sum(CASE WHEN h.assignee = '{name}' THEN h.days ELSE 0 END) AS BIGINT) AS \"{name}\""
+    for name in DEFAULT_ROSTER
+)
+
+TIME_ASSIGNED_REPORT_SQL = f"""
+WITH {_ISSUES}, {_INTERVALS}, {_HELD}
+SELECT h.issue_number, s.title, s.assignee_name AS currently_assigned, s.state,
+       CAST(date_diff('day', CAST(s.created_on AS DATE),
+                      coalesce(CAST(s.closed_on AS DATE), DATE '2015-05-01')) AS BIGINT) AS days_open,
+       {_ROSTER_COLUMNS},
+       CAST(count(*) AS BIGINT) AS number_of_assigns
+FROM held h JOIN issues s ON s.number = h.issue_number
+GROUP BY h.issue_number, s.title, s.assignee_name, s.state, s.created_on, s.closed_on
+ORDER BY h.issue_number DESC
+"""
+
+DISTINCT_ASSIGNEES_SQL = f"""
+WITH {_EVENTS}
+SELECT DISTINCT issue_number, assignee FROM events
+WHERE event_type IN ('assigned', 'unassigned') AND assignee IS NOT NULL
+"""
+
+ORDER_EVENTS_SQL = f"""
+WITH {_EVENTS}
+SELECT issue_number, assignee, created_on, event_id, event_type,
+       CAST(row_number() OVER (PARTITION BY issue_number, assignee
+                               ORDER BY created_on, event_id) AS INTEGER) AS seq
+FROM events
+WHERE event_type IN ('assigned', 'unassigned') AND assignee IS NOT NULL
+ORDER BY issue_number, assignee, created_on, event_id
+"""
+
+PERSON_DAYS_HELD_SQL = f"""
+WITH totals AS ({ASSIGNEE_TOTALS_SQL})
+SELECT assignee, CAST(sum(days_assigned) AS BIGINT) AS total_days,
+       CAST(sum(times_assigned) AS BIGINT) AS intervals,
+       CAST(count(DISTINCT issue_number) AS BIGINT) AS issues
+FROM totals GROUP BY assignee
+"""
+
+TOP_ASSIGNEES_BY_DAYS_SQL = f"""
+WITH people AS ({PERSON_DAYS_HELD_SQL})
+SELECT CAST(row_number() OVER (ORDER BY total_days DESC, assignee) AS INTEGER) AS rank,
+       assignee, total_days, intervals, issues
+FROM people ORDER BY total_days DESC, assignee LIMIT 10
+"""
+
+STAGE_DAYS_HELD_SQL = f"""
+WITH totals AS ({ASSIGNEE_TOTALS_SQL}),
+member AS (SELECT name, min(id) AS id FROM assignees WHERE name IS NOT NULL GROUP BY name),
+mapped AS (
+  SELECT t.*, st.id AS stage_id, st.name AS stage
+  FROM totals t
+  LEFT JOIN member m ON m.name = t.assignee
+  LEFT JOIN assignees a ON a.id = m.id
+  LEFT JOIN stages st ON st.id = a.stage_id)
+SELECT stage_id, stage, CAST(sum(days_assigned) AS BIGINT) AS days,
+       CAST(count(DISTINCT issue_number) AS BIGINT) AS issues,
+       CAST(count(DISTINCT assignee) AS BIGINT) AS people
+FROM mapped GROUP BY stage_id, stage
+"""
+
+LONG_HELD_OPEN_ISSUES_SQL = f"""
+WITH {_ISSUES}, {_INTERVALS}
+SELECT i.issue_number AS number, i.assignee, i.assign_date,
+       CAST(date_diff('day', CAST(i.assign_date AS DATE), DATE '2015-05-01') AS BIGINT) AS held_days
+FROM intervals i JOIN issues s ON s.number = i.issue_number
+WHERE s.state = 'open' AND i.unassign_date IS NULL
+  AND date_diff('day', CAST(i.assign_date AS DATE), DATE '2015-05-01') > 30
+"""
