@@ -9,6 +9,7 @@ from ..functions.columns import login, month_start
 from ..operators import loading
 from ..operators.sequence import time_bucket, with_neighbor, with_position
 from ..sources.store import TableStore
+from . import loading as loading_sql
 from .common import Exports, known_numbers
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -206,3 +207,83 @@ def issue_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         zero("_intervals").alias("intervals"),
         zero("_people").alias("people"),
     )
+
+
+# Reference SQL (DuckDB) for the activity reports.
+EVENT_LOG_SQL = """
+SELECT id, arg_max_null(issue_number, fetched_at) AS issue_number,
+       arg_max_null(event, fetched_at) AS event,
+       arg_max_null(actor.login, fetched_at) AS actor_login,
+       arg_max_null(assignee.login, fetched_at) AS assignee_login,
+       arg_max_null(created_at, fetched_at) AT TIME ZONE 'UTC' AS created_at,
+       min(fetched_at) AT TIME ZONE 'UTC' AS first_fetched_at,
+       max(fetched_at) AT TIME ZONE 'UTC' AS last_fetched_at,
+       CAST(count(*) AS BIGINT) AS copies
+FROM issue_event_feed GROUP BY id
+"""
+
+QUARANTINE_SQL = """
+SELECT id, issue_number, event, created_at AT TIME ZONE 'UTC' AS created_at,
+       'unknown issue' AS reason
+FROM issue_event_feed
+WHERE issue_number NOT IN (SELECT number FROM issue_dump UNION SELECT number FROM issue_changes)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+"""
+
+ACTOR_ACTIVITY_MONTHLY_SQL = f"""
+SELECT actor_login, CAST(date_trunc('month', created_at) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT issue_number) AS BIGINT) AS issues,
+       CAST(count(*) FILTER (WHERE event = 'assigned') AS BIGINT) AS assignments
+FROM ({EVENT_LOG_SQL}) WHERE actor_login IS NOT NULL GROUP BY 1, 2
+"""
+
+BOT_ACTIVITY_SHARE_SQL = f"""
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE actor_login LIKE '%[bot]') AS BIGINT) AS bot_events,
+       CAST(count(*) FILTER (WHERE actor_login IS NULL) AS BIGINT) AS unknown_actor,
+       count(*) FILTER (WHERE actor_login LIKE '%[bot]') / count(*) AS bot_share
+FROM ({EVENT_LOG_SQL}) GROUP BY 1
+"""
+
+ACTOR_SESSIONS_SQL = f"""
+WITH log AS (SELECT * FROM ({EVENT_LOG_SQL}) WHERE actor_login IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN lag(created_at) OVER w IS NULL
+                   OR created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+  FROM log WINDOW w AS (PARTITION BY actor_login ORDER BY created_at, id)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY actor_login ORDER BY created_at, id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM marked)
+SELECT actor_login, min(created_at) AS session_start, max(created_at) AS session_end,
+       CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT issue_number) AS BIGINT) AS issues
+FROM numbered GROUP BY actor_login, session
+"""
+
+TOP_ISSUES_BY_EVENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, issue_number) AS INTEGER) AS rank,
+       issue_number, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(DISTINCT actor_login) AS BIGINT) AS people
+FROM ({EVENT_LOG_SQL}) GROUP BY issue_number
+ORDER BY events DESC, issue_number LIMIT 20
+"""
+
+REOPEN_COUNTS_SQL = f"""
+SELECT issue_number, CAST(count(*) AS BIGINT) AS reopens, max(created_on) AS last_reopened_on
+FROM ({loading_sql.STORED_EVENTS_SQL}) WHERE event_type = 'reopened' GROUP BY issue_number
+"""
+
+ISSUE_ACTIVITY_SUMMARY_SQL = f"""
+WITH issues AS ({loading_sql.STORED_ISSUES_SQL}), events AS ({loading_sql.STORED_EVENTS_SQL}),
+intervals AS ({loading_sql.ASSIGNMENT_INTERVALS_SQL})
+SELECT s.number, s.state,
+       CAST((SELECT count(*) FROM events e WHERE e.issue_number = s.number) AS BIGINT) AS events,
+       CAST((SELECT count(DISTINCT actor) FROM events e WHERE e.issue_number = s.number) AS BIGINT) AS actors,
+       (SELECT min(created_on) FROM events e WHERE e.issue_number = s.number) AS first_event_on,
+       (SELECT max(created_on) FROM events e WHERE e.issue_number = s.number) AS last_event_on,
+       CAST((SELECT count(*) FROM events e WHERE e.issue_number = s.number
+             AND e.event_type = 'reopened') AS BIGINT) AS reopens,
+       CAST((SELECT count(*) FROM intervals i WHERE i.issue_number = s.number) AS BIGINT) AS intervals,
+       CAST((SELECT count(DISTINCT assignee) FROM intervals i WHERE i.issue_number = s.number) AS BIGINT) AS people
+FROM issues s
+"""

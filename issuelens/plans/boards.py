@@ -13,6 +13,7 @@ from ..operators.pivot import dynamic_pivot as pivot_on_values
 from ..operators.rows import small
 from ..sources import schemas
 from ..sources.store import TableStore
+from . import syncing as syncing_sql
 from .common import Exports
 
 
@@ -124,3 +125,48 @@ def label_state_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(
         "state", *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias(c) for c in label_cols]
     )
+
+
+# Reference SQL (DuckDB) for the boards and label reports.
+STAGE_BOARD_SQL = f"""
+WITH upserted AS ({syncing_sql.UPSERT_ISSUES_SQL})
+SELECT st.id AS stage_id, st.name AS stage, list_sort(list_distinct(list(u.number))) AS issue_numbers
+FROM upserted u
+JOIN assignees a ON a.id = u.assignee_id
+JOIN stages st ON st.id = a.stage_id
+WHERE u.state = 'open'
+GROUP BY st.id, st.name
+"""
+
+STAGE_LOAD_BY_PERSON_SQL = f"""
+WITH upserted AS ({syncing_sql.UPSERT_ISSUES_SQL})
+SELECT u.assignee_id, a.name, a.stage_id, st.name AS stage, CAST(count(*) AS BIGINT) AS open_issues
+FROM upserted u
+LEFT JOIN assignees a ON a.id = u.assignee_id
+LEFT JOIN stages st ON st.id = a.stage_id
+WHERE u.state = 'open' AND u.assignee_id IS NOT NULL
+GROUP BY u.assignee_id, a.name, a.stage_id, st.name
+"""
+
+_CURRENT_LABELS = """
+current_labels AS (
+  SELECT DISTINCT d.number, d.state, l.name AS label
+  FROM (SELECT * FROM issue_dump
+        QUALIFY row_number() OVER (PARTITION BY number ORDER BY updated_at DESC) = 1) d,
+       unnest(d.labels) AS t(l)
+  WHERE l.name IS NOT NULL)
+"""
+
+LABEL_USAGE_SQL = f"""
+WITH {_CURRENT_LABELS}
+SELECT label,
+       CAST(count(*) FILTER (WHERE state = 'open') AS BIGINT) AS open_issues,
+       CAST(count(*) FILTER (WHERE state = 'closed') AS BIGINT) AS closed_issues
+FROM current_labels GROUP BY label
+"""
+
+INSERT_VALUES_SQL = """
+SELECT part_id, part_type, product_id FROM product_parts
+UNION ALL
+SELECT * FROM (VALUES (1, 'A', 1), (2, 'B', 1), (3, 'A', 2), (4, 'B', 2), (5, 'A', 3), (6, 'B', 3))
+"""

@@ -77,3 +77,34 @@ def issue_state_as_of(spark: SparkSession, data_dir: str, t=STATE_AS_OF) -> Data
     """Each issue's state, assignee and close time as of instant ``t``."""
     src = Exports(spark, data_dir)
     return state_as_of(versions(src.dump, src.changes), t)
+
+
+# Reference SQL (DuckDB) for the version history.
+VERSIONS_SQL = """
+SELECT number, updated_at, state, assignee_login, closed_at, title FROM (
+  SELECT number, updated_at AT TIME ZONE 'UTC' AS updated_at, state,
+         assignee.login AS assignee_login, closed_at AT TIME ZONE 'UTC' AS closed_at, title,
+         row_number() OVER (PARTITION BY number, updated_at ORDER BY batch_id DESC NULLS LAST) AS pick
+  FROM (SELECT number, updated_at, state, assignee, closed_at, title, NULL AS batch_id FROM issue_dump
+        UNION ALL
+        SELECT number, updated_at, state, assignee, closed_at, title, batch_id FROM issue_changes))
+WHERE pick = 1
+"""
+
+ISSUE_VERSIONS_HISTORY_SQL = f"""
+WITH versions AS ({VERSIONS_SQL}),
+periods AS (
+  SELECT v.*, (SELECT min(n.updated_at) FROM versions n
+               WHERE n.number = v.number AND n.updated_at > v.updated_at) AS valid_to
+  FROM versions v)
+SELECT number, updated_at AS valid_from, valid_to, valid_to IS NULL AS is_current,
+       state, assignee_login, closed_at, title
+FROM periods
+"""
+
+ISSUE_STATE_AS_OF_SQL = f"""
+SELECT number, updated_at AS version_at, state, assignee_login, closed_at
+FROM ({VERSIONS_SQL})
+WHERE updated_at <= TIMESTAMP '2015-04-01 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY number ORDER BY updated_at DESC) = 1
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, days_between, month_start, seconds_between, week_start
+from . import loading as loading_sql
+from . import syncing as syncing_sql
 from .common import AS_OF, Exports
 
 BACKLOG_LAST_DAY = "2015-04-30"
@@ -162,3 +164,81 @@ def person_daily_load(spark: SparkSession, data_dir: str, end: str = AS_OF) -> D
         F.countDistinct("issue_number").cast("bigint").alias("issues")
     )
 
+
+
+# Reference SQL (DuckDB) for the lifecycle reports, over the merged issue table.
+_UPSERTED = f"upserted AS ({syncing_sql.UPSERT_ISSUES_SQL})"
+
+OPEN_ISSUE_AGING_SQL = f"""
+WITH {_UPSERTED},
+aged AS (SELECT date_diff('day', CAST(created_on AS DATE), DATE '2015-05-01') AS age, assignee_id
+         FROM upserted WHERE state = 'open')
+SELECT CASE WHEN age < 7 THEN '0-6' WHEN age < 30 THEN '7-29' WHEN age < 90 THEN '30-89'
+            WHEN age < 365 THEN '90-364' ELSE '365+' END AS bucket,
+       CAST(count(*) AS BIGINT) AS issues, CAST(count(assignee_id) AS BIGINT) AS assigned
+FROM aged GROUP BY 1
+"""
+
+MONTHLY_ISSUE_FLOW_SQL = f"""
+WITH {_UPSERTED},
+months AS (SELECT CAST(date_trunc('month', created_on) AS DATE) AS month FROM upserted
+           UNION SELECT CAST(date_trunc('month', closed_on) AS DATE) FROM upserted
+           WHERE closed_on IS NOT NULL)
+SELECT month, opened, closed, opened - closed AS net FROM (
+  SELECT m.month,
+         CAST((SELECT count(*) FROM upserted u
+               WHERE CAST(date_trunc('month', u.created_on) AS DATE) = m.month) AS BIGINT) AS opened,
+         CAST((SELECT count(*) FROM upserted u WHERE u.state = 'closed'
+               AND CAST(date_trunc('month', u.closed_on) AS DATE) = m.month) AS BIGINT) AS closed
+  FROM months m)
+"""
+
+BACKLOG_DAILY_SQL = f"""
+WITH {_UPSERTED},
+days AS (SELECT CAST(d AS DATE) AS day
+         FROM generate_series((SELECT min(CAST(created_on AS DATE)) FROM upserted),
+                              DATE '2015-04-30', INTERVAL 1 DAY) AS g(d))
+SELECT d.day, CAST(count(u.number) AS BIGINT) AS open_issues
+FROM days d LEFT JOIN upserted u
+  ON u.created_on < d.day + INTERVAL 1 DAY
+ AND (u.closed_on IS NULL OR u.state = 'open' OR u.closed_on >= d.day + INTERVAL 1 DAY)
+GROUP BY d.day
+"""
+
+TIME_TO_FIRST_ASSIGNMENT_SQL = f"""
+WITH issues AS ({loading_sql.STORED_ISSUES_SQL}), events AS ({loading_sql.STORED_EVENTS_SQL}),
+firsts AS (SELECT issue_number, created_on, assignee FROM events
+           WHERE event_type = 'assigned' AND assignee IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY issue_number ORDER BY created_on, event_id) = 1)
+SELECT s.number, f.created_on AS first_assigned_on, f.assignee AS first_assignee,
+       CAST(epoch(f.created_on) - epoch(s.created_on) AS BIGINT) AS wait_seconds
+FROM firsts f JOIN issues s ON s.number = f.issue_number
+"""
+
+TIME_TO_CLOSE_BY_MONTH_SQL = f"""
+WITH {_UPSERTED},
+closed AS (SELECT CAST(date_trunc('month', created_on) AS DATE) AS month,
+                  (epoch(closed_on) - epoch(created_on)) / 86400.0 AS days
+           FROM upserted WHERE state = 'closed' AND closed_on IS NOT NULL)
+SELECT month, CAST(count(*) AS BIGINT) AS closed_issues, avg(days) AS mean_days, max(days) AS max_days
+FROM closed GROUP BY month
+"""
+
+CLOSED_BY_ASSIGNEE_WEEKLY_SQL = f"""
+WITH {_UPSERTED}
+SELECT CAST(date_trunc('week', closed_on) AS DATE) AS week,
+       coalesce(assignee_name, '(none)') AS assignee, CAST(count(*) AS BIGINT) AS closed
+FROM upserted WHERE state = 'closed' AND closed_on IS NOT NULL GROUP BY 1, 2
+"""
+
+PERSON_DAILY_LOAD_SQL = f"""
+WITH issues AS ({loading_sql.STORED_ISSUES_SQL}), intervals AS ({loading_sql.ASSIGNMENT_INTERVALS_SQL}),
+spans AS (SELECT i.assignee, i.issue_number, CAST(i.assign_date AS DATE) AS first_day,
+                 CAST(coalesce(i.unassign_date, s.closed_on, TIMESTAMP '2015-05-01') AS DATE) AS last_day
+          FROM intervals i JOIN issues s ON s.number = i.issue_number),
+covered AS (SELECT assignee, issue_number, CAST(d AS DATE) AS day
+            FROM spans, generate_series(first_day, last_day, INTERVAL 1 DAY) AS g(d)
+            WHERE last_day >= first_day)
+SELECT assignee, day, CAST(count(DISTINCT issue_number) AS BIGINT) AS issues
+FROM covered GROUP BY assignee, day
+"""

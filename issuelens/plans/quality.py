@@ -10,6 +10,7 @@ from ..operators import intervals as iv
 from ..operators.rows import small
 from ..operators.sequence import time_bucket, with_neighbor
 from ..sources.store import TableStore
+from . import loading as loading_sql
 from .common import Exports
 
 # Rules checked on raw issue rows: name and the condition that violates it.
@@ -166,3 +167,93 @@ def assignee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     joined = src.issues.select("number", "assignee_name").join(implied, "number", "left")
     return joined.where(~F.col("assignee_name").eqNullSafe(F.col("implied_assignee")))
+
+
+# Reference SQL (DuckDB) for the data-quality checks.
+VALIDATE_ISSUE_ROWS_SQL = """
+WITH raw AS (
+  SELECT DISTINCT 'dump' AS source, number, state, title, created_at, updated_at, closed_at,
+         CAST(NULL AS BIGINT) AS batch_id FROM issue_dump
+  UNION
+  SELECT DISTINCT 'changes', number, state, title, created_at, updated_at, closed_at, batch_id
+  FROM issue_changes),
+checked AS (
+  SELECT source, number, updated_at, batch_id, 'closed_without_time' AS rule FROM raw
+  WHERE state = 'closed' AND closed_at IS NULL
+  UNION ALL SELECT source, number, updated_at, batch_id, 'open_with_close_time' FROM raw
+  WHERE state = 'open' AND closed_at IS NOT NULL
+  UNION ALL SELECT source, number, updated_at, batch_id, 'updated_before_created' FROM raw
+  WHERE updated_at < created_at
+  UNION ALL SELECT source, number, updated_at, batch_id, 'closed_before_created' FROM raw
+  WHERE closed_at < created_at
+  UNION ALL SELECT source, number, updated_at, batch_id, 'blank_title' FROM raw
+  WHERE regexp_matches(title, '^\\s*$')
+  UNION ALL SELECT source, number, updated_at, batch_id, 'bad_state' FROM raw
+  WHERE state IS NULL OR state NOT IN ('open', 'closed'))
+SELECT DISTINCT source, number, updated_at AT TIME ZONE 'UTC' AS updated_at, batch_id, rule
+FROM checked
+"""
+
+CHANGE_BATCH_SUMMARY_SQL = """
+WITH exported AS (SELECT number, max(updated_at) AS exported FROM issue_dump GROUP BY number),
+firsts AS (SELECT number, updated_at, min(batch_id) AS first_batch FROM issue_changes GROUP BY 1, 2)
+SELECT c.batch_id, max(c.polled_at) AT TIME ZONE 'UTC' AS polled_at,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT c.number) AS BIGINT) AS issues,
+       CAST(count(DISTINCT c.number) FILTER (WHERE e.number IS NULL) AS BIGINT) AS new_issues,
+       CAST(count(*) FILTER (WHERE c.updated_at < e.exported) AS BIGINT) AS stale_rows,
+       CAST(count(*) FILTER (WHERE c.batch_id > f.first_batch) AS BIGINT) AS repeated_rows
+FROM issue_changes c
+LEFT JOIN exported e ON e.number = c.number
+JOIN firsts f ON f.number = c.number AND f.updated_at = c.updated_at
+GROUP BY c.batch_id
+"""
+
+ASSIGNMENT_SEQUENCE_ANOMALIES_SQL = f"""
+WITH events AS ({loading_sql.STORED_EVENTS_SQL}),
+seq AS (
+  SELECT issue_number, assignee, event_type, created_on,
+         lag(event_type) OVER w AS prev_type, lag(created_on) OVER w AS prev_time
+  FROM events
+  WHERE event_type IN ('assigned', 'unassigned') AND assignee IS NOT NULL
+  WINDOW w AS (PARTITION BY issue_number, assignee ORDER BY created_on, event_id)),
+per_person AS (
+  SELECT issue_number, assignee,
+         count(*) FILTER (WHERE event_type = 'assigned' AND prev_type = 'assigned') AS repeated_assigned,
+         count(*) FILTER (WHERE event_type = 'unassigned'
+                          AND (prev_type IS NULL OR prev_type = 'unassigned')) AS orphan_unassigned,
+         count(*) FILTER (WHERE prev_time = created_on) AS same_instant,
+         0 AS missing_person
+  FROM seq GROUP BY 1, 2)
+SELECT issue_number, assignee, CAST(repeated_assigned AS BIGINT) AS repeated_assigned,
+       CAST(orphan_unassigned AS BIGINT) AS orphan_unassigned,
+       CAST(same_instant AS BIGINT) AS same_instant, CAST(missing_person AS BIGINT) AS missing_person
+FROM per_person WHERE repeated_assigned + orphan_unassigned + same_instant > 0
+UNION ALL
+SELECT issue_number, NULL, 0, 0, 0, CAST(count(*) AS BIGINT)
+FROM events WHERE event_type IN ('assigned', 'unassigned') AND assignee IS NULL
+GROUP BY issue_number
+"""
+
+UNKNOWN_ASSIGNEE_LOGINS_SQL = """
+WITH named AS (
+  SELECT assignee.login AS login FROM issue_event_feed WHERE event IN ('assigned', 'unassigned')
+  UNION ALL SELECT assignee.login FROM issue_dump
+  UNION ALL SELECT assignee.login FROM issue_changes),
+loose AS (SELECT lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS key, min(id) AS suggested_id
+          FROM assignees WHERE name IS NOT NULL GROUP BY 1)
+SELECT n.login, CAST(count(*) AS BIGINT) AS mentions, any_value(l.suggested_id) AS suggested_id
+FROM named n
+LEFT JOIN loose l ON l.key = lower(regexp_replace(n.login, '^\\s+|\\s+$', '', 'g'))
+WHERE n.login IS NOT NULL AND n.login NOT IN (SELECT name FROM assignees WHERE name IS NOT NULL)
+GROUP BY n.login
+"""
+
+ASSIGNEE_RECONCILIATION_SQL = f"""
+WITH issues AS ({loading_sql.STORED_ISSUES_SQL}), intervals AS ({loading_sql.ASSIGNMENT_INTERVALS_SQL}),
+holder AS (SELECT issue_number, assignee FROM intervals WHERE unassign_date IS NULL
+           QUALIFY row_number() OVER (PARTITION BY issue_number
+                                      ORDER BY assign_date DESC, assign_event_id DESC) = 1)
+SELECT s.number, s.assignee_name, h.assignee AS implied_assignee
+FROM issues s LEFT JOIN holder h ON h.issue_number = s.number
+WHERE s.assignee_name IS DISTINCT FROM h.assignee
+"""

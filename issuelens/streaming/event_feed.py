@@ -194,3 +194,18 @@ def stream_assignment_intervals(spark: SparkSession, data_dir: str) -> DataFrame
     if not store.exists("assignments"):
         return src.spark.createDataFrame([], schemas.ASSIGNMENTS)
     return store.read("assignments")
+
+
+# Reference SQL (DuckDB): what the event streams hold once the feed is consumed.
+EARLIEST_COPIES_SQL = """
+SELECT id, issue_number, event, actor.login AS actor_login, assignee.login AS assignee_login,
+       created_at AT TIME ZONE 'UTC' AS created_at, fetched_at AT TIME ZONE 'UTC' AS fetched_at
+FROM issue_event_feed
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at) = 1
+"""
+
+HOURLY_EVENT_COUNTS_SQL = """
+SELECT date_trunc('hour', created_at AT TIME ZONE 'UTC') AS hour, event,
+       CAST(count(DISTINCT id) AS BIGINT) AS events
+FROM issue_event_feed GROUP BY 1, 2
+"""
