@@ -105,6 +105,6 @@ def normalize_label(name: ColumnOrName) -> Column:
 
 
 def word_set(text: ColumnOrName) -> Column:
-    """Distinct lower-cased words of a text split on white space, empty pieces dropped."""
-    words = F.split(F.lower(col(text)), r"\s+")
+    """Distinct lower-cased words of a text split on (Unicode) white space, empty pieces dropped."""
+    words = F.split(F.lower(col(text)), r"(?U)\s+")
     return F.array_distinct(F.filter(words, lambda w: w != F.lit("")))
