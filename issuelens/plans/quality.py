@@ -13,21 +13,22 @@ from ..sources.store import TableStore
 from . import loading as loading_sql
 from .common import Exports
 
-# Rules checked on raw issue rows: name and the condition that violates it.
-ISSUE_RULES = [
-    ("closed_without_time", (F.col("state") == "closed") & F.col("closed_at").isNull()),
-    ("open_with_close_time", (F.col("state") == "open") & F.col("closed_at").isNotNull()),
-    ("updated_before_created", F.col("updated_at") < F.col("created_at")),
-    ("closed_before_created", F.col("closed_at") < F.col("created_at")),
-    ("blank_title", F.col("title").rlike(r"^\s*$")),
-    ("bad_state", ~F.col("state").isin("open", "closed") | F.col("state").isNull()),
-]
+def issue_rules() -> list[tuple[str, F.Column]]:
+    """Rules checked on raw issue rows: name and the condition that violates it."""
+    return [
+        ("closed_without_time", (F.col("state") == "closed") & F.col("closed_at").isNull()),
+        ("open_with_close_time", (F.col("state") == "open") & F.col("closed_at").isNotNull()),
+        ("updated_before_created", F.col("updated_at") < F.col("created_at")),
+        ("closed_before_created", F.col("closed_at") < F.col("created_at")),
+        ("blank_title", F.col("title").rlike(r"^\s*$")),
+        ("bad_state", ~F.col("state").isin("open", "closed") | F.col("state").isNull()),
+    ]
 
 
 def violations(rows: DataFrame) -> DataFrame:
     """One row per (source, number, updated_at, batch_id, rule) a raw row violates."""
     broken = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in ISSUE_RULES]),
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in issue_rules()]),
         lambda r: r.isNotNull(),
     )
     return (
