@@ -117,8 +117,10 @@ def add_hourly_counts(store: TableStore, batch: DataFrame, epoch: int) -> None:
             fresh = fresh.join(seen_before.select("id"), "id", "left_anti")
         store.append("seen_events", fresh.withColumn("epoch", F.lit(epoch).cast("bigint")))
     counts = store.read("hourly_counts") if store.exists("hourly_counts") else None
-    if counts is not None and (counts.agg(F.max("through_epoch")).first()[0] or -1) >= epoch:
-        return
+    if counts is not None:
+        folded = counts.agg(F.max("through_epoch")).first()[0]
+        if folded is not None and folded >= epoch:
+            return
     delta = (
         store.read("seen_events")
         .where(F.col("epoch") == epoch)
