@@ -1,64 +1,101 @@
-"""Pairs of word sets with high Jaccard similarity, by prefix filtering.
-
-Words are ranked by how many sets contain them, rarest first. If two sets
-of sizes ``n`` and ``m`` have Jaccard similarity at least ``t``, they share
-a word among the first ``n - ceil(t * n) + 1`` words of each (the prefix).
-So candidates are only pairs that share a prefix word and whose sizes are
-within the ratio ``t``; every candidate is then checked exactly. Nothing is
-missed, and because prefixes hold the rarest words, the lists of sets per
-prefix word stay short even when a few common words occur everywhere.
+"""Pairs of word sets with high Jaccard similarity, by MinHash banding.
+
+1. Identical word sets are collapsed first, so a title copied many times is
+   one row in everything that follows (the copies are paired again only in
+   the result, where each pair of copies is a true pair with similarity 1).
+2. Each distinct set gets a MinHash signature: for every seed, the smallest
+   ``xxhash64(seed, word)`` over its words. Two sets agree on one signature
+   entry with probability equal to their Jaccard similarity.
+3. The signature is cut into bands of ``rows_per_band`` entries; sets meet
+   only when a whole band agrees. A pair with similarity ``s`` meets in at
+   least one of ``b`` bands with probability ``1 - (1 - s**r)**b``: about
+   99.8% at ``s = 0.8`` with the defaults, while dissimilar sets almost
+   never share a bucket. So candidates are nearly all true pairs, and no
+   group ever pairs up sets that merely share a common word.
+4. Every candidate is checked with the exact Jaccard similarity, so no
+   returned pair is below the threshold and each value is exact.
+
+Signatures and band keys are computed with Spark's higher-order array
+functions, in the JVM, with no Python in the loop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Guards the prefix and size bounds against floating-point rounding; it only
-# makes the candidate set larger, never smaller.
-EPSILON = 1e-9
+BANDS = 16
+ROWS_PER_BAND = 5
+
+
+def minhash_bands(words: str, bands: int = BANDS, rows_per_band: int = ROWS_PER_BAND):
+    """Array of ``bands`` keys, each a hash of ``rows_per_band`` MinHash values of ``words``.
+
+    Band ``j`` uses seeds ``j * rows_per_band`` up to the next band's first
+    seed, so every MinHash value is computed once (a shared signature array
+    would be inlined into each band's lambda and recomputed per band).
+    """
+
+    def min_hash(seed):
+        return F.array_min(F.transform(words, lambda w: F.xxhash64(seed, w)))
 
+    def band_key(band):
+        first = band * rows_per_band
+        seeds = F.sequence(first, first + rows_per_band - 1)
+        return F.xxhash64(band, F.transform(seeds, min_hash))
 
-def similar_pairs(sets: DataFrame, id_col: str, words_col: str, threshold: float) -> DataFrame:
-    """Pairs ``(a, b)`` with ``a < b`` whose word arrays have Jaccard >= ``threshold``.
+    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band_key)
 
-    ``sets`` holds one row per id with an array of distinct words. Returns
+
+def jaccard(a: str, b: str):
+    """Exact Jaccard similarity of two arrays of distinct values."""
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+
+
+def similar_pairs(
+    sets: DataFrame,
+    id_col: str,
+    words_col: str,
+    threshold: float,
+    bands: int = BANDS,
+    rows_per_band: int = ROWS_PER_BAND,
+) -> DataFrame:
+    """Pairs ``(a, b)`` with ``a < b`` whose word sets have Jaccard >= ``threshold``.
+
+    ``sets`` holds one row per id with an array of words. Returns
     ``{id_col}_a``, ``{id_col}_b`` and ``similarity``.
     """
-    sized = sets.select(
-        F.col(id_col).alias("id"), F.col(words_col).alias("words"), F.size(words_col).alias("n")
-    ).where(F.col("n") > 0)
-    words = sized.select("id", "n", F.explode("words").alias("word"))
-    frequency = words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(EPSILON)) + 1
-    rank = Window.partitionBy("id").orderBy("df", "word")
-    prefixes = (
-        words.join(frequency, "word")
-        .withColumn("_pos", F.row_number().over(rank))
-        .where(F.col("_pos") <= prefix_len)
-        .select("word", "id", "n")
+    keyed = sets.select(
+        F.col(id_col).alias("id"), F.array_sort(F.array_distinct(words_col)).alias("words")
+    ).where(F.size("words") > 0)
+    # One representative per distinct set; partial aggregation keeps copies map-side.
+    distinct_sets = keyed.groupBy("words").agg(F.min("id").alias("rep"))
+    members = keyed.join(distinct_sets, "words").select("rep", "id")
+
+    buckets = distinct_sets.select(
+        "rep", "words", F.posexplode(minhash_bands("words", bands, rows_per_band)).alias("band", "key")
     )
-    a = prefixes.select("word", F.col("id").alias("a"), F.col("n").alias("na"))
-    b = prefixes.select("word", F.col("id").alias("b"), F.col("n").alias("nb"))
-    candidates = (
-        a.join(b, "word")
-        .where(
-            (F.col("a") < F.col("b"))
-            & (F.col("nb") >= F.col("na") * F.lit(threshold) - F.lit(EPSILON))
-            & (F.col("na") >= F.col("nb") * F.lit(threshold) - F.lit(EPSILON))
-        )
-        .select("a", "b")
+    a = buckets.select("band", "key", F.col("rep").alias("a"), F.col("words").alias("wa"))
+    b = buckets.select("band", "key", F.col("rep").alias("b"), F.col("words").alias("wb"))
+    similar = (
+        a.join(b, ["band", "key"])
+        .where(F.col("a") < F.col("b"))
+        .select("a", "b", jaccard("wa", "wb").alias("similarity"))
+        .where(F.col("similarity") >= F.lit(threshold))
         .distinct()
     )
-    left = sized.select(F.col("id").alias("a"), F.col("words").alias("wa"))
-    right = sized.select(F.col("id").alias("b"), F.col("words").alias("wb"))
-    scored = candidates.join(left, "a").join(right, "b").select(
-        "a",
-        "b",
-        (
-            F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))
-        ).alias("similarity"),
+
+    ma = members.select(F.col("rep").alias("a"), F.col("id").alias("ida"))
+    mb = members.select(F.col("rep").alias("b"), F.col("id").alias("idb"))
+    across = similar.join(ma, "a").join(mb, "b").select("ida", "idb", "similarity")
+    copies = (
+        members.select("rep", F.col("id").alias("ida"))
+        .join(members.select("rep", F.col("id").alias("idb")), "rep")
+        .where(F.col("ida") < F.col("idb"))
+        .select("ida", "idb", F.lit(1.0).alias("similarity"))
     )
-    return scored.where(F.col("similarity") >= F.lit(threshold)).select(
-        F.col("a").alias(f"{id_col}_a"), F.col("b").alias(f"{id_col}_b"), "similarity"
+    return across.unionByName(copies).select(
+        F.least("ida", "idb").alias(f"{id_col}_a"),
+        F.greatest("ida", "idb").alias(f"{id_col}_b"),
+        "similarity",
     )

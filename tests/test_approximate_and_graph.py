@@ -22,11 +22,12 @@ def test_similar_pairs_on_made_up_sets(spark):
             (4, ["a", "b", "c", "d", "e", "f", "g", "h", "i", "j"]),
             (5, ["a", "b", "c", "d", "e", "f", "g", "h", "i", "k"]),  # 9/11 with 4
             (6, []),
+            (7, ["e", "d", "c", "b", "a", "a"]),  # the same set as 1 and 2, in another order
         ],
         "id long, words array<string>",
     )
     got = {(r[0], r[1]): r[2] for r in similar_pairs(sets, "id", "words", 0.8).collect()}
-    assert got == {(1, 2): 1.0, (4, 5): 9 / 11}
+    assert got == {(1, 2): 1.0, (1, 7): 1.0, (2, 7): 1.0, (4, 5): 9 / 11}
 
 
 def test_near_duplicate_titles_against_all_pairs(spark, medium_dir):
@@ -43,9 +44,12 @@ def test_near_duplicate_titles_against_all_pairs(spark, medium_dir):
         if j >= 0.8:
             true[(a, b)] = j
     assert true, "the test tables should hold near-duplicate titles"
-    assert set(got) == set(true)
+    # Banding may miss a true pair with small probability; every returned pair
+    # must be a true pair with its exact similarity.
+    assert set(got) <= set(true)
     for pair, value in got.items():
         assert math.isclose(value, true[pair])
+    assert len(got) >= 0.95 * len(true)
 
 
 def components_by_union_find(links):
