@@ -2,8 +2,8 @@
 
 * ``bug_label_classifier``: from the title and body of labelled issues,
   the probability that an unlabelled issue is a bug.
-* ``close_time_predictor``: from labels, author, assignee and early
-  history of closed issues, the days each open issue still needs.
+* ``close_time_predictor``: from labels, author, assignee, early history
+  and age, the days each open issue still needs at its current age.
 * ``assignee_recommender``: team members ranked for each unassigned open
   issue by how often they held issues with the same labels.
 
@@ -29,6 +29,8 @@ from .common import AS_OF, Exports
 TEXT_FEATURES = 1 << 18
 CATEGORY_FEATURES = 1 << 14
 EARLY_DAYS = 7
+# Ages (days) at which closed issues are observed for training the close-time model.
+OBSERVED_AGES = [0, 7, 30, 90, 180, 365, 730]
 SEED = 42
 RECOMMENDATIONS = 3
 
@@ -116,27 +118,55 @@ def close_features(issues: DataFrame, events: DataFrame, dump: DataFrame) -> Dat
     )
 
 
+def close_training_rows(rows: DataFrame) -> DataFrame:
+    """Closed issues seen at each of :data:`OBSERVED_AGES` while still open.
+
+    The target is ``log1p`` of the days still to go at that age, so the model
+    learns how long an issue that is already ``age`` days old still needs;
+    every closed issue adds at most ``len(OBSERVED_AGES)`` rows.
+    """
+    total = F.greatest(
+        F.lit(0.0), (F.unix_seconds("closed_on") - F.unix_seconds("created_on")) / 86400.0
+    )
+    ages = F.array(*[F.lit(float(a)) for a in OBSERVED_AGES])
+    return (
+        rows.where((F.col("state") == "closed") & F.col("closed_on").isNotNull())
+        .withColumn("_total", total)
+        .withColumn("age", F.explode(ages))
+        .where((F.col("age") == 0.0) | (F.col("age") < F.col("_total")))
+        .withColumn("log_days", F.log1p(F.col("_total") - F.col("age")))
+        .drop("_total")
+    )
+
+
+def close_time_pipeline() -> Pipeline:
+    return Pipeline(
+        stages=[
+            HashingTF(inputCol="categories", outputCol="cats", numFeatures=CATEGORY_FEATURES),
+            VectorAssembler(
+                inputCols=["cats", "age", "early_events", "early_assigns", "early_actors"],
+                outputCol="features",
+            ),
+            GBTRegressor(featuresCol="features", labelCol="log_days", maxIter=15, maxDepth=4, seed=SEED),
+        ]
+    )
+
+
 def close_time_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each open issue: predicted total days to close and days still to go at ``AS_OF``."""
+    """For each open issue: predicted days still to go at ``AS_OF`` and predicted total days."""
     src = Exports(spark, data_dir)
     rows = close_features(src.issues, src.events, src.dump)
-    hashed = HashingTF(inputCol="categories", outputCol="cats", numFeatures=CATEGORY_FEATURES)
-    assembled = VectorAssembler(
-        inputCols=["cats", "early_events", "early_assigns", "early_actors"], outputCol="features"
-    )
-    regressor = GBTRegressor(featuresCol="features", labelCol="log_days", maxIter=15, maxDepth=4, seed=SEED)
-    closed = rows.where((F.col("state") == "closed") & F.col("closed_on").isNotNull()).withColumn(
-        "log_days",
-        F.log1p(F.greatest(F.lit(0.0), (F.unix_seconds("closed_on") - F.unix_seconds("created_on")) / 86400.0)),
-    )
-    model = Pipeline(stages=[hashed, assembled, regressor]).fit(closed)
-    open_rows = rows.where(F.col("state") == "open")
-    predicted = F.expm1(F.col("prediction"))
-    age = days_between("created_on", as_date(AS_OF).cast("timestamp")).cast("double")
+    model = close_time_pipeline().fit(close_training_rows(rows))
+    age = F.greatest(
+        F.lit(0.0),
+        (F.unix_seconds(as_date(AS_OF).cast("timestamp")) - F.unix_seconds("created_on")) / 86400.0,
+    )
+    open_rows = rows.where(F.col("state") == "open").withColumn("age", age)
+    remaining = F.greatest(F.lit(0.0), F.expm1(F.col("prediction")))
     return model.transform(open_rows).select(
         "number",
-        predicted.alias("predicted_days_to_close"),
-        F.greatest(F.lit(0.0), predicted - age).alias("predicted_days_remaining"),
+        (F.col("age") + remaining).alias("predicted_days_to_close"),
+        remaining.alias("predicted_days_remaining"),
     )
 
 

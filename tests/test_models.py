@@ -44,6 +44,35 @@ def test_bug_classifier_on_the_export_is_no_worse_than_majority(spark, medium_di
     assert accuracy >= majority - 0.05
 
 
+def test_close_time_model_beats_the_mean_on_held_out_issues(spark):
+    # Made-up closed issues: "quick" issues close in about 2 days, "slow" ones in about 200.
+    import datetime as dt
+    import random
+
+    rnd = random.Random(5)
+    start = dt.datetime(2014, 1, 1)
+    rows = []
+    for n in range(400):
+        quick = n % 2 == 0
+        days = rnd.uniform(1, 3) if quick else rnd.uniform(150, 250)
+        created = start + dt.timedelta(days=n)
+        rows.append((n, "closed", created, created + dt.timedelta(days=days),
+                     ["label:quick" if quick else "label:slow", f"user:u{n % 7}"], 0.0, 0.0, 0.0))
+    df = spark.createDataFrame(
+        rows,
+        "number long, state string, created_on timestamp, closed_on timestamp, "
+        "categories array<string>, early_events double, early_assigns double, early_actors double",
+    )
+    train, held_out = df.randomSplit([0.75, 0.25], seed=models.SEED)
+    model = models.close_time_pipeline().fit(models.close_training_rows(train))
+    scored = model.transform(models.close_training_rows(held_out).where(F.col("age") == 0.0))
+    pairs = [(r["log_days"], r["prediction"]) for r in scored.collect()]
+    mean = sum(t for t, _ in pairs) / len(pairs)
+    model_error = sum(abs(t - p) for t, p in pairs) / len(pairs)
+    mean_error = sum(abs(t - mean) for t, _ in pairs) / len(pairs)
+    assert model_error < 0.25 * mean_error
+
+
 def test_bug_classifier_scores_unlabelled_issues(spark, small_dir):
     got = models.bug_label_classifier(spark, small_dir).collect()
     src = Exports(spark, small_dir)
@@ -58,7 +87,9 @@ def test_close_time_predictor_covers_open_issues(spark, small_dir):
     assert {r["number"] for r in got} == {
         r[0] for r in src.issues.where(F.col("state") == "open").select("number").collect()
     }
-    assert all(r["predicted_days_to_close"] >= 0 and r["predicted_days_remaining"] >= 0 for r in got)
+    assert all(r["predicted_days_remaining"] >= 0 for r in got)
+    assert all(r["predicted_days_to_close"] >= r["predicted_days_remaining"] for r in got)
+    assert any(r["predicted_days_remaining"] > 0 for r in got)
 
 
 def test_recommender_suggests_team_members(spark, small_dir):
