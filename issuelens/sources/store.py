@@ -84,6 +84,15 @@ class TableStore:
             return self.read(name)
         return self.spark.createDataFrame([], schema)
 
+    def create(self, name: str, schema: T.StructType, replace: bool = False) -> DataFrame:
+        """An empty table ``name`` with ``schema``; an existing table is kept unless ``replace``.
+
+        Replacing writes an empty new version, so earlier versions stay readable.
+        """
+        if self.exists(name) and not replace:
+            return self.read(name)
+        return self.write_version(name, self.spark.createDataFrame([], schema))
+
     def _commit(self, name: str, version: int, path: str) -> None:
         row = [(version, path, dt.datetime.now(dt.timezone.utc))]
         (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from issuelens.plans.common import Exports
 from issuelens.plans.loading import rebuild_report, store_issues
+from issuelens.sources import schemas
 from issuelens.sources.store import TableStore
 
 
@@ -28,6 +29,16 @@ def test_append_adds_files_to_current_version(spark):
     assert store.current_version("log") == 1
 
 
+def test_create_keeps_an_existing_table_unless_replaced(spark):
+    store = TableStore.fresh(spark, "test-create")
+    created = store.create("t", schemas.ASSIGNEES)
+    assert created.count() == 0 and created.schema == schemas.ASSIGNEES
+    store.append("t", spark.createDataFrame([(1, "ann", 2)], schemas.ASSIGNEES))
+    assert store.create("t", schemas.ASSIGNEES).count() == 1
+    assert store.create("t", schemas.ASSIGNEES, replace=True).count() == 0
+    assert store.read("t", version=1).count() == 1
+
+
 def test_loading_twice_changes_nothing(spark, small_dir):
     src = Exports(spark, small_dir)
     store = TableStore.fresh(spark, "test-reload")
