@@ -149,23 +149,66 @@ def person_daily_load(spark: SparkSession, data_dir: str, end: str = AS_OF) -> D
     An interval covers the dates from its start to its end (unassignment, else
     the issue's close, else ``end``) inclusive; an end before the start covers
     nothing.
+
+    Intervals are not expanded day by day. Each adds one to its (person, issue)
+    coverage on its first date and removes one the day after its last; a
+    running sum of these changes tells on which dates the issue is covered at
+    all, and only the dates where that starts or stops become changes of the
+    person's load. A second running sum gives the load between consecutive
+    changes, and only those stretches are listed day by day, so the work
+    grows with the number of intervals and the size of the result, not with
+    the days that overlapping intervals repeat. Changes are summed per date
+    before either running sum, so a (person, issue) or person group holds at
+    most one row per calendar date of the data's span, however many
+    intervals it has.
     """
     src = Exports(spark, data_dir)
     closes = src.issues.select(F.col("number").alias("issue_number"), "closed_on")
     held = src.assignments.join(closes, "issue_number")
     start = F.to_date("assign_date")
     stop = F.to_date(F.coalesce("unassign_date", "closed_on", as_date(end).cast("timestamp")))
-    covered = held.where(stop >= start).select(
+    spans = held.where(stop >= start).select(
+        "assignee", "issue_number", start.alias("first"), F.date_add(stop, 1).alias("after")
+    )
+    coverage_changes = (
+        spans.select("assignee", "issue_number", F.col("first").alias("day"), F.lit(1).alias("delta"))
+        .unionByName(
+            spans.select("assignee", "issue_number", F.col("after").alias("day"), F.lit(-1).alias("delta"))
+        )
+        .groupBy("assignee", "issue_number", "day")
+        .agg(F.sum("delta").cast("bigint").alias("delta"))
+    )
+    per_issue = Window.partitionBy("assignee", "issue_number").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    covered = F.sum("delta").over(per_issue)
+    before = covered - F.col("delta")
+    load_step = (
+        F.when((before == 0) & (covered > 0), F.lit(1))
+        .when((before > 0) & (covered == 0), F.lit(-1))
+        .otherwise(F.lit(0))
+    )
+    load_changes = (
+        coverage_changes.select("assignee", "day", load_step.alias("step"))
+        .where(F.col("step") != 0)
+        .groupBy("assignee", "day")
+        .agg(F.sum("step").cast("bigint").alias("step"))
+    )
+    per_person = Window.partitionBy("assignee").orderBy("day")
+    stretches = load_changes.select(
         "assignee",
-        "issue_number",
-        F.explode(F.sequence(start, stop, F.expr("interval 1 day"))).alias("day"),
+        "day",
+        F.sum("step").over(per_person.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("issues"),
+        F.lead("day").over(per_person).alias("next_day"),
     )
-    return covered.groupBy("assignee", "day").agg(
-        F.countDistinct("issue_number").cast("bigint").alias("issues")
+    return stretches.where((F.col("issues") > 0) & F.col("next_day").isNotNull()).select(
+        "assignee",
+        F.explode(F.sequence("day", F.date_sub("next_day", 1), F.expr("interval 1 day"))).alias("day"),
+        F.col("issues").cast("bigint").alias("issues"),
     )
 
 
-
 # Reference SQL (DuckDB) for the lifecycle reports, over the merged issue table.
 _UPSERTED = f"upserted AS ({syncing_sql.UPSERT_ISSUES_SQL})"
 
