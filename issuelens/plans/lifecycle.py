@@ -163,8 +163,13 @@ def person_daily_load(spark: SparkSession, data_dir: str, end: str = AS_OF) -> D
     intervals it has.
     """
     src = Exports(spark, data_dir)
-    closes = src.issues.select(F.col("number").alias("issue_number"), "closed_on")
-    held = src.assignments.join(closes, "issue_number")
+    return daily_load(src.assignments, src.issues, end)
+
+
+def daily_load(assignments: DataFrame, issues: DataFrame, end: str = AS_OF) -> DataFrame:
+    """``person_daily_load`` over an assignment table and an issue table."""
+    closes = issues.select(F.col("number").alias("issue_number"), "closed_on")
+    held = assignments.join(closes, "issue_number")
     start = F.to_date("assign_date")
     stop = F.to_date(F.coalesce("unassign_date", "closed_on", as_date(end).cast("timestamp")))
     spans = held.where(stop >= start).select(

@@ -95,3 +95,40 @@ def test_assigns_sum_to_interval_count(stored_events, stored_issues):
     intervals = iv.build_intervals(stored_events, stored_issues)
     report = iv.time_assigned_report(intervals, stored_issues, ["ann"], "2015-03-01")
     assert sum(r["number_of_assigns"] for r in report.collect()) == intervals.count()
+
+
+def test_daily_load_against_day_by_day_counts(spark):
+    # Made-up intervals: overlaps, nesting, adjacency, same-day starts, an end before
+    # its start, open intervals and a closed issue.
+    import datetime as dt
+
+    from issuelens.plans.lifecycle import daily_load
+
+    intervals = [
+        ("ann", 1, ts(1, 1), ts(1, 5)),
+        ("ann", 1, ts(1, 3), ts(1, 10)),   # overlaps the first on the same issue
+        ("ann", 1, ts(1, 4), ts(1, 4, 9)),  # nested, same-day end
+        ("ann", 2, ts(1, 5), None),         # open: runs to the issue's close
+        ("ann", 3, ts(1, 11), ts(1, 12)),   # adjacent to nothing of issue 1
+        ("bo", 1, ts(1, 2), ts(1, 2)),
+        ("bo", 3, ts(1, 20), ts(1, 18)),    # ends before it starts: covers nothing
+        ("bo", 4, ts(4, 28), None),         # open on an open issue: runs to the end date
+        ("cy", 2, ts(1, 1), None),
+        ("cy", 2, ts(1, 1, 5), None),       # same day, same issue
+    ]
+    assignments = spark.createDataFrame(
+        intervals, "assignee string, issue_number long, assign_date timestamp, unassign_date timestamp"
+    )
+    issues = spark.createDataFrame(
+        [(1, None), (2, ts(1, 15)), (3, None), (4, None)], "number long, closed_on timestamp"
+    )
+    got = {(r[0], r[1]): r[2] for r in daily_load(assignments, issues, "2015-05-01").collect()}
+    closes = {1: None, 2: ts(1, 15), 3: None, 4: None}
+    want: dict = {}
+    for person, issue, start, stop in intervals:
+        end = stop or closes[issue] or dt.datetime(2015, 5, 1)
+        day = start.date()
+        while day <= end.date():
+            want.setdefault((person, day), set()).add(issue)
+            day += dt.timedelta(days=1)
+    assert got == {k: len(v) for k, v in want.items()}
