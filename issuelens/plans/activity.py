@@ -171,6 +171,43 @@ def reopen_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def first_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creation month: issues, how many got a response, mean hours to it, and how many within a day.
+
+    A response is the first event on the issue, at or after its creation, by a
+    known account that is neither the issue's author nor an automation account
+    (login ending in ``[bot]``). Events are joined to their issue's author and
+    reduced to one earliest time per issue before anything else, so the busiest
+    issue becomes one row; every aggregate combines map-side.
+    """
+    src = Exports(spark, data_dir)
+    issues = src.issues.select("number", F.col("user").alias("author"), "created_on")
+    authors = issues.select(
+        F.col("number").alias("issue_number"), "author", F.col("created_on").alias("opened")
+    )
+    responses = (
+        src.events.join(authors, "issue_number")
+        .where(
+            F.col("actor").isNotNull()
+            & ~F.col("actor").endswith("[bot]")
+            & (F.col("author").isNull() | (F.col("actor") != F.col("author")))
+            & (F.col("created_on") >= F.col("opened"))
+        )
+        .groupBy(F.col("issue_number").alias("number"))
+        .agg(F.min("created_on").alias("first_response"))
+    )
+    hours = (F.unix_micros("first_response") - F.unix_micros("created_on")) / F.lit(3.6e9)
+    per_issue = issues.join(responses, "number", "left").select(
+        month_start("created_on").alias("month"), hours.alias("hours")
+    )
+    return per_issue.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("issues"),
+        F.count("hours").cast("bigint").alias("responded"),
+        F.avg("hours").alias("avg_hours_to_response"),
+        F.count(F.when(F.col("hours") <= 24, 1)).cast("bigint").alias("responded_within_day"),
+    )
+
+
 def issue_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored issue: lifecycle, event activity and assignment history.
 
@@ -287,3 +324,22 @@ SELECT s.number, s.state,
        CAST((SELECT count(DISTINCT assignee) FROM intervals i WHERE i.issue_number = s.number) AS BIGINT) AS people
 FROM issues s
 """
+
+FIRST_RESPONSE_TIME_SQL = f"""
+WITH issues AS ({loading_sql.STORED_ISSUES_SQL}),
+events AS ({loading_sql.STORED_EVENTS_SQL}),
+responses AS (
+  SELECT i.number, min(e.created_on) AS first_response
+  FROM issues i JOIN events e ON e.issue_number = i.number
+  WHERE e.actor IS NOT NULL AND NOT ends_with(e.actor, '[bot]')
+    AND (i."user" IS NULL OR e.actor <> i."user") AND e.created_on >= i.created_on
+  GROUP BY i.number),
+per_issue AS (
+  SELECT CAST(date_trunc('month', i.created_on) AS DATE) AS month,
+         (epoch_us(r.first_response) - epoch_us(i.created_on)) / 3.6e9 AS hours
+  FROM issues i LEFT JOIN responses r ON r.number = i.number)
+SELECT month, CAST(count(*) AS BIGINT) AS issues, CAST(count(hours) AS BIGINT) AS responded,
+       avg(hours) AS avg_hours_to_response,
+       CAST(count(*) FILTER (WHERE hours <= 24) AS BIGINT) AS responded_within_day
+FROM per_issue GROUP BY month
+"""
