@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import normalize_label
+from ..functions.columns import month_start, normalize_label
 from ..operators import loading
 from ..operators.pivot import dynamic_pivot as pivot_on_values
 from ..operators.rows import small
@@ -127,6 +127,40 @@ def label_state_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def label_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalized label and calendar month: issues opened and issues closed carrying it.
+
+    Labels are those of each issue's latest version, normalized, each counted
+    once per issue. An issue counts as opened in its creation month and, if
+    its state is closed, as closed in its close month. Every count is a
+    map-side combined aggregation over (label, month).
+    """
+    src = Exports(spark, data_dir)
+    current = loading.current_issues(src.dump).select(
+        "number", "state", "created_at", "closed_at", F.explode("labels").alias("l")
+    )
+    labelled = (
+        current.select(
+            "number", "state", "created_at", "closed_at",
+            normalize_label(F.col("l").getField("name")).alias("label"),
+        )
+        .where(F.col("label").isNotNull() & (F.col("label") != ""))
+        .distinct()
+    )
+    opened = labelled.select(
+        "label", month_start("created_at").alias("month"),
+        F.lit(1).alias("opened"), F.lit(0).alias("closed"),
+    )
+    closed = labelled.where((F.col("state") == "closed") & F.col("closed_at").isNotNull()).select(
+        "label", month_start("closed_at").alias("month"),
+        F.lit(0).alias("opened"), F.lit(1).alias("closed"),
+    )
+    return opened.unionByName(closed).groupBy("label", "month").agg(
+        F.sum("opened").cast("bigint").alias("opened"),
+        F.sum("closed").cast("bigint").alias("closed"),
+    )
+
+
 # Reference SQL (DuckDB) for the boards and label reports.
 STAGE_BOARD_SQL = f"""
 WITH upserted AS ({syncing_sql.UPSERT_ISSUES_SQL})
@@ -170,3 +204,23 @@ SELECT part_id, part_type, product_id FROM product_parts
 UNION ALL
 SELECT * FROM (VALUES (1, 'A', 1), (2, 'B', 1), (3, 'A', 2), (4, 'B', 2), (5, 'A', 3), (6, 'B', 3))
 """
+
+LABEL_TRENDS_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY number ORDER BY updated_at DESC) AS rn
+                 FROM issue_dump) WHERE rn = 1),
+labelled AS (
+  SELECT DISTINCT number, state, created_at AT TIME ZONE 'UTC' AS created_on,
+         closed_at AT TIME ZONE 'UTC' AS closed_on,
+         regexp_replace(lower(trim(t.l.name)), '\\s+', ' ', 'g') AS label
+  FROM cur, unnest(cur.labels) AS t(l)
+  WHERE t.l.name IS NOT NULL),
+moves AS (
+  SELECT label, CAST(date_trunc('month', created_on) AS DATE) AS month, 1 AS opened, 0 AS closed
+  FROM labelled WHERE label <> ''
+  UNION ALL
+  SELECT label, CAST(date_trunc('month', closed_on) AS DATE), 0, 1
+  FROM labelled WHERE label <> '' AND state = 'closed' AND closed_on IS NOT NULL)
+SELECT label, month, CAST(sum(opened) AS BIGINT) AS opened, CAST(sum(closed) AS BIGINT) AS closed
+FROM moves GROUP BY label, month
+"""
