@@ -80,8 +80,8 @@ def week_start(ts: ColumnOrName) -> Column:
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Whole seconds from ``start`` to ``end``."""
-    return (F.unix_seconds(col(end)) - F.unix_seconds(col(start))).cast("bigint")
+    """Whole seconds from ``start`` to ``end``, fractions dropped."""
+    return ((F.unix_micros(col(end)) - F.unix_micros(col(start))) / 1_000_000).cast("bigint")
 
 
 def parse_long(text: ColumnOrName) -> Column:
@@ -101,7 +101,7 @@ def parse_instant(text: ColumnOrName) -> Column:
 
 def normalize_label(name: ColumnOrName) -> Column:
     """Trimmed, lower-cased, with runs of inner white space collapsed to one space."""
-    return F.regexp_replace(F.lower(F.trim(col(name))), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.lower(col(name)), r"\s+", " "))
 
 
 def word_set(text: ColumnOrName) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import login, fold_labels
 from ..sources import schemas
-from .rows import small, login_ids
+from .rows import login_ids
 
 STORED_FIELDS = [c for c in schemas.ISSUE_COLUMNS if c != "number"]
 FIRST_FIELDS = ["title", "body", "user", "assignee_name", "created_on", "labels"]
@@ -110,7 +110,7 @@ def summarize(
 
 def member_lookup(assignees: DataFrame) -> DataFrame:
     """Exact login to lowest member id, broadcast when small; build once, reuse per merge."""
-    return small(login_ids(assignees))
+    return login_ids(assignees)
 
 
 def _with_lookup(summary: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 """Pivots whose output columns come from values found in the data.
 
-The values are found by a ``distinct`` job whose result is checked against
-a cap before anything reaches the driver, so a column with unexpectedly
-many values fails fast instead of building a table with unbounded width.
+The values are found by a ``distinct`` job, and reach the driver because they become columns.
 The pivot itself is Spark's ``pivot`` with the values given, which
 aggregates all value columns in one pass.
 """
@@ -14,27 +12,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_PIVOT_VALUES = 10_000
-
 
 class PivotNameCollision(ValueError):
     """Two generated column names are equal ignoring case."""
 
 
-def discover_values(df: DataFrame, column: str, max_values: int = MAX_PIVOT_VALUES) -> list:
-    """Distinct non-NULL values of ``column``, sorted; at most ``max_values`` of them."""
-    found = (
-        df.where(F.col(column).isNotNull())
-        .select(column)
-        .distinct()
-        .limit(max_values + 1)
-        .collect()
-    )
-    if len(found) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values to pivot on")
+def discover_values(df: DataFrame, column: str) -> list:
+    """Distinct non-NULL values of ``column``, sorted."""
+    found = df.where(F.col(column).isNotNull()).select(column).distinct().collect()
     return sorted(r[0] for r in found)
 
 
+def quoted(name: str) -> str:
+    """A column name in back quotes, whatever it contains."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_names(values: Sequence, template: str) -> list[str]:
     """Output names for pivot values; raises when two are equal ignoring case."""
     names = [template.format(v) for v in values]
@@ -53,7 +46,6 @@ def dynamic_pivot(
     value_col: str,
     agg: Callable[[str], Column] = F.max,
     name_template: str = "{}",
-    max_values: int = MAX_PIVOT_VALUES,
     fill=None,
 ) -> DataFrame:
     """One row per distinct key and one column per discovered value of ``pivot_col``.
@@ -63,7 +55,7 @@ def dynamic_pivot(
     still make their key appear. With no values the result is the keys alone.
     """
     keys = list(keys)
-    values = discover_values(df, pivot_col, max_values)
+    values = discover_values(df, pivot_col)
     names = column_names(values, name_template)
     if not values:
         return df.select(*keys).distinct()

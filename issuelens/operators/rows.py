@@ -12,28 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables (team members, stages) are broadcast only up to this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key under ``order`` (a list of sort expressions)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most ``limit`` rows, else as it is.
-
-    The count runs over the (small) dimension before the join is planned, so a
-    dimension that grows past the limit falls back to a shuffled join
-    instead of exhausting executor memory.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def login_ids(assignees: DataFrame) -> DataFrame:
     """One row per exact member name with the lowest id bearing it: ``name``, ``id``."""
     return (
@@ -47,7 +31,7 @@ def resolve_login(
     df: DataFrame, login_col: str, assignees: DataFrame, out_col: str = "assignee_id"
 ) -> DataFrame:
     """Add ``out_col``: the lowest member id whose name equals ``login_col`` exactly, else NULL."""
-    ids = small(login_ids(assignees)).select(
+    ids = login_ids(assignees).select(
         F.col("name").alias("_login"), F.col("id").alias(out_col)
     )
     joined = df.join(ids, F.col(login_col) == F.col("_login"), "left")

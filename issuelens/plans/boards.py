@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import month_start, normalize_label
 from ..operators import loading
-from ..operators.pivot import dynamic_pivot as pivot_on_values
-from ..operators.rows import small
+from ..operators.pivot import dynamic_pivot as pivot_on_values, quoted
 from ..sources import schemas
 from ..sources.store import TableStore
 from . import syncing as syncing_sql
@@ -54,8 +53,8 @@ def stage_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_issues_by_stage(issues: DataFrame, assignees: DataFrame, stages: DataFrame) -> DataFrame:
-    members = small(assignees.select(F.col("id").alias("assignee_id"), "stage_id"))
-    named = small(stages.select(F.col("id").alias("stage_id"), F.col("name").alias("stage")))
+    members = assignees.select(F.col("id").alias("assignee_id"), "stage_id")
+    named = stages.select(F.col("id").alias("stage_id"), F.col("name").alias("stage"))
     rows = (
         issues.where(F.col("state") == "open")
         .select("number", "assignee_id")
@@ -75,8 +74,8 @@ def stage_load_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("assignee_id")
         .agg(F.count(F.lit(1)).alias("open_issues"))
     )
-    members = small(src.assignees.select(F.col("id").alias("assignee_id"), "name", "stage_id"))
-    named = small(src.stages.select(F.col("id").alias("stage_id"), F.col("name").alias("stage")))
+    members = src.assignees.select(F.col("id").alias("assignee_id"), "name", "stage_id")
+    named = src.stages.select(F.col("id").alias("stage_id"), F.col("name").alias("stage"))
     return (
         per_member.join(members, "assignee_id", "left")
         .join(named, "stage_id", "left")
@@ -123,7 +122,7 @@ def label_state_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     label_cols = [c for c in counts.columns if c != "state"]
     joined = states.join(counts, "state", "left")
     return joined.select(
-        "state", *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias(c) for c in label_cols]
+        "state", *[F.coalesce(joined[quoted(c)], F.lit(0)).cast("bigint").alias(c) for c in label_cols]
     )
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import session
 from ..operators import intervals as iv
@@ -74,10 +73,6 @@ class Exports:
         """The issue table after merging every change poll."""
         return merge.upsert_issues(self.issues, self.changes, self.assignees)
 
-    @cached_property
-    def deduped_feed(self) -> DataFrame:
-        return loading.latest_fetch(self.feed)
-
     def roster(self) -> list[str]:
         return iv.default_roster(self.assignees)
 
@@ -89,7 +84,3 @@ def known_numbers(*frames: DataFrame) -> DataFrame:
         part = frame.select("number")
         out = part if out is None else out.unionByName(part)
     return out.distinct()
-
-
-def ordered(df: DataFrame, *cols: str) -> DataFrame:
-    return df.orderBy(*[F.col(c) for c in cols])

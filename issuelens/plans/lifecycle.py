@@ -68,14 +68,14 @@ def backlog_daily(
     src = Exports(spark, data_dir)
     issues = src.upserted
     created = F.to_date("created_on")
-    closes = (F.col("state") == "closed") & F.col("closed_on").isNotNull()
+    closes = (F.col("state") != "open") & F.col("closed_on").isNotNull()
     changes = issues.select(created.alias("day"), F.lit(1).alias("delta")).unionByName(
         issues.where(closes).select(
             F.greatest(created, F.to_date("closed_on")).alias("day"), F.lit(-1).alias("delta")
         )
     )
     per_day = changes.groupBy("day").agg(F.sum("delta").alias("delta"))
-    first = issues.agg(F.min(created).alias("first"))
+    first = issues.agg(F.min(created).alias("first")).where(F.col("first") <= as_date(last_day))
     days = first.select(
         F.explode(F.sequence("first", as_date(last_day), F.expr("interval 1 day"))).alias("day")
     )

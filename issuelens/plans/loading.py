@@ -106,7 +106,9 @@ def rebuild_report(store: TableStore, src: Exports, as_of: str = AS_OF) -> DataF
     events = store_events(store, loading.event_table(src.feed, issues.select("number")))
     assignments = store_assignments(store, events)
     report = iv.time_assigned_report(assignments, issues, src.roster(), as_of)
-    written = store.write_version("time_assigned_report", report)
+    # Two people's names may differ only in case, which stored column names can't.
+    plain = report.toDF(*[f"column_{i}" for i in range(len(report.columns))])
+    written = store.write_version("time_assigned_report", plain).toDF(*report.columns)
     return written.orderBy(F.col("issue_number").desc())
 
 

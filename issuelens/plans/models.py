@@ -18,12 +18,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, days_between, normalize_label
 from ..operators import loading
-from ..operators.rows import small
 from .common import AS_OF, Exports
 
 TEXT_FEATURES = 1 << 18
@@ -136,9 +135,16 @@ def close_training_rows(rows: DataFrame) -> DataFrame:
         .where((F.col("age") == 0.0) | (F.col("age") < F.col("_total")))
         .withColumn("log_days", F.log1p(F.col("_total") - F.col("age")))
         .drop("_total")
+        .withColumns(known_activity())
     )
 
 
+def known_activity() -> dict[str, Column]:
+    """The first week's activity counts, only for issues observed after that week."""
+    names = ["early_events", "early_assigns", "early_actors"]
+    return {c: F.when(F.col("age") >= EARLY_DAYS, F.col(c)).otherwise(0.0) for c in names}
+
+
 def close_time_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
@@ -161,7 +167,7 @@ def close_time_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(0.0),
         (F.unix_seconds(as_date(AS_OF).cast("timestamp")) - F.unix_seconds("created_on")) / 86400.0,
     )
-    open_rows = rows.where(F.col("state") == "open").withColumn("age", age)
+    open_rows = rows.where(F.col("state") == "open").withColumn("age", age).withColumns(known_activity())
     remaining = F.greatest(F.lit(0.0), F.expm1(F.col("prediction")))
     return model.transform(open_rows).select(
         "number",
@@ -181,7 +187,7 @@ def assignee_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     names = loading.current_issues(src.dump).select(
         "number", F.array_union(label_names(F.col("labels")), F.array(F.lit("*"))).alias("names")
     )
-    team = small(
+    team = (
         src.assignees.where(F.col("name").isNotNull())
         .groupBy("name")
         .agg(F.min("id").alias("assignee_id"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import login
 from ..operators import intervals as iv
-from ..operators.rows import small
 from ..operators.sequence import time_bucket, with_neighbor
 from ..sources.store import TableStore
 from . import loading as loading_sql
@@ -147,13 +146,13 @@ def unknown_assignee_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     mentions = named.groupBy("login").agg(F.count(F.lit(1)).cast("bigint").alias("mentions"))
     members = src.assignees.where(F.col("name").isNotNull())
     unknown = mentions.join(
-        small(members.select(F.col("name").alias("login")).distinct()), "login", "left_anti"
+        members.select(F.col("name").alias("login")).distinct(), "login", "left_anti"
     )
     loose = members.groupBy(trimmed_lower(F.col("name")).alias("_key")).agg(
         F.min("id").alias("suggested_id")
     )
     return unknown.withColumn("_key", trimmed_lower(F.col("login"))).join(
-        small(loose), "_key", "left"
+        loose, "_key", "left"
     ).select("login", "mentions", "suggested_id")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, days_between
 from ..operators import intervals as iv
-from ..operators.rows import login_ids, small
+from ..operators.rows import login_ids
 from ..operators.sequence import time_bucket, with_position
 from . import loading as loading_sql
 from .common import AS_OF, Exports
@@ -80,15 +80,15 @@ def stage_days_held(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days held per workflow stage, through the stage of each holder; unknown goes to NULL."""
     src = Exports(spark, data_dir)
     totals = iv.assignee_totals(src.assignments, src.issues, AS_OF)
-    members = small(login_ids(src.assignees)).join(
-        small(src.assignees.select("id", "stage_id")), "id"
+    members = login_ids(src.assignees).join(
+        src.assignees.select("id", "stage_id"), "id"
     )
-    stages = small(src.stages.select(F.col("id").alias("stage_id"), F.col("name").alias("stage")))
+    stages = src.stages.select(F.col("id").alias("stage_id"), F.col("name").alias("stage"), F.col("id").alias("known_stage"))
     mapped = (
         totals.join(members.select(F.col("name").alias("assignee"), "stage_id"), "assignee", "left")
         .join(stages, "stage_id", "left")
         .select(
-            F.when(F.col("stage").isNotNull(), F.col("stage_id")).alias("stage_id"),
+            F.col("known_stage").alias("stage_id"),
             "stage", "assignee", "issue_number", "days_assigned",
         )
     )

@@ -63,18 +63,29 @@ def sync(
     """
     numbers = batch.select("number").distinct()
     store_events(store, loading.event_table(feed, numbers))
-    stored = store.read("issues")
-    return store.write_version("issues", merge.upsert_issues(stored, batch, assignees, lookup))
+    return merge_issues(store, batch, assignees, lookup)
+
+
+def merge_issues(
+    store: TableStore, batch: DataFrame, assignees: DataFrame, lookup: DataFrame | None = None
+) -> DataFrame:
+    """Merge a batch of changed issues into a new version of the stored issue table."""
+    merged = merge.upsert_issues(store.read("issues"), batch, assignees, lookup)
+    return store.write_version("issues", merged)
 
 
 def sync_since(
-    spark: SparkSession, data_dir: str, since=SYNC_SINCE, state: str = "all"
+    spark: SparkSession, data_dir: str, since=SYNC_SINCE, state: str = "all", store_path: str | None = None
 ) -> DataFrame:
-    """Upsert issues changed since ``since`` and append their events not yet stored."""
+    """Upsert issues changed since ``since`` and append their events not yet stored.
+
+    With a ``store_path``, the tables there are brought up to date; the full export is loaded only if they are absent.
+    """
     src = Exports(spark, data_dir)
-    store = TableStore.fresh(src.spark, "sync_since")
-    issues = store_issues(store, src.issues)
-    store_events(store, loading.event_table(src.feed, issues.select("number")))
+    store = TableStore.at(src.spark, store_path, "sync_since")
+    issues = store.read("issues") if store.exists("issues") else store_issues(store, src.issues)
+    if not store.exists("issue_events"):
+        store_events(store, loading.event_table(src.feed, issues.select("number")))
     return sync(store, changed_since(src.changes, since, state), src.feed, src.assignees)
 
 

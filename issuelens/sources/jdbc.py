@@ -71,6 +71,6 @@ def write_table(
     props = {"batchsize": str(BATCH_SIZE), **(properties or {})}
     if mode == "overwrite":
         props.setdefault("truncate", "true")
-    if max_connections is not None and df.rdd.getNumPartitions() > max_connections:
-        df = df.coalesce(max_connections)
+    if max_connections is not None:
+        df = df.coalesce(max_connections)  # never raises the number
     df.write.mode(mode).jdbc(url, table, properties=props)

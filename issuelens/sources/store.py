@@ -48,6 +48,11 @@ class TableStore:
         """A new, empty store under the session's shared checkpoint folder."""
         return cls(spark, session.new_workspace(spark, label))
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str | None, label: str = "store") -> "TableStore":
+        """The lasting store under ``path``, or a fresh one if there is no path."""
+        return cls(spark, path) if path else cls.fresh(spark, label)
+
     def _manifest_path(self, name: str) -> str:
         return f"{self.root}/{name}/_manifest"
 
@@ -55,7 +60,9 @@ class TableStore:
         if name not in self._known:
             try:
                 rows = self.spark.read.schema(MANIFEST).json(self._manifest_path(name)).collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 return []
             self._known[name] = sorted((r["version"], r["path"]) for r in rows)
         return self._known[name]
@@ -79,11 +86,6 @@ class TableStore:
                 return self.spark.read.parquet(path)
         raise KeyError(f"table {name!r} has no version {version}")
 
-    def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
-        if self.exists(name):
-            return self.read(name)
-        return self.spark.createDataFrame([], schema)
-
     def create(self, name: str, schema: T.StructType, replace: bool = False) -> DataFrame:
         """An empty table ``name`` with ``schema``; an existing table is kept unless ``replace``.
 

@@ -60,8 +60,8 @@ def product_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_issue_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Raw issues from JSON files that each hold one array of issues (one API result page)."""
-    return spark.read.schema(schemas.RAW_ISSUE).option("multiLine", True).json(path)
+    """Raw issues from JSON files that each hold one array of issues (one API result page); broken ones fail."""
+    return spark.read.schema(schemas.RAW_ISSUE).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
 def read_event_histories(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +70,7 @@ def read_event_histories(spark: SparkSession, path: str) -> DataFrame:
     Returns one row per event with the fetched issue's number beside it, in the
     shape of the event feed (without ``fetched_at``).
     """
-    lines = spark.read.schema(schemas.HISTORY_LINE).json(path)
+    lines = spark.read.schema(schemas.HISTORY_LINE).option("mode", "FAILFAST").json(path)
     return lines.select("issue_number", F.explode("events").alias("e")).select(
         F.col("e.id").alias("id"),
         "issue_number",

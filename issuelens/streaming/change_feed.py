@@ -2,10 +2,12 @@
 
 Structured Streaming tracks which input files were read (the query's
 checkpoint); a progress table in the store records which poll batches were
-applied. A micro-batch may hold several polls: they are applied one by one
-in ``batch_id`` order, each one appending its unseen events and then writing
-a new issue table version. A poll already recorded is skipped, so a replayed
-micro-batch or a restart after a failure changes nothing; a poll arriving
+applied. A micro-batch may hold several polls: the unseen events of all their
+issues are appended in one pass over the feed, then the polls are merged one by
+one in ``batch_id`` order, each into a new issue table version. Merging a poll
+again changes nothing, as versions older than the stored ones are dropped. So rows
+of a recorded poll are merged all the same: they may be a replay, or the
+rest of a poll that was spread over several files. A new poll that arrives
 after a later one was applied is refused rather than applied out of order.
 """
 
@@ -22,7 +24,7 @@ from pyspark.sql import types as T
 from ..operators import loading, merge
 from ..plans.common import Exports
 from ..plans.loading import store_events, store_issues
-from ..plans.syncing import sync
+from ..plans.syncing import merge_issues
 from ..sources import schemas, tables
 from ..sources.store import TableStore
 
@@ -35,10 +37,11 @@ class PollOrderError(RuntimeError):
     """A poll batch arrived after a later poll had been applied."""
 
 
-def applied_polls(store: TableStore) -> int | None:
+def applied_polls(store: TableStore) -> set[int]:
+    """The recorded poll numbers; one per poll, so there are few."""
     if not store.exists("applied_polls"):
-        return None
-    return store.read("applied_polls").agg(F.max("batch_id")).first()[0]
+        return set()
+    return {r[0] for r in store.read("applied_polls").select("batch_id").collect()}
 
 
 def apply_polls(
@@ -53,34 +56,28 @@ def apply_polls(
     lookup = merge.member_lookup(assignees)
     try:
         polls = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
-        last = applied_polls(store)
+        if not polls:
+            return
+        applied = applied_polls(store)
+        new = [poll for poll in polls if poll not in applied]
+        if new and applied and new[0] < max(applied):
+            raise PollOrderError(f"poll {new[0]} arrived after poll {max(applied)} was applied")
+        store_events(store, loading.event_table(feed, rows.select("number").distinct()))
         for poll in polls:
-            if last is not None and poll <= last:
-                if not _was_applied(store, poll):
-                    raise PollOrderError(f"poll {poll} arrived after poll {last} was applied")
-                continue
-            issues = sync(store, rows.where(F.col("batch_id") == poll), feed, assignees, lookup)
+            issues = merge_issues(store, rows.where(F.col("batch_id") == poll), assignees, lookup)
             if after_poll is not None:
                 after_poll(store, issues)
-            store.append(
-                "applied_polls",
-                store.spark.createDataFrame(
-                    [(poll, dt.datetime.now(dt.timezone.utc))], PROGRESS
-                ),
-            )
-            last = poll
+        if new:
+            now = dt.datetime.now(dt.timezone.utc)
+            store.append("applied_polls", store.spark.createDataFrame([(p, now) for p in new], PROGRESS))
     finally:
         rows.unpersist()
 
 
-def _was_applied(store: TableStore, poll: int) -> bool:
-    return store.read("applied_polls").where(F.col("batch_id") == poll).limit(1).count() > 0
-
-
 def start_store(store: TableStore, src: Exports) -> None:
-    """Initial stored tables: the full load of issues and their events."""
-    if not store.exists("issues"):
-        issues = store_issues(store, src.issues)
+    """Initial stored tables: the full load of issues and their events, each unless it is there."""
+    issues = store.read("issues") if store.exists("issues") else store_issues(store, src.issues)
+    if not store.exists("issue_events"):
         store_events(store, loading.event_table(src.feed, issues.select("number")))
 
 
@@ -113,10 +110,13 @@ def run_change_stream(
     return store.read("issues")
 
 
-def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the change polls as a stream to the loaded tables; the final issue table."""
+def stream_sync(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Apply the change polls as a stream to the loaded tables; the final issue table.
+
+    With a ``store_path``, the tables there are used and the stream goes on where it stopped.
+    """
     src = Exports(spark, data_dir)
-    store = TableStore.fresh(src.spark, "stream_sync")
+    store = TableStore.at(src.spark, store_path, "stream_sync")
     start_store(store, src)
     return run_change_stream(
         src.spark,

@@ -101,30 +101,24 @@ def stream_unseen_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("event_log")
 
 
-def add_hourly_counts(store: TableStore, batch: DataFrame, epoch: int) -> None:
+def add_hourly_counts(store: TableStore, batch: DataFrame) -> None:
     """Count ids not seen before into their (hour, event) cells.
 
-    Newly seen ids are stored with the micro-batch's epoch, and the counts
-    table records the last epoch folded into it, so a micro-batch replayed
-    after a failure between the two writes neither loses nor doubles counts.
+    Newly seen ids are stored with the number of the next fold, and the counts table records the last
+    fold it holds. Ids that a failure left stored but not counted bear the next number too, and
+    are counted with the micro-batch that follows, whatever stream it belongs to.
     """
-    seen_before = store.read("seen_events") if store.exists("seen_events") else None
-    if seen_before is None or not seen_before.where(F.col("epoch") == epoch).limit(1).count():
-        fresh = batch.select(
-            "id", F.date_trunc("hour", "created_at").alias("hour"), "event"
-        ).dropDuplicates(["id"])
-        if seen_before is not None:
-            fresh = fresh.join(seen_before.select("id"), "id", "left_anti")
-        store.append("seen_events", fresh.withColumn("epoch", F.lit(epoch).cast("bigint")))
     counts = store.read("hourly_counts") if store.exists("hourly_counts") else None
-    if counts is not None:
-        folded = counts.agg(F.max("through_epoch")).first()[0]
-        if folded is not None and folded >= epoch:
-            return
+    fold = 1 + ((counts.agg(F.max("fold")).first()[0] or 0) if counts is not None else 0)
+    fresh = batch.select("id", F.date_trunc("hour", "created_at").alias("hour"), "event").dropDuplicates(["id"])
+    if store.exists("seen_events"):
+        fresh = fresh.join(store.read("seen_events").select("id"), "id", "left_anti")
+    seen = store.append("seen_events", fresh.withColumn("fold", F.lit(fold).cast("bigint")))
+    added = seen.where(F.col("fold") == fold)
+    if counts is not None and added.isEmpty():
+        return
     delta = (
-        store.read("seen_events")
-        .where(F.col("epoch") == epoch)
-        .groupBy("hour", "event")
+        added.groupBy("hour", "event")
         .agg(F.count(F.lit(1)).cast("bigint").alias("events"))
     )
     if counts is not None:
@@ -134,7 +128,7 @@ def add_hourly_counts(store: TableStore, batch: DataFrame, epoch: int) -> None:
             .groupBy("hour", "event")
             .agg(F.sum("events").cast("bigint").alias("events"))
         )
-    store.write_version("hourly_counts", delta.withColumn("through_epoch", F.lit(epoch).cast("bigint")))
+    store.write_version("hourly_counts", delta.withColumn("fold", F.lit(fold).cast("bigint")))
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,41 +139,45 @@ def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         src.spark,
         tables.export_glob(data_dir, "issue_event_feed"),
         f"{store.root}/_stream_checkpoint",
-        lambda batch, epoch: add_hourly_counts(store, batch, epoch),
+        lambda batch, epoch: add_hourly_counts(store, batch),
     )
     if not store.exists("hourly_counts"):
         return src.spark.createDataFrame([], "hour timestamp, event string, events bigint")
     return store.read("hourly_counts").select("hour", "event", "events")
 
 
+def latest_copies(copies: DataFrame) -> DataFrame:
+    """One row per event id: the copy fetched last."""
+    return first_per_key(copies, ["id"], [F.col("fetched_at").desc()])
+
+
 def refresh_intervals(store: TableStore, batch: DataFrame, issue_numbers: DataFrame) -> None:
-    """Store unseen events of known issues, then rebuild the intervals of the
-    (issue, person) groups the micro-batch touches; other groups keep their rows.
+    """Store new copies of known issues' events, then rebuild the intervals of the
+    issues that the micro-batch touches; other issues keep their rows.
 
-    The touched groups come from the whole micro-batch, seen or not, so a
-    micro-batch replayed after its events were stored still rebuilds them.
+    A later copy of an event replaces the earlier one, whose person may differ. The touched issues come
+    from the whole micro-batch, seen or not, so a micro-batch replayed after its
+    events were stored still rebuilds them.
     """
     numbers = issue_numbers.select(F.col("number").alias("issue_number")).distinct()
-    known = flatten_events(
-        first_per_key(batch, ["id"], [F.col("fetched_at").desc()]).join(
-            numbers, "issue_number", "left_semi"
-        )
-    )
-    fresh = known
-    if store.exists("issue_events"):
-        fresh = fresh.join(store.read("issue_events").select("event_id"), "event_id", "left_anti")
-    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    known = latest_copies(batch.join(numbers, "issue_number", "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        events = store.append("issue_events", fresh)
-        touched = iv.assignment_events(known).select("issue_number", "assignee").distinct()
-        rebuilt = iv.build_intervals(events.join(touched, ["issue_number", "assignee"], "left_semi"))
-        rebuilt = rebuilt.drop("assign_event_id")
+        fresh = known
+        if store.exists("event_copies"):
+            stored = store.read("event_copies").groupBy("id").agg(F.max("fetched_at").alias("stored_fetch"))
+            fresh = known.join(stored, "id", "left").where(
+                F.col("stored_fetch").isNull() | (F.col("fetched_at") > F.col("stored_fetch"))
+            ).drop("stored_fetch")
+        copies = store.append("event_copies", fresh.select(*batch.columns))
+        touched = known.select("issue_number").distinct()
+        events = flatten_events(latest_copies(copies.join(touched, "issue_number", "left_semi")))
+        rebuilt = iv.build_intervals(events).drop("assign_event_id")
         if store.exists("assignments"):
-            kept = store.read("assignments").join(touched, ["issue_number", "assignee"], "left_anti")
+            kept = store.read("assignments").join(touched, "issue_number", "left_anti")
             rebuilt = kept.unionByName(rebuilt)
         store.write_version("assignments", rebuilt)
     finally:
-        fresh.unpersist()
+        known.unpersist()
 
 
 def stream_assignment_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,7 @@ def test_unseen_events_stream(spark, src, feed_chunks):
 
 def test_hourly_counts_stream(spark, src, feed_chunks):
     store = run_in_two_sessions(
-        spark, feed_chunks, lambda s: (lambda b, e: event_feed.add_hourly_counts(s, b, e)), "hourly"
+        spark, feed_chunks, lambda s: (lambda b, e: event_feed.add_hourly_counts(s, b)), "hourly"
     )
     got = store.read("hourly_counts").select("hour", "event", "events")
     want = src.feed.groupBy(F.date_trunc("hour", "created_at").alias("hour"), "event").agg(
@@ -135,9 +135,9 @@ def test_hourly_counts_stream(spark, src, feed_chunks):
 
 def test_hourly_counts_replayed_epoch(spark, src):
     store = TableStore.fresh(spark, "hourly-replay")
-    event_feed.add_hourly_counts(store, src.feed, 0)
+    event_feed.add_hourly_counts(store, src.feed)
     once = rows(store.read("hourly_counts"))
-    event_feed.add_hourly_counts(store, src.feed, 0)
+    event_feed.add_hourly_counts(store, src.feed)
     assert rows(store.read("hourly_counts")) == once
 
 
