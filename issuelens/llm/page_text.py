@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuelens.session import prepare
+from issuelens.session import new_workspace, prepare
 
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.DOTALL)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -170,18 +171,45 @@ def match_children(a: list[Node], b: list[Node]) -> dict[int, int]:
     return pairs
 
 
-def aligned_blocks(page: Node, reference: Node | None, path: str = "") -> list[tuple[str, str, bool, bool]]:
-    """Per text block in page order: its place in the reference's tree, text, whether the reference
-    has the same text there, and whether it is a heading. Places below an unmatched node end in ``*``."""
+def mark(text: str) -> str:
+    """A short stand-in for a text: its checksum and length."""
+    return f"{zlib.crc32(text.encode(errors='replace')):x}:{len(text)}"
+
+
+def outline(node: Node) -> str:
+    """A tree as one line, with marks in place of texts."""
+    return f"#{mark(node.text)} " if node.tag == "#" else f"{node.tag} {''.join(map(outline, node.children))}/ "
+
+
+def read_outline(line: str) -> Node:
+    """The tree of an outline; its texts are marks."""
+    top = Node("")
+    stack = [top]
+    for part in line.split():
+        if part == "/":
+            stack.pop()
+        elif part[0] == "#" and part != "#root":
+            stack[-1].children.append(Node("#", part[1:]))
+        else:
+            stack[-1].children.append(Node(part))
+            stack.append(stack[-1].children[-1])
+    return top.children[0] if top.children else Node("#root")
+
+
+def aligned_blocks(page: Node, reference: Node | None, marked: bool = False, path: str = "") -> list[tuple[str, str, bool, bool]]:
+    """Per text block in page order: its place in the reference's outline, text, whether the reference
+    has the same text there, and whether it is a heading. Places below an unmatched node end in ``*``.
+    The page's own texts are marks too if ``marked``."""
     found = []
     pairs = match_children(page.children, reference.children) if reference else {}
     for i, child in enumerate(page.children):
         twin = reference.children[pairs[i]] if i in pairs else None
         if child.tag == "#":
-            found.append((path, child.text, twin is not None and twin.text == child.text, page.tag in HEADINGS))
+            same = twin is not None and twin.text == (child.text if marked else mark(child.text))
+            found.append((path, child.text, same, page.tag in HEADINGS))
         else:
             place = f"{path}/{pairs[i]}.{child.tag}" if twin else path if path.endswith("*") else f"{path}/*"
-            found += aligned_blocks(child, twin, place)
+            found += aligned_blocks(child, twin, marked, place)
     return found
 
 
@@ -209,22 +237,23 @@ def content_slot(places: list[dict]) -> str:
         slot = best
 
 
-BLOCK = pa.struct([("place", pa.string()), ("text", pa.string()), ("same", pa.bool_()), ("heading", pa.bool_())])
+BLOCK = pa.struct([("place", pa.string()), ("length", pa.int64()), ("same", pa.bool_()), ("heading", pa.bool_())])
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines = [outline(parse(page.as_py() or "")) for page in batch.column("html")]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(lines, pa.string())], ["host", "outline"])
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    source, reference = None, None
     for batch in batches:
         out = []
-        for page, against in zip(batch.column("html"), batch.column("reference")):
-            page, against = page.as_py() or "", against.as_py() or ""
-            if against != source:  # rows of one host mostly follow each other
-                source, reference = against, parse(against)
-            blocks = aligned_blocks(parse(page), reference)
-            out.append([dict(zip(("place", "text", "same", "heading"), b)) for b in blocks])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("url"), batch.column("host"), pa.array(out, pa.list_(BLOCK))],
-            ["id", "url", "host", "blocks"])
+        for line, reference in zip(batch.column("outline"), batch.column("reference")):
+            blocks = aligned_blocks(read_outline(line.as_py()), read_outline(reference.as_py()), marked=True)
+            out.append([{"place": place, "length": int(text.partition(":")[2]), "same": same, "heading": heading}
+                        for place, text, same, heading in blocks])
+        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(out, pa.list_(BLOCK))], ["host", "blocks"])
 
 
 def choose_slots(places: pa.Array) -> pa.Array:
@@ -232,41 +261,55 @@ def choose_slots(places: pa.Array) -> pa.Array:
     return pa.array([content_slot(p.as_py() or []) for p in places], pa.string())
 
 
-def extracted(spark: SparkSession, pages: DataFrame, page_id: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
-    """``page_id``, ``url`` and ``text``: the main text's blocks joined by line breaks."""
-    prepare(spark)
-    host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
-    rows = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"), host.alias("host"), F.col(source).alias("html"))
-    # The reference is the page whose hash is smallest: any page will do, but always the same.
-    references = rows.groupBy("host").agg(F.min_by("html", F.struct(F.xxhash64("id", "html"), "html")).alias("reference"))
-    kinds = dict(rows.dtypes)
-    blocks = rows.join(references, "host").mapInArrow(
-        _align, f"id {kinds['id']}, url {kinds['url']}, host string, "
-        "blocks array<struct<place: string, text: string, same: boolean, heading: boolean>>").checkpoint()
-
-    length = F.length("block.text")
-    each = blocks.select("host", "id", F.explode("blocks").alias("block"), F.aggregate(
-        "blocks", F.lit(0).cast("long"), lambda n, b: n + F.when(b["same"], F.length(b["text"])).otherwise(-F.length(b["text"]))
-    ).alias("same_less_other"))
-    evidence = F.col("same_less_other") < 0  # the page is no copy of the reference
-    places = each.groupBy("host", F.col("block.place").alias("place")).agg(
-        F.sum(F.when(F.col("block.same"), CONSTANT_WEIGHT * length).otherwise(length)).alias("weight"),
-        F.sum(F.when(F.col("block.heading"), F.when(F.col("block.same"), CONSTANT_WEIGHT).otherwise(1.0)).otherwise(0.0)).alias("headings"),
-        F.count_if(evidence).alias("pages"), F.count_if(evidence & F.col("block.same")).alias("repeats"))
+def main_text(page: str, reference: str, slot: str, template: set[str]) -> str:
+    """The blocks of a page that lie in its host's slot and aren't template, joined by line breaks."""
+    blocks = aligned_blocks(parse(page), read_outline(reference))
+    return "\n".join(text for place, text, same, _ in blocks
+                     if (place == slot or place.startswith(slot + "/")) and not (same and place in template))
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [main_text(page.as_py() or "", reference.as_py(), slot.as_py() or "", set(template.as_py() or ()))
+                 for page, reference, slot, template in zip(*map(batch.column, ("html", "reference", "slot", "template")))]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
+
+
+def wrappers(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``host``, ``reference`` (an outline), ``slot`` and ``template`` (places) from all pages' ``host`` and ``html``.
+
+    Only outlines are compared and moved, not pages.
+    """
+    folder = new_workspace(spark, "outlines")
+    rows.select("host", "html").mapInArrow(_outlines, "host string, outline string").write.parquet(folder)
+    outlines = spark.read.parquet(folder)
+    # Any page will do as the reference, but always the same: that whose outline has the smallest hash.
+    references = outlines.groupBy("host").agg(F.min_by("outline", F.struct(F.xxhash64("outline"), "outline")).alias("reference"))
+    aligned = outlines.join(references, "host").mapInArrow(
+        _align, "host string, blocks array<struct<place: string, length: long, same: boolean, heading: boolean>>")
+    copied = F.aggregate("blocks", F.lit(0).cast("long"), lambda n, b: n + F.when(b["same"], b["length"]).otherwise(-b["length"]))
+    each = aligned.select("host", (copied < 0).alias("evidence"), F.inline("blocks"))
+    weight = F.when(F.col("same"), CONSTANT_WEIGHT).otherwise(1.0)
+    places = each.groupBy("host", "place").agg(
+        F.sum(weight * F.col("length")).alias("weight"), F.sum(F.when(F.col("heading"), weight).otherwise(0.0)).alias("headings"),
+        F.count_if("evidence").alias("pages"), F.count_if(F.col("evidence") & F.col("same")).alias("repeats"))
     template = (F.col("repeats") >= TEMPLATE_PAGES) & (F.col("repeats") >= TEMPLATE_SHARE * F.col("pages"))
     # One row per host; its lists are as long as the reference page has places.
-    wrappers = places.groupBy("host").agg(
+    found = places.groupBy("host").agg(
         F.sort_array(F.collect_list(F.struct("place", "weight", "headings"))).alias("places"),
         F.collect_list(F.when(template, F.col("place"))).alias("template"),
     ).select("host", F.arrow_udf(choose_slots, "string")("places").alias("slot"), "template")
+    return references.join(found, "host", "left")
 
-    def belongs(block):
-        inside = (block["place"] == F.col("slot")) | block["place"].startswith(F.concat("slot", F.lit("/")))
-        return inside & ~(block["same"] & F.array_contains("template", block["place"]))
 
-    kept = F.transform(F.filter("blocks", belongs), lambda b: b["text"])
-    return blocks.join(wrappers, "host", "left").select(
-        F.col("id").alias(page_id), F.col("url").alias(url), F.coalesce(F.array_join(kept, "\n"), F.lit("")).alias("text"))
+def extracted(spark: SparkSession, pages: DataFrame, page_id: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
+    """``page_id``, ``url`` and ``text``: the main text's blocks joined by line breaks."""
+    prepare(spark)
+    host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
+    rows = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"), host.alias("host"), F.col(source).alias("html"))
+    kinds = dict(rows.dtypes)
+    return rows.join(wrappers(spark, rows), "host").mapInArrow(
+        _extract, f"id {kinds['id']}, url {kinds['url']}, text string").withColumnsRenamed({"id": page_id, "url": url})
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
