@@ -285,6 +285,7 @@ def wrappers(spark: SparkSession, rows: DataFrame) -> DataFrame:
     outlines = spark.read.parquet(folder)
     # Any page will do as the reference, but always the same: that whose outline has the smallest hash.
     references = outlines.groupBy("host").agg(F.min_by("outline", F.struct(F.xxhash64("outline"), "outline")).alias("reference"))
+    references = references.checkpoint()  # a stored side lets adaptive execution split a host with many pages
     aligned = outlines.join(references, "host").mapInArrow(
         _align, "host string, blocks array<struct<place: string, length: long, same: boolean, heading: boolean>>")
     copied = F.aggregate("blocks", F.lit(0).cast("long"), lambda n, b: n + F.when(b["same"], b["length"]).otherwise(-b["length"]))
@@ -299,7 +300,7 @@ def wrappers(spark: SparkSession, rows: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("place", "weight", "headings"))).alias("places"),
         F.collect_list(F.when(template, F.col("place"))).alias("template"),
     ).select("host", F.arrow_udf(choose_slots, "string")("places").alias("slot"), "template")
-    return references.join(found, "host", "left")
+    return references.join(found, "host", "left").checkpoint()
 
 
 def extracted(spark: SparkSession, pages: DataFrame, page_id: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
