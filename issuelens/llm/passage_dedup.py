@@ -85,22 +85,27 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = batch.column("seeds")
         for part in slices(batch.column("text")):
             runs = shingles(part.hashes, SEED)
-            columns: dict[str, list] = {"id": [], "seed": [], "start": [], "after": [], "before": []}
+            columns: dict[str, list] = {"id": [], "seed": [], "start": [], "last": [], "after": [], "before": []}
             for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:])):
                 own = runs[a : max(a, b - SEED + 1)]
                 at = minimisers(own)
                 at = at[np.isin(own[at], np.array(wanted[part.first + i].as_py(), np.int64).view(np.uint64))]
                 if not len(at):
                     continue
+                # In periodic text one seed follows itself: such a chain is one row, from its first start to its last.
+                breaks = np.flatnonzero((own[at][1:] != own[at][:-1]) | (np.diff(at) > SEED))
+                last, at = at[np.append(breaks, len(at) - 1)], at[np.insert(breaks + 1, 0, 0)]
                 reach = np.arange(CONTEXT)
                 columns["id"] += [part.first + i] * len(at)
                 columns["seed"] += own[at].view(np.int64).tolist()
                 columns["start"] += at.tolist()
-                columns["after"] += [x.tobytes() for x in _around(part.hashes[a:b], at[:, None] + SEED + reach)]
+                columns["last"] += last.tolist()
+                columns["after"] += [x.tobytes() for x in _around(part.hashes[a:b], last[:, None] + SEED + reach)]
                 columns["before"] += [x.tobytes() for x in _around(part.hashes[a:b], at[:, None] - 1 - reach)]
             columns["id"] = batch.column("id").take(pa.array(columns["id"], pa.int64()))
             yield pa.RecordBatch.from_pydict({
                 "id": columns["id"], "seed": pa.array(columns["seed"], pa.int64()), "start": pa.array(columns["start"], pa.int64()),
+                "last": pa.array(columns["last"], pa.int64()),
                 "after": pa.array(columns["after"], pa.binary()), "before": pa.array(columns["before"], pa.binary())})
 
 
@@ -116,15 +121,16 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = batch.num_rows
         if not n:
             continue
-        now = [batch.column("id").to_numpy(), batch.column("seed").to_numpy(), batch.column("start").to_numpy(), *(
+        now = [batch.column("id").to_numpy(), batch.column("seed").to_numpy(), batch.column("start").to_numpy(), batch.column("last").to_numpy(), *(
             np.frombuffer(b"".join(batch.column(c).to_pylist()), ">u4").reshape(n, CONTEXT) for c in ("after", "before"))]
-        ids, seeds, starts, after, before = now = [np.concatenate(x) for x in zip(held, now)] if held else now
+        ids, seeds, starts, lasts, after, before = now = [np.concatenate(x) for x in zip(held, now)] if held else now
         for step in range(1, min(COMPARED, len(ids) - 1) + 1):
             right, left = common_words(after[step:], after[:-step]), common_words(before[step:], before[:-step])
-            long = (seeds[step:] == seeds[:-step]) & (left + SEED + right >= MIN_WORDS)
+            chain = np.minimum((lasts - starts)[step:], (lasts - starts)[:-step])
+            long = (seeds[step:] == seeds[:-step]) & (left + chain + SEED + right >= MIN_WORDS)
             for own in (slice(step, None), slice(None, -step)):
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[own][long]), pa.array((starts[own] - left)[long]), pa.array((starts[own] + SEED + right)[long]),
+                    pa.array(ids[own][long]), pa.array((starts[own] - left)[long]), pa.array((lasts[own] + SEED + right)[long]),
                 ], ["id", "start_word", "end_word"])
         held = [x[-COMPARED:] for x in now]
 
@@ -139,7 +145,7 @@ def passages(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text:
     )
     by_document = shared.groupBy(F.col("id").alias("of")).agg(F.collect_set("seed").alias("seeds"))
     suffixes = rows.join(by_document, F.col("id") == F.col("of")).select("id", "text", "seeds").mapInArrow(
-        _suffixes, "id long, seed long, start long, after binary, before binary")
+        _suffixes, "id long, seed long, start long, last long, after binary, before binary")
     found = (
         suffixes.repartition("seed").sortWithinPartitions("seed", "after", "before", "id", "start")
         .mapInArrow(_matches, "id long, start_word long, end_word long").distinct()
