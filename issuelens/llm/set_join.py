@@ -226,9 +226,13 @@ def components(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", tex
     listed.join(sketches, "node").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
+    # Only nodes that share a list need their text, which is that of their smallest id.
+    candidates = members.select("node").distinct().join(nodes, "node")
+    rows.join(candidates, "id").select("node", "text").write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs whose sets link; each node's text is that of its smallest id."""
-        texts = nodes.join(rows, "id").select("node", "text")
+        """The pairs whose sets link."""
         return (
             pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
