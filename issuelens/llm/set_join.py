@@ -10,11 +10,13 @@ Where that is not enough, because too many segments are empty, units are allocat
 subset's one-deletion neighbourhood counts as a second unit, for it also finds sets that differ by one element
 there; and if all that still falls short of h + 1 units, the set lists its single elements.
 
-Sets with equal elements are one node from the start. A common subset can have thousands of nodes, from families of
+Sets with equal elements are one node from the start. Near copies share most of their subsets, so subsets that the
+same nodes list are kept once. A common subset can have thousands of nodes, from families of
 near copies, and their pairs are not written out. Nodes carry a parity sketch: the number of bits in which two sketches
 differ never exceeds the number of elements in which the sets do, so most pairs are ruled out within the task. Of the rest, each
 node is first paired with the hub of its family only. Once these links have formed components, only
-pairs across components are left to compare. Every link is confirmed on the full sets.
+pairs across components are left to compare. Sketches as wide as the sets rule out most false pairs of long texts,
+and every link is confirmed on the full sets.
 
 Null and empty texts have no shingles and link with nothing. Rows without an id are left out. Repeated rows are one document
 per id. An empty table gives an empty result. Ids must be integers. Columns beside the id and text are not read. Sets
@@ -38,7 +40,7 @@ from issuelens.session import new_workspace, prepare
 SHINGLE = 4
 PERCENT = 85  # least similarity of a link
 BAND = 1.5  # sizes of a band differ by this factor at most
-SKETCH_BITS = 512
+SKETCH_BITS = 512  # a wide sketch has as many bits as its set has elements, but no fewer than these
 ROWS = 512  # nodes compared with their whole bucket at a time
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -89,10 +91,16 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
-def sketch(elements: np.ndarray) -> bytes:
-    """For each of :data:`SKETCH_BITS` classes of elements whether the set has an odd number of them."""
-    counts = np.bincount((elements & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
-    return np.packbits(counts & 1).tobytes()
+def wide_sketch(elements: np.ndarray) -> np.ndarray:
+    """For each class of elements, by their lowest bits, whether the set has an odd number of them."""
+    classes = max(SKETCH_BITS, 1 << (len(elements) - 1).bit_length())
+    counts = np.bincount((elements & np.uint64(classes - 1)).astype(np.int64), minlength=classes)
+    return np.packbits(counts & 1)
+
+
+def folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch of the same set in ``size`` bytes."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
 
 
 def sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
@@ -108,39 +116,43 @@ def _describe(shingle: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]]
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                sizes, nodes, sketches, lists = [], [], [], []
+                sizes, nodes, sketches, wide, lists = [], [], [], [], []
                 for own in sets(part.column("text"), shingle):
                     node = int(mix(own * ODD).sum(dtype=np.uint64).view(np.int64)) if len(own) else None
                     new = node is not None and node not in listed
                     listed.add(node)
                     sizes.append(len(own))
                     nodes.append(node)
-                    sketches.append(sketch(own) if new else None)
+                    bits = wide_sketch(own) if new else None
+                    sketches.append(folded(bits, SKETCH_BITS // 8).tobytes() if new else None)
+                    wide.append(bits.tobytes() if new else None)
                     lists.append(signatures(own, percent).view(np.int64) if new else None)
                 yield pa.RecordBatch.from_pydict({
                     "id": part.column("id"), "size": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
-                    "sketch": pa.array(sketches, pa.binary()), "lists": pa.array(lists, pa.list_(pa.int64()))})
+                    "sketch": pa.array(sketches, pa.binary()), "wide": pa.array(wide, pa.binary()),
+                    "lists": pa.array(lists, pa.list_(pa.int64()))})
     return describe
 
 
-def _listed_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by list and node, one per node of each list that has two nodes or more."""
-    key = node = np.zeros(0, np.int64)
-    open_list = False  # whether the held row's list has an earlier node
-    for batch in batches:
-        key = np.concatenate((key, batch.column("list").to_numpy()))
-        node = np.concatenate((node, batch.column("node").to_numpy()))
-        if not len(key):
-            continue
-        last = np.concatenate(((key[1:] != key[:-1]) | (node[1:] != node[:-1]), [True]))
-        key, node = key[last], node[last]
-        same = key[1:] == key[:-1]
-        keep = np.concatenate(([open_list], same)) | np.concatenate((same, [False]))
-        open_list = bool(keep[-1])
-        yield pa.RecordBatch.from_arrays([pa.array(key[:-1][keep[:-1]]), pa.array(node[:-1][keep[:-1]])], ["list", "node"])
-        key, node = key[-1:], node[-1:]
-    if open_list:
-        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(node)], ["list", "node"])
+def _without_repeats(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
+    """Rows sorted by list and node, each once."""
+    key, node = rows.column("list").to_numpy(), rows.column("node").to_numpy()
+    return rows.filter(pa.array(np.concatenate(([True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])))[: len(key)]))
+
+
+def _named_by_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lists of two nodes or more, from rows sorted by list and node. Lists of the same nodes get the same name."""
+    for table in whole_runs(map(_without_repeats, batches), "list"):
+        table = _without_repeats(table)
+        node = table.column("node").to_numpy()
+        bounds = run_bounds(table.column("list").to_numpy())
+        sizes = np.diff(bounds)
+        names = mix(np.add.reduceat(mix(node.view(np.uint64) ^ ODD), bounds[:-1]))
+        kept = np.zeros(len(names), bool)
+        kept[np.unique(names, return_index=True)[1]] = True
+        kept = np.repeat(kept & (sizes > 1), sizes)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(names, sizes)[kept].view(np.int64)), pa.array(node[kept])], ["list", "node"])
 
 
 def _buckets(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list[np.ndarray]]:
@@ -153,30 +165,36 @@ def _buckets(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list[
             yield [x[a:b] for x in own]
 
 
-def _possible(rows: slice, size: np.ndarray, data: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row and node whether sizes and sketches allow a link, and in how many bits sketches differ."""
-    apart = np.zeros((len(size[rows]), len(size)), np.int64)
-    for word in data.T:
-        apart += np.bitwise_count(word[rows, None] ^ word)
-    a, b = size[rows, None], size[None, :]
-    return (apart <= most_apart(a, b, percent)) & (100 * np.minimum(a, b) >= percent * np.maximum(a, b)), apart
+def _possible(rows: np.ndarray, columns: np.ndarray, size: np.ndarray, data: np.ndarray, percent: int) -> np.ndarray:
+    """For each of the nodes ``rows`` and each of ``columns`` whether sizes and sketches allow a link."""
+    one, other = data[rows], data[columns]
+    apart = np.zeros((len(rows), len(columns)), np.uint16)
+    for i in range(data.shape[1]):
+        apart += np.bitwise_count(one[:, i, None] ^ other[:, i])
+    a, b = size[rows, None], size[columns]
+    return (apart <= most_apart(a, b, percent)) & (100 * a >= percent * b) & (100 * b >= percent * a)
 
 
 def _hubs(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs each node of a bucket with the possible neighbour that has most possible neighbours itself."""
+    """Pairs the nodes of a bucket with hubs: nodes with many possible neighbours, taken until all nodes have one.
+
+    Neighbours are counted among nodes spread evenly over the bucket. That only decides which links are
+    looked for first; those it misses are found across components.
+    """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node, size, data in _buckets(batches):
-            blocks = [slice(i, i + ROWS) for i in range(0, len(node), ROWS)]
-            degree = np.concatenate([_possible(rows, size, data, percent)[0].sum(axis=1) for rows in blocks])
-            for rows in blocks:
-                possible, _ = _possible(rows, size, data, percent)
-                # The order is total, so all nodes of a family agree on its hub.
-                rank = np.empty(len(node), np.int64)
-                rank[np.lexsort((node, degree))] = np.arange(1, len(node) + 1)
-                hub = (possible * rank).argmax(axis=1)
-                other = node[hub] != node[rows]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(node[rows][other]), pa.array(node[hub][other]), pa.array(degree[hub][other])], ["a", "b", "degree"])
+            every = np.arange(len(node))
+            degree = _possible(every[:: -(-len(node) // ROWS)], every, size, data, percent).sum(axis=0)
+            left = np.lexsort((node, degree))[::-1]
+            while len(left) > 1:
+                hub, left = left[0], left[1:]
+                near = _possible(np.array([hub]), left, size, data, percent)[0]
+                found = node[left[near]]
+                if len(found):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found), pa.array(np.full(len(found), node[hub])), pa.array(np.full(len(found), degree[hub]))],
+                        ["a", "b", "degree"])
+                left = left[~near]
     return pair
 
 
@@ -184,16 +202,30 @@ def _across(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     """Pairs of a bucket's nodes that may link and are in different components."""
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node, size, data, component in _buckets(batches, "component"):
-            if (component == component[0]).all():
-                continue
-            for i in range(0, len(node), ROWS):
-                rows = slice(i, i + ROWS)
-                possible, _ = _possible(rows, size, data, percent)
-                a, b = np.nonzero(possible & (component[rows, None] < component))
-                yield pa.RecordBatch.from_arrays([pa.array(node[rows][a]), pa.array(node[b])], ["a", "b"])
+            _, of, counts = np.unique(component, return_inverse=True, return_counts=True)
+            outside = np.flatnonzero(of != counts.argmax())  # each pair has a node outside the largest component
+            for i in range(0, len(outside), ROWS):
+                rows = outside[i : i + ROWS]
+                a, b = np.nonzero(_possible(rows, np.arange(len(node)), size, data, percent) & (of[rows, None] != of))
+                one, other = node[rows[a]], node[b]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], ["a", "b"])
     return pair
 
 
+def _likely(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The pairs that wide sketches allow to link."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for size_a, size_b, *pair in zip(*(batch.column(c).to_pylist() for c in ("size_a", "size_b", "wide_a", "wide_b"))):
+                a, b = (np.frombuffer(x, np.uint8) for x in pair)
+                width = min(len(a), len(b))
+                apart = int(np.bitwise_count(folded(a, width) ^ folded(b, width)).sum())
+                keep.append(apart <= most_apart(size_a, size_b, percent))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return check
+
+
 def _confirmed(shingle: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,14 +245,14 @@ def components(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", tex
     prepare(spark)
     folder = new_workspace(spark, "set-join")
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    rows.mapInArrow(_describe(shingle, percent), "id long, size long, node long, sketch binary, lists array<long>").write.parquet(
+    rows.mapInArrow(_describe(shingle, percent), "id long, size long, node long, sketch binary, wide binary, lists array<long>").write.parquet(
         f"{folder}/sets")
     described = spark.read.parquet(f"{folder}/sets")
     nodes = described.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"))
 
     listed = (
         described.select(F.explode("lists").alias("list"), "node").repartition("list").sortWithinPartitions("list", "node")
-        .mapInArrow(_listed_twice, "list long, node long")
+        .mapInArrow(_named_by_nodes, "list long, node long").repartition("node").dropDuplicates(["list", "node"])
     )
     sketches = described.where("sketch IS NOT NULL").select("node", "size", "sketch").dropDuplicates(["node"])
     listed.join(sketches, "node").write.parquet(f"{folder}/members")
@@ -231,10 +263,16 @@ def components(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", tex
     rows.join(candidates, "id").select("node", "text").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
+    wide = described.where("wide IS NOT NULL").select("node", "size", "wide").dropDuplicates(["node"])
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs whose sets link."""
+        likely = (
+            pairs.join(wide.toDF("a", "size_a", "wide_a"), "a").join(wide.toDF("b", "size_b", "wide_b"), "b")
+            .select("a", "b", "size_a", "size_b", "wide_a", "wide_b").mapInArrow(_likely(percent), "a long, b long")
+        )
         return (
-            pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+            likely.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(shingle, percent), "a long, b long")
         )

@@ -55,9 +55,9 @@ def brute_components(texts, shingle, percent):
 def test_near_copies_equal_brute_force(spark):
     rng = random.Random(5)
     texts = [None, "", "one", "one", "one two three", "ONE two  three"]
-    for size in (6, 8, 10, 13, 20, 40, 41, 90, 200):
+    for size in (6, 8, 10, 13, 20, 40, 41, 90, 200, 1500):
         base = words(rng, size)
-        texts += [" ".join(edited(rng, base, rng.choice([0, 0, 1, 1, 2, 3, 5]))) for _ in range(25)]
+        texts += [" ".join(edited(rng, base, rng.choice([0, 0, 1, 1, 2, 3, 5, size // 40, size // 25]))) for _ in range(25)]
         texts += [" ".join(base[:n]) for n in range(size - 3, size)]
     rng.shuffle(texts)
     for shingle, percent in ((4, 85), (2, 80)):
