@@ -176,9 +176,9 @@ def first_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A response is the first event on the issue, at or after its creation, by a
     known account that is neither the issue's author nor an automation account
-    (login ending in ``[bot]``). Events are joined to their issue's author and
-    reduced to one earliest time per issue before anything else, so the busiest
-    issue becomes one row; every aggregate combines map-side.
+    (login ending in ``[bot]``). Events joined to their issue's author are dealt
+    out by issue and day and reduced to one earliest time per day, then per issue,
+    so the busiest issue is spread over tasks.
     """
     src = Exports(spark, data_dir)
     issues = src.issues.select("number", F.col("user").alias("author"), "created_on")
@@ -193,7 +193,11 @@ def first_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
             & (F.col("author").isNull() | (F.col("actor") != F.col("author")))
             & (F.col("created_on") >= F.col("opened"))
         )
-        .groupBy(F.col("issue_number").alias("number"))
+        .select(F.col("issue_number").alias("number"), time_bucket("created_on").alias("day"), "created_on")
+        .repartition("number", "day")
+        .groupBy("number", "day")
+        .agg(F.min("created_on").alias("created_on"))
+        .groupBy("number")
         .agg(F.min("created_on").alias("first_response"))
     )
     hours = (F.unix_micros("first_response") - F.unix_micros("created_on")) / F.lit(3.6e9)

@@ -167,13 +167,26 @@ def person_daily_load(spark: SparkSession, data_dir: str, end: str = AS_OF) -> D
 
 
 def daily_load(assignments: DataFrame, issues: DataFrame, end: str = AS_OF) -> DataFrame:
-    """``person_daily_load`` over an assignment table and an issue table."""
+    """``person_daily_load`` over an assignment table and an issue table that has all its issues.
+
+    Only open intervals need their issue's close time. They all end with it, so the earliest of each person and
+    issue covers the others, and the join has one row per person and issue.
+    """
     closes = issues.select(F.col("number").alias("issue_number"), "closed_on")
-    held = assignments.join(closes, "issue_number")
-    start = F.to_date("assign_date")
-    stop = F.to_date(F.coalesce("unassign_date", "closed_on", as_date(end).cast("timestamp")))
-    spans = held.where(stop >= start).select(
-        "assignee", "issue_number", start.alias("first"), F.date_add(stop, 1).alias("after")
+    still_open = (
+        assignments.where(F.col("unassign_date").isNull())
+        .groupBy("assignee", "issue_number")
+        .agg(F.min("assign_date").alias("assign_date"))
+        .join(closes, "issue_number")
+        .withColumn("until", F.coalesce("closed_on", as_date(end).cast("timestamp")))
+    )
+    ended = assignments.where(F.col("unassign_date").isNotNull()).withColumnRenamed("unassign_date", "until")
+    columns = ["assignee", "issue_number", F.to_date("assign_date").alias("first"), F.to_date("until").alias("last")]
+    spans = (
+        ended.select(*columns)
+        .unionByName(still_open.select(*columns))
+        .where("last >= first")
+        .select("assignee", "issue_number", "first", F.date_add("last", 1).alias("after"))
     )
     coverage_changes = (
         spans.select("assignee", "issue_number", F.col("first").alias("day"), F.lit(1).alias("delta"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, days_between, normalize_label
 from ..operators import loading
+from ..operators.sequence import time_bucket
 from .common import AS_OF, Exports
 
 TEXT_FEATURES = 1 << 18
@@ -89,11 +90,15 @@ def close_features(issues: DataFrame, events: DataFrame, dump: DataFrame) -> Dat
         .join(created.select(F.col("number").alias("issue_number"), F.col("created_on").alias("_c")),
               "issue_number")
         .where(F.col("e.created_on") < F.col("_c") + F.expr(f"interval {EARLY_DAYS} days"))
-        .groupBy(F.col("issue_number").alias("number"))
+        .select(F.col("issue_number").alias("number"), "event_type", "actor", time_bucket("e.created_on").alias("day"))
+        .repartition("number", "day")  # spreads the busiest issue over tasks
+        .groupBy("number", "actor")
+        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("event_type") == "assigned", 1)).alias("assigns"))
+        .groupBy("number")
         .agg(
-            F.count(F.lit(1)).cast("double").alias("early_events"),
-            F.count(F.when(F.col("event_type") == "assigned", 1)).cast("double").alias("early_assigns"),
-            F.countDistinct("actor").cast("double").alias("early_actors"),
+            F.sum("n").cast("double").alias("early_events"),
+            F.sum("assigns").cast("double").alias("early_assigns"),
+            F.count("actor").cast("double").alias("early_actors"),
         )
     )
     categories = F.concat(
@@ -179,45 +184,57 @@ def close_time_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
 def assignee_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top team members for each unassigned open issue, scored by label affinity.
 
-    A member's affinity to a label is their share of all intervals held on
-    issues with that label; every issue also carries the pseudo label ``*``
-    (all issues), so issues without labels still get the most active members.
+    A member's affinity to a label is their share of all intervals held on issues with that label. Their share
+    of all intervals is added, so issues without labels still get the most active members.
     """
     src = Exports(spark, data_dir)
-    names = loading.current_issues(src.dump).select(
-        "number", F.array_union(label_names(F.col("labels")), F.array(F.lit("*"))).alias("names")
-    )
+    names = loading.current_issues(src.dump).select("number", label_names(F.col("labels")).alias("names"))
     team = (
         src.assignees.where(F.col("name").isNotNull())
         .groupBy("name")
         .agg(F.min("id").alias("assignee_id"))
-        .withColumnRenamed("name", "assignee")
+        .withColumnRenamed("name", "login")
     )
     # Intervals are counted per (issue, member) first, so the busiest issue is one row per member.
     held = (
-        src.assignments.groupBy("issue_number", "assignee")
+        src.assignments.groupBy(F.col("issue_number").alias("number"), F.col("assignee").alias("login"))
         .agg(F.count(F.lit(1)).alias("times"))
-        .join(team, "assignee")
-        .join(names.withColumnRenamed("number", "issue_number"), "issue_number")
-        .select("assignee", "assignee_id", "times", F.explode("names").alias("label"))
-    )
-    per_member = held.groupBy("label", "assignee", "assignee_id").agg(F.sum("times").alias("n"))
-    per_label = held.groupBy("label").agg(F.sum("times").alias("total"))
-    affinity = per_member.join(per_label, "label").select(
-        "label", "assignee", "assignee_id", (F.col("n") / F.col("total")).alias("affinity")
-    )
-    wanted = src.issues.where((F.col("state") == "open") & F.col("assignee_name").isNull()).select(
-        "number"
-    )
-    issue_labels = wanted.join(names, "number").select("number", F.explode("names").alias("label"))
-    scores = (
-        issue_labels.join(affinity, "label")
-        .groupBy("number", "assignee_id", "assignee")
-        .agg(F.sum("affinity").alias("score"))
+        .join(team, "login")
     )
+    wanted = src.issues.where((F.col("state") == "open") & F.col("assignee_name").isNull()).select("number")
+    return recommended(held, names, wanted)
+
+
+def recommended(held: DataFrame, names: DataFrame, wanted: DataFrame, top: int = RECOMMENDATIONS) -> DataFrame:
+    """The ``top`` members for each issue in ``wanted``.
+
+    ``held`` has how many ``times`` each member (``assignee_id``, ``login``) held each issue ``number``, and ``names``
+    the issues' labels. A member who shares no label with an issue scores their overall share there, so of those
+    only the overall ``top`` can be among its best. These few are added to every issue as a literal.
+    """
+    member = ["assignee_id", "login"]
+    total = held.agg(F.sum("times")).scalar()
+    overall = held.groupBy(*member).agg((F.sum("times") / total).alias("share"))
+    leaders = overall.orderBy(F.col("share").desc(), "assignee_id").limit(top).collect()
+
+    labelled = held.join(names, "number").select(*member, "times", F.explode("names").alias("label"))
+    per_member = labelled.groupBy("label", *member).agg(F.sum("times").alias("n"))
+    per_label = labelled.groupBy("label").agg(F.sum("times").alias("total"))
+    affinity = per_member.join(per_label, "label").join(overall, member).select(
+        "label", *member, "share", (F.col("n") / F.col("total")).alias("affinity"))
+    matched = wanted.join(names, "number").select("number", F.explode("names").alias("label")).join(affinity, "label")
+    anyone = F.array(*[
+        F.struct(F.lit(r.assignee_id).alias("assignee_id"), F.lit(r.login).alias("login"), F.lit(r.share).alias("share"))
+        for r in leaders
+    ])
+    candidates = matched.select("number", *member, "share", "affinity")
+    if leaders:
+        candidates = candidates.unionByName(
+            wanted.select("number", F.explode(anyone).alias("m")).select("number", "m.*", F.lit(0.0).alias("affinity")))
+    scores = candidates.groupBy("number", *member).agg((F.max("share") + F.sum("affinity")).alias("score"))
     w = Window.partitionBy("number").orderBy(F.col("score").desc(), F.col("assignee_id"))
     return (
         scores.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= RECOMMENDATIONS)
-        .select("number", "rank", "assignee_id", F.col("assignee").alias("login"), "score")
+        .where(F.col("rank") <= top)
+        .select("number", "rank", "assignee_id", "login", "score")
     )
