@@ -18,7 +18,13 @@ def flatten_issues(raw: DataFrame, assignees: DataFrame, empty_body: bool = True
     equals the assignee's login exactly. ``empty_body`` turns a NULL body into
     ``''`` as the full load does; other loads keep it NULL.
     """
-    flat = raw.select(
+    flat = unnest_issues(raw, empty_body)
+    return resolve_login(flat, "assignee_name", assignees).select(*schemas.ISSUE_COLUMNS)
+
+
+def unnest_issues(raw: DataFrame, empty_body: bool = True) -> DataFrame:
+    """Raw issues with flat columns, before logins are resolved to member ids."""
+    return raw.select(
         "number",
         "state",
         "title",
@@ -30,7 +36,6 @@ def flatten_issues(raw: DataFrame, assignees: DataFrame, empty_body: bool = True
         F.col("closed_at").alias("closed_on"),
         fold_labels("labels").alias("labels"),
     )
-    return resolve_login(flat, "assignee_name", assignees).select(*schemas.ISSUE_COLUMNS)
 
 
 def flatten_events(raw: DataFrame, number_from_reference: bool = False) -> DataFrame:

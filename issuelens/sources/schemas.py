@@ -31,6 +31,17 @@ RAW_ISSUE = T.StructType(RAW_ISSUE_FIELDS)
 # Full export of issues.
 ISSUE_DUMP = RAW_ISSUE
 
+# Saved answers of the tracker's API, each a JSON array of issues or of one issue's events.
+API_RESPONSES = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("issue_number", T.LongType()),
+        T.StructField("payload", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+)
+
 # Issues returned by the "changed since" polls, tagged with their poll.
 ISSUE_CHANGES = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("polled_at", T.TimestampType())]

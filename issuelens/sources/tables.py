@@ -18,6 +18,8 @@ EXPORT_SCHEMAS = {
     "assignees": schemas.ASSIGNEES,
     "stages": schemas.STAGES,
     "product_parts": schemas.PRODUCT_PARTS,
+    "issue_archive": schemas.RAW_ISSUE,
+    "api_responses": schemas.API_RESPONSES,
 }
 
 
@@ -59,6 +61,14 @@ def product_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, data_dir, "product_parts")
 
 
+def issue_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_export(spark, data_dir, "issue_archive")
+
+
+def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_export(spark, data_dir, "api_responses")
+
+
 def read_issue_pages(spark: SparkSession, path: str) -> DataFrame:
     """Raw issues from JSON files that each hold one array of issues (one API result page); broken ones fail."""
     return spark.read.schema(schemas.RAW_ISSUE).option("multiLine", True).option("mode", "FAILFAST").json(path)

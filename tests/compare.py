@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-EXPORTS = ["issue_dump", "issue_changes", "issue_event_feed", "assignees", "stages", "product_parts"]
+EXPORTS = ["issue_dump", "issue_changes", "issue_event_feed", "assignees", "stages", "product_parts", "issue_archive"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
