@@ -21,7 +21,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_date, days_between, normalize_label
+from ..functions.columns import as_date, normalize_label
 from ..operators import loading
 from ..operators.sequence import time_bucket
 from .common import AS_OF, Exports
