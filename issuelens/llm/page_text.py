@@ -5,6 +5,7 @@ host's reference page by simple tree matching: nodes match if their parents matc
 same tag, in order. Text that stays the same from page to page belongs to the template; the
 part of the tree whose text varies most is the slot for content. Its blocks are a page's main text, without what
 repeats in nearly all pages, and without elements whose tag or class names them as menus, notices, adverts, forms or comments.
+Names can mislead, so such an element stays if it holds the article or most of the varying text.
 
 Each host's statistics cover all of its pages. Pages that mostly copy the reference don't count as evidence for the template, so
 copied articles stay whole. A host with one page is judged by where its text is. Null and empty pages
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from issuelens.session import new_workspace, prepare
 
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.DOTALL)
-NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -41,11 +42,15 @@ UNREAD = frozenset("script style noscript template textarea title select button
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 NESTING = frozenset("ul ol dl table".split())
 NOISE_TAGS = frozenset("nav footer aside form menu dialog".split())
-# Parts of class names, ids and roles that tell what an element is for.
+# Whole class names, ids and roles that tell what an element is for.
 NOISE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer "
     "login masthead menu nav navbar navigation newsletter notice notices pagination popup promo related replies share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget complementary contentinfo dialog search".split())
+    "sidebar signup social sponsor sponsored subscribe toolbar widget complementary contentinfo dialog search "
+    "comment-list comments-area cookie-banner cookie-notice main-menu main-nav nav-menu related-posts share-buttons "
+    "site-footer site-nav social-links widget-area".split())
+NOISE = "!"  # ends the tag of an element that is named as something other than content
+ARTICLE = re.compile(r"\.(?:article|main)(?:/|$)")
 
 TEMPLATE_PAGES = 10  # pages that must repeat a text before it can count as template
 TEMPLATE_SHARE = 0.9
@@ -63,9 +68,9 @@ class Node:
 
 
 def parse(page: str) -> Node:
-    """The tree of a page's block elements and texts, without unread and noise elements."""
+    """The tree of a page's block elements and texts, without unread elements. Tags of noise elements end in ``!``."""
     root = Node("#root")
-    stack, run, at, skipped, depth = [root], [], 0, "", 0
+    stack, run, at, noise = [root], [], 0, []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(run)).split())
@@ -76,17 +81,11 @@ def parse(page: str) -> Node:
     for m in TAG.finditer(page):
         if m.start() < at:
             continue
-        if not skipped:
-            run.append(page[at : m.start()])
+        run.append(page[at : m.start()])
         at = m.end()
         tag = (m[2] or "").lower()
         if not tag:
             continue
-        if skipped:  # inside an element that is left out, until it ends
-            if tag == skipped:
-                depth += -1 if m[1] else 1
-                skipped = skipped if depth else ""
-            continue
         if tag in UNREAD:
             if not m[1] and not m[3].endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
@@ -110,15 +109,16 @@ def parse(page: str) -> Node:
             if stack[i].tag in ENDS.get(tag, ()):
                 del stack[i:]
                 break
-        if is_noise(tag, m[3], any(n.tag in ("article", "main") for n in stack)):
-            skipped, depth = tag, 1
-        elif tag != "hr":
+        if tag != "hr":
             node = Node(tag)
+            if is_noise(tag, m[3], any(n.tag in ("article", "main") for n in stack)):
+                noise.append(node)
             stack[-1].children.append(node)
             stack.append(node)
-    if not skipped:
-        run.append(page[at:])
+    run.append(page[at:])
     flush()
+    for node in noise:
+        node.tag += NOISE
     return root
 
 
@@ -128,7 +128,9 @@ def is_noise(tag: str, attributes: str, inside: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    names = {part for m in NAMES.finditer(attributes) for part in re.split(r"[^a-z]+", m[1].lower())}
+    # A heading's id is an anchor made from its words.
+    names = {name for m in NAMES.finditer(attributes) if tag not in HEADINGS or m[1].lower() != "id"
+             for name in m[2].strip("\"'").lower().split()}
     return not NOISE_NAMES.isdisjoint(names) or bool(HIDDEN.search(attributes))
 
 
@@ -198,7 +200,7 @@ def read_outline(line: str) -> Node:
 
 def aligned_blocks(page: Node, reference: Node | None, marked: bool = False, path: str = "") -> list[tuple[str, str, bool, bool]]:
     """Per text block in page order: its place in the reference's outline, text, whether the reference
-    has the same text there, and whether it is a heading. Places below an unmatched node end in ``*``.
+    has the same text there, and whether it is a heading. Places below an unmatched node end in ``*``, or ``*!`` within noise.
     The page's own texts are marks too if ``marked``."""
     found = []
     pairs = match_children(page.children, reference.children) if reference else {}
@@ -208,11 +210,35 @@ def aligned_blocks(page: Node, reference: Node | None, marked: bool = False, pat
             same = twin is not None and twin.text == (child.text if marked else mark(child.text))
             found.append((path, child.text, same, page.tag in HEADINGS))
         else:
-            place = f"{path}/{pairs[i]}.{child.tag}" if twin else path if path.endswith("*") else f"{path}/*"
+            place = f"{path}/{pairs[i]}.{child.tag}" if twin else path if path.endswith(("*", "*!")) else f"{path}/*"
+            if not twin and child.tag.endswith(NOISE) and not place.endswith(NOISE):
+                place += NOISE
             found += aligned_blocks(child, twin, marked, place)
     return found
 
 
+def noise_around(place: str) -> list[str]:
+    """The places of the noise elements that a place lies in."""
+    return [place[: m.end()] for m in re.finditer(NOISE, place)]
+
+
+def misnamed(places: list[dict]) -> list[str]:
+    """Noise elements that are content all the same: they hold the article or most of the varying text.
+
+    If an article elsewhere holds a fair share of the text, they are what their names say, such as long comments.
+    """
+    total = sum(p["weight"] for p in places)
+    article = sum(p["weight"] for p in places if NOISE not in p["place"] and ARTICLE.search(p["place"]))
+    if article > (1 - SLOT_SHARE) * total:
+        return []
+    held: dict[str, float] = {}
+    for p in places:
+        for element in noise_around(p["place"]):
+            inside = ARTICLE.search(p["place"], len(element))
+            held[element] = held.get(element, 0.0) + (total if inside and p["weight"] else p["weight"])
+    return sorted(element for element, weight in held.items() if weight > total / 2)
+
+
 def content_slot(places: list[dict]) -> str:
     """The place that holds most of the varying text and all of its main headings.
 
@@ -231,7 +257,7 @@ def content_slot(places: list[dict]) -> str:
                 sums[1] += p["headings"]
         best = max(below, key=lambda k: (below[k][0], k), default="")
         tag = best.rpartition(".")[2]
-        if (not best or best.endswith("*") or tag in LEAVES or below[best][0] < SLOT_SHARE * total
+        if (not best or best.endswith(("*", "*!")) or tag.rstrip(NOISE) in LEAVES or below[best][0] < SLOT_SHARE * total
                 or below[best][1] < SLOT_SHARE * headings or slot.endswith((".article", ".main"))):
             return slot
         slot = best
@@ -256,27 +282,36 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(out, pa.list_(BLOCK))], ["host", "blocks"])
 
 
+def slot_and_misnamed(places: list[dict]) -> list[str]:
+    """The slot for content, followed by the noise elements that count as content."""
+    content = misnamed(places)
+    return [content_slot([p for p in places if set(noise_around(p["place"])) <= set(content)]), *content]
+
+
 def choose_slots(places: pa.Array) -> pa.Array:
-    """:func:`content_slot` of each host."""
-    return pa.array([content_slot(p.as_py() or []) for p in places], pa.string())
+    """:func:`slot_and_misnamed` of each host."""
+    return pa.array([slot_and_misnamed(p.as_py() or []) for p in places], pa.list_(pa.string()))
 
 
-def main_text(page: str, reference: str, slot: str, template: set[str]) -> str:
-    """The blocks of a page that lie in its host's slot and aren't template, joined by line breaks."""
+def main_text(page: str, reference: str, slot: str, content: set[str], template: set[str]) -> str:
+    """The blocks of a page that lie in its host's slot and aren't template or noise, joined by line breaks."""
     blocks = aligned_blocks(parse(page), read_outline(reference))
     return "\n".join(text for place, text, same, _ in blocks
-                     if (place == slot or place.startswith(slot + "/")) and not (same and place in template))
+                     if (place == slot or place.startswith(slot + "/")) and not (same and place in template)
+                     and content.issuperset(noise_around(place)))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(page.as_py() or "", reference.as_py(), slot.as_py() or "", set(template.as_py() or ()))
-                 for page, reference, slot, template in zip(*map(batch.column, ("html", "reference", "slot", "template")))]
+        texts = []
+        for page, reference, slots, template in zip(*map(batch.column, ("html", "reference", "slots", "template"))):
+            slot, *content = slots.as_py() or [""]
+            texts.append(main_text(page.as_py() or "", reference.as_py(), slot, set(content), set(template.as_py() or ())))
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
 def wrappers(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """``host``, ``reference`` (an outline), ``slot`` and ``template`` (places) from all pages' ``host`` and ``html``.
+    """``host``, ``reference`` (an outline), ``slots`` and ``template`` (places) from all pages' ``host`` and ``html``.
 
     Only outlines are compared and moved, not pages.
     """
@@ -299,7 +334,7 @@ def wrappers(spark: SparkSession, rows: DataFrame) -> DataFrame:
     found = places.groupBy("host").agg(
         F.sort_array(F.collect_list(F.struct("place", "weight", "headings"))).alias("places"),
         F.collect_list(F.when(template, F.col("place"))).alias("template"),
-    ).select("host", F.arrow_udf(choose_slots, "string")("places").alias("slot"), "template")
+    ).select("host", F.arrow_udf(choose_slots, "array<string>")("places").alias("slots"), "template")
     return references.join(found, "host", "left").checkpoint()
 
 

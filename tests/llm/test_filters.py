@@ -96,3 +96,28 @@ def test_copied_articles_stay_whole(spark):
     rows = page_text.extracted(spark, spark.createDataFrame(
         [(i, "http://a.example/x", body) for i in range(30)], "page_id long, url string, html string")).collect()
     assert {r.text for r in rows} == {"One title\nThe same story everywhere."} and len(rows) == 30
+
+
+def page_rows(spark, bodies, url="http://a.example/"):
+    """The text of each page; ``bodies`` are made up for the tests."""
+    rows = [(i, url and f"{url}{i}", page(body)) for i, body in enumerate(bodies)]
+    found = page_text.extracted(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_names_that_only_contain_a_noise_word_are_content(spark):
+    rng = random.Random(2)
+    stories = [" ".join(words(rng, 60)) for _ in range(5)]
+    for start in ('<div class="content no-sidebar">', '<div class="post has-comments share-enabled">', '<div class="widget">',
+                  '<form id="search"><article>'):
+        got = page_rows(spark, [
+            f'<div class="menu">Home</div>{start}<h2 id="search">Search {i}</h2><section id="related-work"><p>{story}</p></section>'
+            f'<div class="share">Send {i}</div>' for i, story in enumerate(stories)])
+        assert got == [f"Search {i}\n{story}" for i, story in enumerate(stories)]
+
+
+def test_long_comments_beside_an_article_are_left_out(spark):
+    rng = random.Random(4)
+    stories = [" ".join(words(rng, 40)) for _ in range(5)]
+    assert page_rows(spark, [f'<article><p>{story}</p></article><div class="comments"><p>{" ".join(words(rng, 90))}</p></div>'
+                             for story in stories]) == stories
