@@ -1,15 +1,15 @@
 """Extracting the main text of web pages by what the pages of a host have in common.
 
-Pages of one host come from one template. Each page's tree of block elements is aligned with that of the
-host's reference page by simple tree matching: nodes match if their parents match and they have the
+Pages of one host and layout come from one template: a frame. Each page's tree of block elements is aligned with that of the
+frame's reference page by simple tree matching: nodes match if their parents match and they have the
 same tag, in order. Text that stays the same from page to page belongs to the template; the
 part of the tree whose text varies most is the slot for content. Its blocks are a page's main text, without what
 repeats in nearly all pages, and without elements whose tag or class names them as menus, notices, adverts, forms or comments.
 Names can mislead, so such an element stays if it holds the article or most of the varying text.
 
-Each host's statistics cover all of its pages. Pages that mostly copy the reference don't count as evidence for the template, so
-copied articles stay whole. A host with one page is judged by where its text is. Null and empty pages
-have an empty text. Repeated rows are extracted each. Pages without a host form one group. An empty table gives an empty result.
+Each frame's statistics cover all of its pages. Pages that mostly copy the reference don't count as evidence for the template, so
+copied articles stay whole. A page that is alone in its frame, or whose text is not where the others have it, is judged by where its text is.
+Null and empty pages have an empty text. Repeated rows are extracted each. Pages without a host are told apart by layout only. An empty table gives an empty result.
 Columns beside the id, address and page are not read.
 """
 
@@ -42,6 +42,7 @@ UNREAD = frozenset("script style noscript template textarea title select button
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 NESTING = frozenset("ul ol dl table".split())
 NOISE_TAGS = frozenset("nav footer aside form menu dialog".split())
+NEVER_CONTENT = frozenset("nav footer aside menu".split())
 # Whole class names, ids and roles that tell what an element is for.
 NOISE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer "
@@ -118,10 +119,34 @@ def parse(page: str) -> Node:
     run.append(page[at:])
     flush()
     for node in noise:
+        if node.tag in NEVER_CONTENT:
+            node.children.clear()
         node.tag += NOISE
     return root
 
 
+def articles(node: Node, noise: bool, path: str = "") -> set[str]:
+    """The tag paths of the outermost articles, with or without those in noise elements."""
+    found = set()
+    for child in node.children:
+        if child.tag in ("article", "main"):
+            found.add(f"{path}/{child.tag}")
+        elif noise or not child.tag.endswith(NOISE):
+            found |= articles(child, noise, f"{path}/{child.tag}")
+    return found
+
+
+def layout(page: Node) -> str:
+    """Where a page has its articles or, without any, which kinds of containers its body has."""
+    found = articles(page, False) or articles(page, True)
+    if not found:
+        body = page
+        while inner := next((n for n in body.children if n.tag in ("html", "body")), None):
+            body = inner
+        found = {n.tag for n in body.children if n.tag in ("div", "section", "table")}
+    return " ".join(sorted(found))
+
+
 def is_noise(tag: str, attributes: str, inside: bool) -> bool:
     """Whether an element is named as something other than content; ``inside``: within an article."""
     if tag in NOISE_TAGS or tag == "header" and not inside:
@@ -268,8 +293,14 @@ BLOCK = pa.struct([("place", pa.string()), ("length", pa.int64()), ("same", pa.b
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines = [outline(parse(page.as_py() or "")) for page in batch.column("html")]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(lines, pa.string())], ["host", "outline"])
+        trees = [parse(page.as_py() or "") for page in batch.column("html")]
+        frames = [f"{host} {layout(tree)}" for host, tree in zip(batch.column("host"), trees)]
+        yield pa.RecordBatch.from_arrays([pa.array(frames, pa.string()), pa.array(map(outline, trees), pa.string())], ["frame", "outline"])
+
+
+def frames(hosts: pa.Array, pages: pa.Array) -> pa.Array:
+    """Each page's host and layout."""
+    return pa.array([f"{host} {layout(parse(page.as_py() or ''))}" for host, page in zip(hosts, pages)], pa.string())
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,7 +310,7 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = aligned_blocks(read_outline(line.as_py()), read_outline(reference.as_py()), marked=True)
             out.append([{"place": place, "length": int(text.partition(":")[2]), "same": same, "heading": heading}
                         for place, text, same, heading in blocks])
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(out, pa.list_(BLOCK))], ["host", "blocks"])
+        yield pa.RecordBatch.from_arrays([batch.column("frame"), pa.array(out, pa.list_(BLOCK))], ["frame", "blocks"])
 
 
 def slot_and_misnamed(places: list[dict]) -> list[str]:
@@ -289,16 +320,33 @@ def slot_and_misnamed(places: list[dict]) -> list[str]:
 
 
 def choose_slots(places: pa.Array) -> pa.Array:
-    """:func:`slot_and_misnamed` of each host."""
+    """:func:`slot_and_misnamed` of each frame."""
     return pa.array([slot_and_misnamed(p.as_py() or []) for p in places], pa.list_(pa.string()))
 
 
 def main_text(page: str, reference: str, slot: str, content: set[str], template: set[str]) -> str:
-    """The blocks of a page that lie in its host's slot and aren't template or noise, joined by line breaks."""
-    blocks = aligned_blocks(parse(page), read_outline(reference))
-    return "\n".join(text for place, text, same, _ in blocks
-                     if (place == slot or place.startswith(slot + "/")) and not (same and place in template)
-                     and content.issuperset(noise_around(place)))
+    """The blocks of a page that lie in its frame's slot and aren't template or noise, joined by line breaks.
+
+    If the slot holds little of the page's varying text, the page gets a slot of its own.
+    """
+    tree = parse(page)
+    blocks = aligned_blocks(tree, read_outline(reference))
+
+    def chosen(places: list[str], slot: str, content: set[str]) -> list[bool]:
+        return [(place == slot or place.startswith(slot + "/")) and content.issuperset(noise_around(place)) for place in places]
+
+    own = [not (same and place in template) for place, _, same, _ in blocks]
+    inside = chosen([b[0] for b in blocks], slot, content)
+    varying = [0 if same or not content.issuperset(noise_around(place)) else len(text) for place, text, same, _ in blocks]
+    reached = sum(n for n, x in zip(varying, inside) if x)
+    if reached < (1 - SLOT_SHARE) * sum(varying) or not any(map(min, own, inside)):
+        places = [b[0] for b in aligned_blocks(tree, tree)]
+        weights = [CONSTANT_WEIGHT if same else 1.0 for _, _, same, _ in blocks]
+        slot, *found = slot_and_misnamed([
+            {"place": place, "weight": w * len(text), "headings": w * heading}
+            for place, w, (_, text, _, heading), x in zip(places, weights, blocks, own) if x])
+        inside = chosen(places, slot, set(found))
+    return "\n".join(b[1] for b, x, y in zip(blocks, own, inside) if x and y)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,31 +359,31 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def wrappers(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """``host``, ``reference`` (an outline), ``slots`` and ``template`` (places) from all pages' ``host`` and ``html``.
+    """``frame``, ``reference`` (an outline), ``slots`` and ``template`` (places) from all pages' ``host`` and ``html``.
 
     Only outlines are compared and moved, not pages.
     """
     folder = new_workspace(spark, "outlines")
-    rows.select("host", "html").mapInArrow(_outlines, "host string, outline string").write.parquet(folder)
+    rows.select("host", "html").mapInArrow(_outlines, "frame string, outline string").write.parquet(folder)
     outlines = spark.read.parquet(folder)
     # Any page will do as the reference, but always the same: that whose outline has the smallest hash.
-    references = outlines.groupBy("host").agg(F.min_by("outline", F.struct(F.xxhash64("outline"), "outline")).alias("reference"))
-    references = references.checkpoint()  # a stored side lets adaptive execution split a host with many pages
-    aligned = outlines.join(references, "host").mapInArrow(
-        _align, "host string, blocks array<struct<place: string, length: long, same: boolean, heading: boolean>>")
+    references = outlines.groupBy("frame").agg(F.min_by("outline", F.struct(F.xxhash64("outline"), "outline")).alias("reference"))
+    references = references.checkpoint()  # a stored side lets adaptive execution split a frame with many pages
+    aligned = outlines.join(references, "frame").mapInArrow(
+        _align, "frame string, blocks array<struct<place: string, length: long, same: boolean, heading: boolean>>")
     copied = F.aggregate("blocks", F.lit(0).cast("long"), lambda n, b: n + F.when(b["same"], b["length"]).otherwise(-b["length"]))
-    each = aligned.select("host", (copied < 0).alias("evidence"), F.inline("blocks"))
+    each = aligned.select("frame", (copied < 0).alias("evidence"), F.inline("blocks"))
     weight = F.when(F.col("same"), CONSTANT_WEIGHT).otherwise(1.0)
-    places = each.groupBy("host", "place").agg(
+    places = each.groupBy("frame", "place").agg(
         F.sum(weight * F.col("length")).alias("weight"), F.sum(F.when(F.col("heading"), weight).otherwise(0.0)).alias("headings"),
         F.count_if("evidence").alias("pages"), F.count_if(F.col("evidence") & F.col("same")).alias("repeats"))
     template = (F.col("repeats") >= TEMPLATE_PAGES) & (F.col("repeats") >= TEMPLATE_SHARE * F.col("pages"))
-    # One row per host; its lists are as long as the reference page has places.
-    found = places.groupBy("host").agg(
+    # One row per frame; its lists are as long as the reference page has places.
+    found = places.groupBy("frame").agg(
         F.sort_array(F.collect_list(F.struct("place", "weight", "headings"))).alias("places"),
         F.collect_list(F.when(template, F.col("place"))).alias("template"),
-    ).select("host", F.arrow_udf(choose_slots, "array<string>")("places").alias("slots"), "template")
-    return references.join(found, "host", "left").checkpoint()
+    ).select("frame", F.arrow_udf(choose_slots, "array<string>")("places").alias("slots"), "template")
+    return references.join(found, "frame", "left").checkpoint()
 
 
 def extracted(spark: SparkSession, pages: DataFrame, page_id: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
@@ -344,7 +392,8 @@ def extracted(spark: SparkSession, pages: DataFrame, page_id: str = "page_id", u
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"), host.alias("host"), F.col(source).alias("html"))
     kinds = dict(rows.dtypes)
-    return rows.join(wrappers(spark, rows), "host").mapInArrow(
+    framed = rows.withColumn("frame", F.arrow_udf(frames, "string")("host", "html"))
+    return framed.join(wrappers(spark, rows), "frame").mapInArrow(
         _extract, f"id {kinds['id']}, url {kinds['url']}, text string").withColumnsRenamed({"id": page_id, "url": url})
 
 

@@ -121,3 +121,14 @@ def test_long_comments_beside_an_article_are_left_out(spark):
     stories = [" ".join(words(rng, 40)) for _ in range(5)]
     assert page_rows(spark, [f'<article><p>{story}</p></article><div class="comments"><p>{" ".join(words(rng, 90))}</p></div>'
                              for story in stories]) == stories
+
+
+def test_pages_of_another_layout_keep_their_text(spark):
+    rng = random.Random(6)
+    stories = [" ".join(words(rng, 50)) for _ in range(24)]
+    kinds = ["<main><p>{}</p></main>"] * 5 + ["<article><p>{}</p></article>"]
+    assert page_rows(spark, [kinds[i % 6].format(story) for i, story in enumerate(stories)]) == stories
+    kinds = ["<div>Menu {1}</div><div><p>{0}</p></div>"] * 5 + ["<div><p>{0}</p></div><div>Menu {1}</div>"]
+    for url in ("http://a.example/", None):
+        texts = page_rows(spark, [kinds[i % 6].format(story, i) for i, story in enumerate(stories)], url)
+        assert all(story in text for story, text in zip(stories, texts))
