@@ -53,7 +53,8 @@ NOISE_NAMES = frozenset(
 NOISE = "!"  # ends the tag of an element that is named as something other than content
 ARTICLE = re.compile(r"\.(?:article|main)(?:/|$)")
 
-TEMPLATE_PAGES = 10  # pages that must repeat a text before it can count as template
+TEMPLATE_PAGES = 10  # pages that must repeat a text before it can count as template, or all pages of a smaller frame
+LEAST_PAGES = 2  # besides the reference: what only two pages share may be a quotation
 TEMPLATE_SHARE = 0.9
 SLOT_SHARE = 0.8
 CONSTANT_WEIGHT = 0.05  # what text that equals the reference's counts for in finding the slot
@@ -305,12 +306,17 @@ def frames(hosts: pa.Array, pages: pa.Array) -> pa.Array:
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
+        out, evidence = [], []
         for line, reference in zip(batch.column("outline"), batch.column("reference")):
             blocks = aligned_blocks(read_outline(line.as_py()), read_outline(reference.as_py()), marked=True)
             out.append([{"place": place, "length": int(text.partition(":")[2]), "same": same, "heading": heading}
                         for place, text, same, heading in blocks])
-        yield pa.RecordBatch.from_arrays([batch.column("frame"), pa.array(out, pa.list_(BLOCK))], ["frame", "blocks"])
+            shown = [b for b in out[-1] if NOISE not in b["place"]] or out[-1]
+            evidence.append(sum(b["length"] if b["same"] else -b["length"] for b in shown) < 0)
+            # One row more per page, without a place, counts the pages.
+            out[-1].append({"place": None, "length": 0, "same": False, "heading": False})
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("frame"), pa.array(evidence, pa.bool_()), pa.array(out, pa.list_(BLOCK))], ["frame", "evidence", "blocks"])
 
 
 def slot_and_misnamed(places: list[dict]) -> list[str]:
@@ -370,19 +376,21 @@ def wrappers(spark: SparkSession, rows: DataFrame) -> DataFrame:
     references = outlines.groupBy("frame").agg(F.min_by("outline", F.struct(F.xxhash64("outline"), "outline")).alias("reference"))
     references = references.checkpoint()  # a stored side lets adaptive execution split a frame with many pages
     aligned = outlines.join(references, "frame").mapInArrow(
-        _align, "frame string, blocks array<struct<place: string, length: long, same: boolean, heading: boolean>>")
-    copied = F.aggregate("blocks", F.lit(0).cast("long"), lambda n, b: n + F.when(b["same"], b["length"]).otherwise(-b["length"]))
-    each = aligned.select("frame", (copied < 0).alias("evidence"), F.inline("blocks"))
+        _align, "frame string, evidence boolean, blocks array<struct<place: string, length: long, same: boolean, heading: boolean>>")
+    each = aligned.select("frame", "evidence", F.inline("blocks"))
     weight = F.when(F.col("same"), CONSTANT_WEIGHT).otherwise(1.0)
     places = each.groupBy("frame", "place").agg(
         F.sum(weight * F.col("length")).alias("weight"), F.sum(F.when(F.col("heading"), weight).otherwise(0.0)).alias("headings"),
         F.count_if("evidence").alias("pages"), F.count_if(F.col("evidence") & F.col("same")).alias("repeats"))
-    template = (F.col("repeats") >= TEMPLATE_PAGES) & (F.col("repeats") >= TEMPLATE_SHARE * F.col("pages"))
     # One row per frame; its lists are as long as the reference page has places.
+    placed = F.col("place").isNotNull()
     found = places.groupBy("frame").agg(
-        F.sort_array(F.collect_list(F.struct("place", "weight", "headings"))).alias("places"),
-        F.collect_list(F.when(template, F.col("place"))).alias("template"),
-    ).select("frame", F.arrow_udf(choose_slots, "array<string>")("places").alias("slots"), "template")
+        F.sort_array(F.collect_list(F.when(placed, F.struct("place", "weight", "headings")))).alias("places"),
+        F.collect_list(F.when(placed & (F.col("repeats") >= TEMPLATE_SHARE * F.col("pages")), F.struct("place", "repeats"))).alias("repeated"),
+        F.greatest(F.lit(LEAST_PAGES), F.least(F.lit(TEMPLATE_PAGES), F.max(F.when(~placed, F.col("pages"))))).alias("needed"),
+    ).select(
+        "frame", F.arrow_udf(choose_slots, "array<string>")("places").alias("slots"),
+        F.transform(F.filter("repeated", lambda r: r["repeats"] >= F.col("needed")), lambda r: r["place"]).alias("template"))
     return references.join(found, "frame", "left").checkpoint()
 
 

@@ -132,3 +132,10 @@ def test_pages_of_another_layout_keep_their_text(spark):
     for url in ("http://a.example/", None):
         texts = page_rows(spark, [kinds[i % 6].format(story, i) for i, story in enumerate(stories)], url)
         assert all(story in text for story, text in zip(stories, texts))
+
+
+def test_small_hosts_have_a_template_too(spark):
+    rng = random.Random(8)
+    for pages in (3, 9):
+        stories = [" ".join(words(rng, 50)) for _ in range(pages)]
+        assert page_rows(spark, [f"<article><p>{story}</p><div>Printed from our site</div></article>" for story in stories]) == stories
