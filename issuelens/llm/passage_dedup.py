@@ -1,12 +1,12 @@
-"""Finding passages that recur in other documents, with a sparse suffix array.
+"""Finding passages of 50 words or more that recur in other documents, exactly.
 
-Of all suffixes of all texts, only those are kept that start at a minimiser: the run of 35 words with the smallest hash
-among 16 neighbouring runs. The choice depends on the words alone, so two texts that share 50 words also share a
-chosen start. Suffixes are sorted by their first 35 words and those that have no equal are dropped at once. The rest are
-sorted on by the words that follow and compared with their neighbours, and each match is extended to the right and to the left. Matches of a
-document that touch are one passage.
+Every run of 50 words that two documents share is found. To move few of these runs, each is first known by its seed: of the 16 runs of 35 words
+in it, the one with the smallest hash. The choice depends on the words alone, so equal runs have equal seeds. Seeds
+that only one document has are dropped at once. Around the others, all runs of 50 words are grouped by their hash, and those
+that two documents or more have are repeated. No pairs are formed, so a passage can have any number of holders. Repeated runs of a
+document that overlap or touch are one passage.
 
-A neighbour may be in the same document, but the first 35 words must also occur in another one. Words are lower-cased (A-Z). Documents without
+Words are lower-cased (A-Z). Documents without
 an id, and null or short texts, have no passages. Ids must be integers; rows that repeat an id
 count as one document. An empty table gives an empty result. Columns beside the id and text are not read.
 """
@@ -17,17 +17,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuelens.llm.words import shingles, slices
+from issuelens.llm.words import mix, shingles, slices
 from issuelens.session import prepare
 
 MIN_WORDS = 50
 NEIGHBOURS = 16  # runs among which the smallest is chosen
 SEED = MIN_WORDS - NEIGHBOURS + 1  # words of a run
-CONTEXT = NEIGHBOURS - 1  # further than that, the next chosen start matches too
-COMPARED = 4  # neighbours on either side
+ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def minimisers(runs: np.ndarray) -> np.ndarray:
@@ -56,109 +55,81 @@ def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by seed and id, those whose seed has two ids or more. One row is held back at a time."""
-    seed = doc = np.zeros(0, np.int64)
-    open_run = False  # whether the held row's seed has been seen with another id
+    """Of rows sorted by seed and id, those whose seed has two ids or more. The rows of one seed and id are held back at a time."""
+    held: list[pa.RecordBatch] = []
+    open_run = False  # whether the held rows' seed has been seen with another id
     for batch in batches:
-        seed = np.concatenate((seed, batch.column("seed").to_numpy()))
-        doc = np.concatenate((doc, batch.column("id").to_numpy()))
-        same = (seed[1:] == seed[:-1]) & (doc[1:] != doc[:-1])
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([*held, batch])
+        seed, doc = rows.column("seed").to_numpy(), rows.column("id").to_numpy()
+        first = np.flatnonzero(np.concatenate(([True], (seed[1:] != seed[:-1]) | (doc[1:] != doc[:-1]))))
+        same = seed[first][1:] == seed[first][:-1]
         keep = np.concatenate(([open_run], same)) | np.concatenate((same, [False]))
-        keep, open_run = keep[:-1], bool(keep[-1])
-        yield pa.RecordBatch.from_arrays([pa.array(doc[:-1][keep]), pa.array(seed[:-1][keep])], ["id", "seed"])
-        seed, doc = seed[-1:], doc[-1:]
+        open_run = bool(keep[-1])
+        yield from rows.slice(0, first[-1]).filter(pa.array(np.repeat(keep[:-1], np.diff(first)))).to_batches()
+        held = rows.slice(first[-1]).to_batches()
     if open_run:
-        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(seed)], ["id", "seed"])
-
-
-def _around(words: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Per row of positions the words there as 32-bit numbers; outside the text none repeats."""
-    outside = (at < 0) | (at >= len(words))
-    found = (words[np.clip(at, 0, len(words) - 1)] >> np.uint64(32)).astype(">u4")
-    found[outside] = 0
-    return found
+        yield from held
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chosen starts whose seeds recur, with the words before and after them."""
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's different runs of 50 words whose seeds recur, by hash, with all the places where they start."""
     for batch in batches:
         wanted = batch.column("seeds")
         for part in slices(batch.column("text")):
             runs = shingles(part.hashes, SEED)
-            columns: dict[str, list] = {"id": [], "seed": [], "start": [], "last": [], "after": [], "before": []}
+            rows, hashes, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], []
             for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:])):
                 own = runs[a : max(a, b - SEED + 1)]
-                at = minimisers(own)
-                at = at[np.isin(own[at], np.array(wanted[part.first + i].as_py(), np.int64).view(np.uint64))]
-                if not len(at):
+                if len(own) < NEIGHBOURS:
                     continue
-                # In periodic text one seed follows itself: such a chain is one row, from its first start to its last.
-                breaks = np.flatnonzero((own[at][1:] != own[at][:-1]) | (np.diff(at) > SEED))
-                last, at = at[np.append(breaks, len(at) - 1)], at[np.insert(breaks + 1, 0, 0)]
-                reach = np.arange(CONTEXT)
-                columns["id"] += [part.first + i] * len(at)
-                columns["seed"] += own[at].view(np.int64).tolist()
-                columns["start"] += at.tolist()
-                columns["last"] += last.tolist()
-                columns["after"] += [x.tobytes() for x in _around(part.hashes[a:b], last[:, None] + SEED + reach)]
-                columns["before"] += [x.tobytes() for x in _around(part.hashes[a:b], at[:, None] - 1 - reach)]
-            columns["id"] = batch.column("id").take(pa.array(columns["id"], pa.int64()))
-            yield pa.RecordBatch.from_pydict({
-                "id": columns["id"], "seed": pa.array(columns["seed"], pa.int64()), "start": pa.array(columns["start"], pa.int64()),
-                "last": pa.array(columns["last"], pa.int64()),
-                "after": pa.array(columns["after"], pa.binary()), "before": pa.array(columns["before"], pa.binary())})
-
-
-def common_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Per row, how many words from the first on are equal; 0 stands for no word."""
-    return np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(axis=1)
-
-
-def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Extended matches between suffixes that are near in sorted order. A few rows are held back for the next batch."""
-    held = None
-    for batch in batches:
-        n = batch.num_rows
-        if not n:
-            continue
-        now = [batch.column("id").to_numpy(), batch.column("seed").to_numpy(), batch.column("start").to_numpy(), batch.column("last").to_numpy(), *(
-            np.frombuffer(b"".join(batch.column(c).to_pylist()), ">u4").reshape(n, CONTEXT) for c in ("after", "before"))]
-        ids, seeds, starts, lasts, after, before = now = [np.concatenate(x) for x in zip(held, now)] if held else now
-        for step in range(1, min(COMPARED, len(ids) - 1) + 1):
-            right, left = common_words(after[step:], after[:-step]), common_words(before[step:], before[:-step])
-            chain = np.minimum((lasts - starts)[step:], (lasts - starts)[:-step])
-            long = (seeds[step:] == seeds[:-step]) & (left + chain + SEED + right >= MIN_WORDS)
-            for own in (slice(step, None), slice(None, -step)):
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[own][long]), pa.array((starts[own] - left)[long]), pa.array((lasts[own] + SEED + right)[long]),
-                ], ["id", "start_word", "end_word"])
-        held = [x[-COMPARED:] for x in now]
+                seeds = np.lib.stride_tricks.sliding_window_view(own, NEIGHBOURS).min(axis=1)
+                at = np.flatnonzero(np.isin(seeds, wanted[part.first + i].values.to_numpy().view(np.uint64)))
+                # The first and the last run of 35 words cover all 50.
+                found = mix(own[at] * ODD + own[at + NEIGHBOURS - 1])
+                order = np.argsort(found, kind="stable")
+                different, first = np.unique(found[order], return_index=True)
+                rows.append(np.full(len(different), part.first + i))
+                hashes.append(different)
+                places, ends = at[order].astype("<i4").tobytes(), [*first[1:].tolist(), len(at)]
+                starts += [places[4 * x : 4 * y] for x, y in zip(first.tolist(), ends)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("id").take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(hashes).view(np.int64)),
+                pa.array(starts, pa.binary())], ["id", "seed", "starts"])
+
+
+PASSAGE = pa.struct([("start_word", pa.int64()), ("end_word", pa.int64())])
+
+
+def joined(starts: pa.Array) -> pa.Array:
+    """Per document the passages that its repeated runs of 50 words make up."""
+    found = []
+    for own in starts:
+        at = np.unique(np.frombuffer(b"".join(own.as_py()), "<i4")).astype(np.int64)
+        breaks = np.flatnonzero(np.diff(at) > MIN_WORDS)
+        found.append([{"start_word": a, "end_word": b + MIN_WORDS} for a, b in zip(
+            at[np.insert(breaks + 1, 0, 0)].tolist(), at[np.append(breaks, len(at) - 1)].tolist())])
+    return pa.array(found, pa.list_(PASSAGE))
 
 
 def passages(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``start_word`` and ``end_word`` of each passage of 50 words or more that occurs in other documents too."""
     prepare(spark)
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    shared = (
+    seeds = (
         rows.mapInArrow(_starts, "id long, seed long").repartition("seed").sortWithinPartitions("seed", "id")
         .mapInArrow(_shared, "id long, seed long")
     )
-    by_document = shared.groupBy(F.col("id").alias("of")).agg(F.collect_set("seed").alias("seeds"))
-    suffixes = rows.join(by_document, F.col("id") == F.col("of")).select("id", "text", "seeds").mapInArrow(
-        _suffixes, "id long, seed long, start long, last long, after binary, before binary")
-    found = (
-        suffixes.repartition("seed").sortWithinPartitions("seed", "after", "before", "id", "start")
-        .mapInArrow(_matches, "id long, start_word long, end_word long").distinct()
-    )
-    # Matches that overlap or touch are one passage: a new one begins beyond all earlier ends.
-    in_order = Window.partitionBy("id").orderBy("start_word", "end_word")
-    reach = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = found.withColumn("begins", F.coalesce(F.col("start_word") > reach, F.lit(True)).cast("int"))
-    return (
-        begins.withColumn("passage", F.sum("begins").over(in_order)).groupBy("id", "passage")
-        .agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"))
-        .select(F.col("id").alias(doc_id), "start_word", "end_word")
+    by_document = seeds.groupBy(F.col("id").alias("of")).agg(F.collect_set("seed").alias("seeds"))
+    windows = rows.join(by_document, F.col("id") == F.col("of")).select("id", "text", "seeds").mapInArrow(
+        _windows, "id long, seed long, starts binary")
+    repeated = (
+        windows.repartition("seed").sortWithinPartitions("seed", "id").mapInArrow(_shared, "id long, seed long, starts binary")
+        .groupBy("id").agg(F.collect_list("starts").alias("starts"))
     )
+    in_order = F.arrow_udf(joined, "array<struct<start_word: long, end_word: long>>")("starts")
+    return repeated.select(F.col("id").alias(doc_id), F.inline(in_order))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

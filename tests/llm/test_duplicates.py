@@ -89,6 +89,23 @@ def test_passages_of_fifty_words_are_found(spark):
     assert passage_dedup.passages(spark, table(spark, [])).count() == 0
 
 
+def test_passages_with_a_common_ending_equal_brute_force(spark):
+    rng = random.Random(11)
+    ending = words(rng, 45, 10**6)
+    texts = [words(rng, 30, 10**6) + ending + words(rng, 30, 10**6) for _ in range(400)]
+    for i in range(0, 80, 2):  # pairs that agree in some words before the ending too
+        n = rng.randrange(3, 12)
+        texts[i + 1][30 - n : 30] = texts[i][30 - n : 30]
+    texts += [words(rng, 3) * 40, texts[0][10:] * 2]
+    holders = {}
+    for i, text in enumerate(texts, 1):
+        for j in range(len(text) - 49):
+            holders.setdefault(tuple(text[j : j + 50]), set()).add((i, j))
+    expected = {(i, j + k) for places in holders.values() if len({i for i, _ in places}) > 1 for i, j in places for k in range(50)}
+    found = passage_dedup.passages(spark, table(spark, map(" ".join, texts))).collect()
+    assert len(expected) > 3000 and {(r.doc_id, j) for r in found for j in range(r.start_word, r.end_word)} == expected
+
+
 def test_benchmark_items_are_found_where_they_stand(spark):
     rng = random.Random(9)
     items = [words(rng, n, 10**6) for n in (6, 20, 33, 60)]
