@@ -4,6 +4,7 @@ Plain patterns find passwords in assignments, access key ids and long hexadecima
 is easily mistaken for other encoded data, so further candidates are reported only if they decode
 to the structure of a key: base64 or hexadecimal text that holds a DER sequence whose nested lengths
 all fit, base64 text in the private-key format of secure shells, and signed tokens whose header names an algorithm.
+Lines of base64 may be indented, and their breaks escaped. Where a key ends follows from the lengths in it.
 
 Positions count code points; ends are exclusive. Null counts as empty text and has no spans. Repeated rows are
 scanned each. Other columns are not read. An empty table gives an empty result.
@@ -29,7 +30,12 @@ ASSIGNED = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{4,})*={0,2}")
+BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"  # as it is or escaped, with the next line's indentation
+# Base64 text of a DER sequence begins with M and one of A-P, that of a shell key with its format's name.
+KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?=M[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{40}")
+BASE64 = re.compile(rf"[A-Za-z0-9+/]+(?:{BREAK}[A-Za-z0-9+/]+)*")
+LINE = re.compile(rf"{BREAK}|([A-Za-z0-9+/]+)")
+PADDING = re.compile("={0,2}")
 HEX_KEY = re.compile(r"[0-9A-Fa-f]{64,}")
 # Each candidate above but the assignments holds such a run.
 LONG_RUN = re.compile(r"[A-Za-z0-9+/_.=-]{20}")
@@ -90,6 +96,51 @@ def from_base64(text: str) -> bytes:
         return b""
 
 
+def der_size(head: bytes) -> int:
+    """Bytes of the DER sequence that begins with ``head``; 0 if no key begins like this."""
+    width = head[1] & 0x7F if head[1] & 0x80 else 0
+    if head[0] != SEQUENCE or width > 4 or head[1] == 0x80 or head[2 + width] not in (INTEGER, SEQUENCE):
+        return 0
+    return 2 + width + (int.from_bytes(head[2 : 2 + width], "big") if width else head[1])
+
+
+def shell_key_size(data: bytes) -> int:
+    """Bytes of the shell key that ``data`` begins with; all if it is cut off."""
+    def after_strings(at: int, count: int) -> int:
+        while count and at < len(data):
+            at += 4 + int.from_bytes(data[at : at + 4], "big")
+            count -= 1
+        return at
+
+    at = after_strings(len(SHELL_KEY), 3)  # cipher, key derivation and its options
+    return min(len(data), after_strings(at + 4, int.from_bytes(data[at : at + 4], "big") + 1))
+
+
+def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
+    """Spans of keys in base64."""
+    at = 0
+    while start := KEY_START.search(text, at):
+        at = start.start() + 1
+        head = from_base64(start[0])
+        shell = head.startswith(SHELL_KEY)
+        size = 0 if shell else der_size(head)
+        if not shell and not size:
+            continue
+        lines = [m for m in LINE.finditer(text, *BASE64.match(text, start.start()).span()) if m[1]]
+        letters = "".join(m[1] for m in lines)
+        if shell:
+            size = shell_key_size(from_base64(letters[: len(letters) - (len(letters) % 4 == 1)]))
+        left = -(-size * 4 // 3)
+        if left > len(letters) or not shell and not is_key(from_base64(letters[:left])):
+            continue
+        for line in lines:
+            if left <= len(line[1]):
+                break
+            left -= len(line[1])
+        at = PADDING.match(text, line.start() + left).end()
+        yield "shell_key" if shell else "der_key", start.start(), at
+
+
 def names_algorithm(header: str) -> bool:
     """Whether a signed token's first part decodes to an object with an algorithm."""
     try:
@@ -110,12 +161,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
         spans += [("hex", *m.span()) for m in HEX.finditer(text)]
         spans += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if names_algorithm(m[1])]
-        for m in BASE64.finditer(text):
-            data = from_base64(m[0])
-            if data.startswith(SHELL_KEY):
-                spans.append(("shell_key", *m.span()))
-            elif is_key(data):
-                spans.append(("der_key", *m.span()))
+        spans += encoded_keys(text)
         spans += [("der_key", *m.span()) for m in HEX_KEY.finditer(text)
                   if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))]
     return sorted(set(spans), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))

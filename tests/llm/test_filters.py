@@ -65,6 +65,21 @@ def test_only_structures_of_keys_are_reported():
     assert secret_scan.find_secrets("x eyJhIjoxfQ.eyJhIjoxfQ.c2lnbmF0dXJl") == []
 
 
+def test_keys_are_found_however_their_lines_are_broken():
+    # The keys are made up for the test and open nothing.
+    numbers = b"".join(der(0x02, bytes([7 + i]) * (1 if i == 0 else 40)) for i in range(9))
+    shell = secret_scan.SHELL_KEY + b"".join(len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b""))
+    shell += (1).to_bytes(4, "big") + b"".join(len(x).to_bytes(4, "big") + x for x in (b"p" * 51, b"s" * 136))
+    for kind, key in (("der_key", der(0x30, numbers)), ("der_key", der(0x30, numbers + der(0x02, b"12"))), ("shell_key", shell)):
+        whole = base64.b64encode(key).decode()
+        for letters in (whole, whole.rstrip("=")):
+            for line_break in ("\n", "\r\n", "\n    ", "\\n", "\\r\\n", "\\\\n"):
+                lines = line_break.join(letters[i : i + 64] for i in range(0, len(letters), 64))
+                for after in ("", f"{line_break}-----END", f"{line_break}PORT=8080", f"{line_break}and so on"):
+                    text = f"key: -----BEGIN KEY-----{line_break}{lines}{after}"
+                    assert [(k, text[a:b]) for k, a, b in secret_scan.find_secrets(text)] == [(kind, lines)]
+
+
 def test_plain_patterns():
     # Made-up credentials.
     text = "é Password: 'hunter2hunter' token=abc AKIA" + "A1" * 8 + " " + "0a" * 12 + " api_key = \"q-w_e.r/t\""
