@@ -74,8 +74,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), rows
 
 
-def slices(texts: pa.Array, lower: bool = True) -> Iterator[Slice]:
-    """All texts of a column in order, a bounded number of bytes at a time (one text at least)."""
+def slices(texts: pa.Array, lower: bool = True, space: np.ndarray = SPACE) -> Iterator[Slice]:
+    """All texts of a column in order, a bounded number of bytes at a time (one text at least).
+
+    ``space`` tells for each byte whether it parts words.
+    """
     data, rows = text_bytes(texts)
     first = 0
     while first < len(rows) - 1:
@@ -83,14 +86,14 @@ def slices(texts: pa.Array, lower: bool = True) -> Iterator[Slice]:
         last = min(max(last, first + 1), len(rows) - 1)
         part = data[rows[first] : rows[last]]
         own = rows[first : last + 1] - rows[first]
-        yield _slice(first, LOWER[part] if lower else part, own)
+        yield _slice(first, LOWER[part] if lower else part, own, space)
         first = last
 
 
-def _slice(first: int, data: np.ndarray, rows: np.ndarray) -> Slice:
+def _slice(first: int, data: np.ndarray, rows: np.ndarray, gaps: np.ndarray) -> Slice:
     edge = np.zeros(len(data) + 1, bool)
     edge[rows] = True
-    space = SPACE[data]
+    space = gaps[data]
     before = np.concatenate(([True], space[:-1])) | edge[:-1] if len(data) else space
     after = np.concatenate((space[1:], [True])) | edge[1:] if len(data) else space
     starts = np.flatnonzero(~space & before)
