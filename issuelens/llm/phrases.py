@@ -32,6 +32,7 @@ from issuelens.session import new_workspace, prepare
 LONGEST = 4
 AT_LEAST = 30
 SHARDS = 2
+SLICES = 8  # the texts are stored in so many slices; a shard is every few of them
 TABLE_BITS = 26  # the bit table has 2 to this many bits: 8 MB
 BUFFER = 4_000_000  # phrases that a task holds before it sums them up
 KNOWN_PHRASES = 1_000_000  # phrases that a task remembers having named
@@ -41,6 +42,7 @@ BREAKS = np.zeros(256, bool)  # these end a piece of text; no phrase reaches ove
 BREAKS[[*b".,;:!?\n\x0b\x0c\r"]] = True
 GAPS = BREAKS | SPACE
 
+NAMED = "phrase long, lang string, words string"
 COUNTED = "phrase long, n_words int, seen int, times long"
 
 
@@ -175,15 +177,16 @@ def frequent_phrases(
     """
     folder = new_workspace(spark, "phrases")
     rows = docs.select(F.coalesce(F.col(lang), F.lit(OTHER_LANGUAGE)).alias("lang"), F.col(text).alias("text")).where("text <> ''")
-    rows.withColumn("shard", F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")).write.partitionBy("shard").parquet(
+    slices = shards * -(-SLICES // shards)
+    rows.withColumn("slice", F.pmod(F.monotonically_increasing_id(), F.lit(slices)).cast("int")).write.partitionBy("slice").parquet(
         f"{folder}/texts")
-    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
+    texts = spark.read.schema("lang string, text string, slice int").parquet(f"{folder}/texts")
     send = spark.sparkContext.broadcast
     tables = [np.zeros(1 << (bits - 3), np.uint8)]  # what is frequent before each step
     counted = spark.createDataFrame([], COUNTED)
     step = 0
     while step < shards or (tables[step] != tables[step - shards]).any():
-        scan = texts.where(F.col("shard") == step % shards).select("lang", "text")
+        scan = texts.where(F.col("slice") % shards == step % shards).select("lang", "text")
         table = send(_both(tables[step], tables[max(0, step - shards)]))
         new = scan.mapInArrow(_counter(step, shards, longest, table), COUNTED)
         totals = counted.unionByName(new).groupBy("phrase", "n_words").agg(F.min("seen").alias("seen"), F.sum("times").alias("times"))
@@ -196,10 +199,16 @@ def frequent_phrases(
         step += 1
     stored = spark.read.schema(f"{COUNTED}, step int, over boolean").parquet(f"{folder}/counts")
     found = stored.where(frequent & (F.col("over") | (F.col("step") == step - 1)))
-    table = bit_table(found, "phrase", bits)
-    names = texts.select("lang", "text").mapInArrow(_namer(longest, send(_both(table, table))), "phrase long, lang string, words string")
-    names = names.groupBy("phrase").agg(F.min(F.struct("lang", "words")).alias("name"))
-    found.join(names, "phrase").select("name.*", "n_words", "times").write.parquet(f"{folder}/phrases")
+    # Most phrases occur in the first slice; the others are scanned for the rest.
+    unnamed = found
+    for i, scan in enumerate((texts.where("slice = 0"), texts.where("slice > 0"))):
+        table = bit_table(unnamed, "phrase", bits)
+        names = scan.select("lang", "text").mapInArrow(_namer(longest, send(_both(table, table))), NAMED)
+        names = unnamed.select("phrase").join(names.groupBy("phrase").agg(F.min(F.struct("lang", "words")).alias("name")), "phrase")
+        names.select("phrase", "name.*").write.parquet(f"{folder}/names/scan={i}")
+        names = spark.read.schema(NAMED).parquet(f"{folder}/names")
+        unnamed = found.join(names, "phrase", "left_anti")
+    found.join(names, "phrase").select("lang", "words", "n_words", "times").write.parquet(f"{folder}/phrases")
     return spark.read.schema("lang string, words string, n_words int, times long").parquet(f"{folder}/phrases")
 
 
