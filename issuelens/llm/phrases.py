@@ -74,8 +74,8 @@ def _words(batch: pa.RecordBatch) -> Iterator[Words]:
 def _phrases(words: Words, longest: int, table: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each length: the phrases made of frequent ones.
 
-    Gives the length, where the phrases begin, their hashes, whether all shorter phrases inside were frequent a cycle ago, and
-    whether they are frequent themselves. ``table`` comes from :func:`_both`.
+    Gives the length, where the phrases begin, their hashes, whether all shorter phrases inside were in the second table,
+    and whether they are in it themselves. ``table`` comes from :func:`_both`; its first table tells what is frequent.
     """
     hashes = mix(words.part.hashes + words.lang)
     at = np.arange(len(hashes))
@@ -84,7 +84,7 @@ def _phrases(words: Words, longest: int, table: np.ndarray) -> Iterator[tuple[in
         bit = hashes & np.uint64(4 * len(table) - 1)
         state = table[bit >> np.uint64(2)] >> (bit & np.uint64(3)).astype(np.uint8)
         frequent = state & 1 == 1
-        yield size, at, hashes, done, frequent
+        yield size, at, hashes, done, state & 16 != 0
         at, hashes, over = at[frequent], hashes[frequent], done[frequent] & (state[frequent] & 16 != 0)
         both = at[1:] == at[:-1] + 1
         if size == 1:
@@ -139,7 +139,7 @@ def _counter(step: int, shards: int, longest: int, table) -> Callable[[Iterator[
 
 
 def _namer(longest: int, table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Gives the words of every frequent phrase, about once per task, and each language's name under no words."""
+    """Gives the words of every phrase in the second table, about once per task, and each language's name under no words."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
         for batch in batches:
@@ -148,7 +148,7 @@ def _namer(longest: int, table) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                 part = words.part
                 data = part.data.tobytes()
                 found = [(0, np.arange(len(words.lang)), words.lang)]
-                found += [(size, at[frequent], hashes[frequent]) for size, at, hashes, _, frequent in _phrases(words, longest, table.value)]
+                found += [(size, at[wanted], hashes[wanted]) for size, at, hashes, _, wanted in _phrases(words, longest, table.value)]
                 for size, at, hashes in found:
                     hashes, first = np.unique(hashes, return_index=True)
                     new = [i for i, h in enumerate(hashes.tolist()) if h not in known]
@@ -200,10 +200,10 @@ def frequent_phrases(
     stored = spark.read.schema(f"{COUNTED}, step int, over boolean").parquet(f"{folder}/counts")
     found = stored.where(frequent & (F.col("over") | (F.col("step") == step - 1)))
     # Most phrases occur in the first slice; the others are scanned for the rest.
-    unnamed = found
+    unnamed, listed = found, bit_table(found, "phrase", bits)
     for i, scan in enumerate((texts.where("slice = 0"), texts.where("slice > 0"))):
-        table = bit_table(unnamed, "phrase", bits)
-        names = scan.select("lang", "text").mapInArrow(_namer(longest, send(_both(table, table))), NAMED)
+        table = send(_both(listed, bit_table(unnamed, "phrase", bits) if i else listed))
+        names = scan.select("lang", "text").mapInArrow(_namer(longest, table), NAMED)
         names = unnamed.select("phrase").join(names.groupBy("phrase").agg(F.min(F.struct("lang", "words")).alias("name")), "phrase")
         names.select("phrase", "name.*").write.parquet(f"{folder}/names/scan={i}")
         names = spark.read.schema(NAMED).parquet(f"{folder}/names")
