@@ -18,6 +18,10 @@ equal in both are copies):
   lookup finds nobody; with no named login the stored id stays.
 
 Stored rows without surviving versions are unchanged and nothing is deleted.
+
+Merging several polls one after the other comes to the same as merging them at once, if each version is
+compared with the newest one that was known before its own poll. :func:`upsert_polls` does that, so
+a long list of polls costs one pass.
 """
 
 from __future__ import annotations
@@ -75,10 +79,16 @@ def summarize(
     """Per number: the stored row (``_s``, NULL if none) and the folded surviving versions.
 
     ``stale='drop'`` removes versions older than the stored ``updated_on``;
+    ``stale='drop_in_turn'`` those older than what was known before their ``batch_id``;
     ``stale='mark'`` keeps them but folds only fresh ones into ``_last_fresh_state``;
     ``stale='keep'`` applies no test.
     """
     rows = _union(stored, versions)
+    if stale == "drop_in_turn":
+        earlier = Window.partitionBy("number").orderBy(F.coalesce("batch_id", F.lit(-(1 << 62))))
+        known = F.max("updated_on").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
+        rows = rows.withColumn("_known", known).where(
+            F.col("_stored") | F.col("_known").isNull() | (F.col("updated_on") >= F.col("_known")))
     if stale in ("drop", "mark"):
         w = Window.partitionBy("number")
         rows = rows.withColumn(
@@ -140,18 +150,24 @@ def _kept(c: str) -> Column:
     return F.col("_s").getField(c)
 
 
+def upsert_polls(stored: DataFrame, polls: DataFrame, assignees: DataFrame) -> DataFrame:
+    """What :func:`upsert_issues` gives when applied to each poll in turn, by ``batch_id``."""
+    return upsert_issues(stored, polls, assignees, stale="drop_in_turn")
+
+
 def upsert_issues(
     stored: DataFrame,
     batch: DataFrame,
     assignees: DataFrame,
     lookup: DataFrame | None = None,
+    stale: str = "drop",
 ) -> DataFrame:
     """Update stored issues from a batch of raw change rows and insert new numbers.
 
     ``lookup`` is a prepared :func:`member_lookup`; without it one is built from ``assignees``.
     """
     lookup = lookup if lookup is not None else member_lookup(assignees)
-    summary = _with_lookup(summarize(stored, flatten_versions(batch), "drop"), lookup)
+    summary = _with_lookup(summarize(stored, flatten_versions(batch), stale), lookup)
     has = F.col("_versions") > 0
     matched = {c: _kept(c) for c in STORED_FIELDS}
     matched["state"] = F.when(has, F.col("_last.state")).otherwise(_kept("state"))
