@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_date, as_instant, days_between
+from ..functions.columns import as_date, as_instant, days_between, login
+from ..operators import ridge
+from ..operators.loading import current_issues
 from ..sources import tables
 from . import syncing as syncing_sql
 from .common import AS_OF, Exports
@@ -49,6 +51,31 @@ def open_issue_forecast(
     )
 
 
+def close_factors(issues: DataFrame) -> DataFrame:
+    """``kind``, ``name``, ``issues`` and ``times`` for each label and assignee of raw closed issues, and for the base.
+
+    ``times`` tells by how much 1 + days to close is multiplied for issues with that label or assignee, the others being equal.
+    """
+    days = (F.unix_micros("closed_at") - F.unix_micros("created_at")) / F.lit(86_400_000_000.0)
+    names = F.array_distinct(F.filter(F.transform("labels", lambda x: x.getField("name")), lambda n: n.isNotNull()))
+    labels = F.transform(names, lambda n: F.struct(F.lit("label").alias("kind"), n.alias("name")))
+    person = F.when(login("assignee").isNotNull(), F.array(F.struct(F.lit("assignee").alias("kind"), login("assignee").alias("name"))))
+    none = F.array().cast("array<struct<kind: string, name: string>>")
+    rows = issues.where("state = 'closed' AND closed_at >= created_at").select(
+        F.log1p(days).alias("y"), F.array_sort(F.concat(F.coalesce(labels, none), F.coalesce(person, none))).alias("factors"))
+    found = ridge.fit(rows, "factors", "y")
+    out = found.weights.select("factor.*", F.col("rows").alias("issues"), F.exp("weight").alias("times"))
+    base = [("base", None, found.rows)] if found.rows else []
+    base = issues.sparkSession.createDataFrame(base, "kind string, name string, issues long")
+    return out.unionByName(base.withColumn("times", F.exp(F.lit(found.base))))
+
+
+def close_time_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer or shorter archived issues took to close with each label and each assignee."""
+    spark = Exports(spark, data_dir).spark
+    return close_factors(current_issues(tables.issue_archive(spark, data_dir)))
+
+
 def survival(issues: DataFrame) -> DataFrame:
     """Kaplan-Meier estimate per label from issues with ``labels``, ``days`` and whether they ``closed`` after these.
 
