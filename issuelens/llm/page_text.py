@@ -18,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,7 +30,11 @@ from issuelens.session import new_workspace, prepare
 
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.DOTALL)
 NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+HIDDEN = re.compile(r"""hidden|display\s*:\s*none""", re.IGNORECASE)
+HIDDEN_BY = re.compile(
+    r"""\s*(?:(hidden)(?=[\s=/]|$)|style\s*=\s*["']?[^"'>]*?(display\s*:\s*none)|aria-hidden\s*=\s*["']?(true))?(?:[^\s"']|"[^"]*"|'[^']*')*""",
+    re.IGNORECASE)
+DEEPEST = 300  # elements further down count as part of the one at this depth
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LEAVES = HEADINGS | {"p", "pre"}
@@ -73,6 +78,7 @@ def parse(page: str) -> Node:
     """The tree of a page's block elements and texts, without unread elements. Tags of noise elements end in ``!``."""
     root = Node("#root")
     stack, run, at, noise = [root], [], 0, []
+    deeper: Counter[str] = Counter()  # open elements below the deepest one kept
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(run)).split())
@@ -99,9 +105,16 @@ def parse(page: str) -> Node:
             continue
         flush()
         if m[1]:
+            if deeper[tag]:
+                deeper[tag] -= 1
+                continue
             tags = [n.tag for n in stack]
             if tag in tags:
                 del stack[len(tags) - 1 - tags[::-1].index(tag) :]
+                deeper.clear()
+            continue
+        if len(stack) > DEEPEST and stack[-1].tag not in LEAVES:
+            deeper[tag] += tag != "hr"
             continue
         if stack[-1].tag in LEAVES:
             stack.pop()
@@ -157,7 +170,12 @@ def is_noise(tag: str, attributes: str, inside: bool) -> bool:
     # A heading's id is an anchor made from its words.
     names = {name for m in NAMES.finditer(attributes) if tag not in HEADINGS or m[1].lower() != "id"
              for name in m[2].strip("\"'").lower().split()}
-    return not NOISE_NAMES.isdisjoint(names) or bool(HIDDEN.search(attributes))
+    return not NOISE_NAMES.isdisjoint(names) or bool(HIDDEN.search(attributes)) and is_hidden(attributes)
+
+
+def is_hidden(attributes: str) -> bool:
+    """Whether an element is hidden by an attribute; the word in other attributes' values doesn't count."""
+    return any(any(m.groups()) for m in HIDDEN_BY.finditer(attributes))
 
 
 def size(node: Node) -> int:

@@ -29,12 +29,12 @@ ASSIGN = re.compile(
 ASSIGNED = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+# Begins with the first eyJ in a run of letters; runs are read once each.
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(?:(?!eyJ)[A-Za-z0-9_-])*+(eyJ[A-Za-z0-9_-]++)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"  # as it is or escaped, with the next line's indentation
 # Base64 text of a DER sequence begins with M and one of A-P, that of a shell key with its format's name.
 KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?=M[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{40}")
-BASE64 = re.compile(rf"[A-Za-z0-9+/]+(?:{BREAK}[A-Za-z0-9+/]+)*")
-LINE = re.compile(rf"{BREAK}|([A-Za-z0-9+/]+)")
+LINE = re.compile(rf"(?:{BREAK})?([A-Za-z0-9+/]+)")
 PADDING = re.compile("={0,2}")
 HEX_KEY = re.compile(r"[0-9A-Fa-f]{64,}")
 # Each candidate above but the assignments holds such a run.
@@ -116,6 +116,19 @@ def shell_key_size(data: bytes) -> int:
     return min(len(data), after_strings(at + 4, int.from_bytes(data[at : at + 4], "big") + 1))
 
 
+def base64_lines(text: str, at: int, letters: int) -> list[re.Match]:
+    """The lines of base64 from ``at`` on that hold so many letters, or all there are; none if the text is too short."""
+    lines = []
+    while 0 < letters <= len(text) - at or lines and letters > 0:
+        line = LINE.match(text, at)
+        if not line:
+            break
+        lines.append(line)
+        letters -= len(line[1])
+        at = line.end()
+    return lines
+
+
 def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans of keys in base64."""
     at = 0
@@ -126,7 +139,7 @@ def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
         size = 0 if shell else der_size(head)
         if not shell and not size:
             continue
-        lines = [m for m in LINE.finditer(text, *BASE64.match(text, start.start()).span()) if m[1]]
+        lines = base64_lines(text, start.start(), len(text) - start.start() if shell else -(-size * 4 // 3))
         letters = "".join(m[1] for m in lines)
         if shell:
             size = shell_key_size(from_base64(letters[: len(letters) - (len(letters) % 4 == 1)]))
@@ -137,7 +150,7 @@ def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
             if left <= len(line[1]):
                 break
             left -= len(line[1])
-        at = PADDING.match(text, line.start() + left).end()
+        at = PADDING.match(text, line.start(1) + left).end()
         yield "shell_key" if shell else "der_key", start.start(), at
 
 
@@ -145,7 +158,7 @@ def names_algorithm(header: str) -> bool:
     """Whether a signed token's first part decodes to an object with an algorithm."""
     try:
         found = json.loads(from_base64(header))
-    except ValueError:
+    except (ValueError, RecursionError):  # nested too deeply for any header
         return False
     return isinstance(found, dict) and isinstance(found.get("alg"), str)
 
@@ -160,7 +173,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if LONG_RUN.search(text):
         spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
         spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-        spans += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if names_algorithm(m[1])]
+        spans += [("signed_token", m.start(1), m.end()) for m in SIGNED.finditer(text) if names_algorithm(m[1])]
         spans += encoded_keys(text)
         spans += [("der_key", *m.span()) for m in HEX_KEY.finditer(text)
                   if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))]

@@ -154,3 +154,27 @@ def test_small_hosts_have_a_template_too(spark):
     for pages in (3, 9):
         stories = [" ".join(words(rng, 50)) for _ in range(pages)]
         assert page_rows(spark, [f"<article><p>{story}</p><div>Printed from our site</div></article>" for story in stories]) == stories
+
+
+def test_deep_pages_keep_their_text(spark):
+    deep = "<div>" * 100_000 + "<p>Far down</p>" + "</div>" * 50_000 + "Still down"
+    pages = [(i, f"http://a.example/{i}", deep + f" {i}") for i in range(3)]
+    rows = page_text.extracted(spark, spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {i: f"Far down\nStill down {i}" for i in range(3)}
+
+
+def test_only_attributes_hide_elements():
+    for shown in ('title="a hidden gem"', "data-x='display: none'", 'title=hidden', 'class="x hidden-gem"', 'alt="aria-hidden=true"'):
+        assert not page_text.is_noise("p", " " + shown, True)
+    for hidden in ("hidden", 'id="a" hidden', 'hidden=""', 'style="color: red; display: none"', "aria-hidden=true", 'title="a" aria-hidden="true"'):
+        assert page_text.is_noise("p", " " + hidden, True)
+
+
+def test_secrets_in_awkward_texts(spark):
+    # Made-up tokens and keys; the headers are nested on purpose.
+    nested = base64.urlsafe_b64encode(b'{"a":' * 100_000).decode().rstrip("=")
+    header = base64.urlsafe_b64encode(json.dumps({"alg": "HS256"}).encode()).decode().rstrip("=")
+    texts = [f"{nested}.eyJhIjoxfQ.c2ln", "eyJ" * 300_000, "MIIE" + "A" * 60 + "\n", ("MIIE" + "A" * 60 + "\n") * 20_000, f"x_{header}.a.b", f"a.{header}.b.c", None]
+    rows = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_scan.scanned(table(spark, texts)).collect()}
+    assert [rows[i] for i in (1, 2, 3, 4, 7)] == [[]] * 5
+    assert rows[5] == [("signed_token", 2, len(texts[4]))] and rows[6] == [("signed_token", 2, len(texts[5]))]
