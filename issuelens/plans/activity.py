@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import login, month_start
 from ..operators import loading
 from ..operators.sequence import time_bucket, with_neighbor, with_position
+from ..operators.sketches import daily_sketches, distinct_in_periods
 from ..sources.store import TableStore
 from . import loading as loading_sql
 from .common import Exports, known_numbers
@@ -144,6 +145,20 @@ def approx_distinct_actors_monthly(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def active_people(
+    spark: SparkSession, data_dir: str, lengths: tuple[int, ...] = (1, 7, 30, 90), store_path: str | None = None
+) -> DataFrame:
+    """About how many people were active in the periods of these lengths (in days) up to each date.
+
+    One summary per date is stored as ``daily_people``. Any other period is answered from it by
+    :func:`~issuelens.operators.sketches.distinct_in_periods`, without the events.
+    """
+    src = Exports(spark, data_dir)
+    store = TableStore.at(src.spark, store_path, "active_people")
+    stored = store.write_version("daily_people", daily_sketches(src.feed, "created_at", login("actor")))
+    return distinct_in_periods(stored, lengths)
+
+
 def top_issues_by_events(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The issues with the most distinct events, with distinct actors, ranked."""
     src = Exports(spark, data_dir)
