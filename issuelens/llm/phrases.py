@@ -193,6 +193,7 @@ def frequent_phrases(
         frequent = (F.col("times") >= at_least) | (F.col("n_words") == 0)
         over = F.col("seen") <= step - shards + 1  # its cycle may have begun earlier, not later
         totals.where(~over | frequent).withColumn("over", over).write.partitionBy("over").parquet(f"{folder}/counts/step={step}")
+        table.destroy()  # the step's counts are stored, so no task needs it again
         stored = spark.read.schema(f"{COUNTED}, step int, over boolean").parquet(f"{folder}/counts").where(F.col("step") == step)
         counted = stored.where(~F.col("over")).drop("step", "over")
         tables.append(tables[step] | bit_table(stored.where(frequent & F.col("n_words").between(1, longest - 1)), "phrase", bits))
@@ -206,6 +207,7 @@ def frequent_phrases(
         names = scan.select("lang", "text").mapInArrow(_namer(longest, table), NAMED)
         names = unnamed.select("phrase").join(names.groupBy("phrase").agg(F.min(F.struct("lang", "words")).alias("name")), "phrase")
         names.select("phrase", "name.*").write.parquet(f"{folder}/names/scan={i}")
+        table.destroy()
         names = spark.read.schema(NAMED).parquet(f"{folder}/names")
         unnamed = found.join(names, "phrase", "left_anti")
     found.join(names, "phrase").select("lang", "words", "n_words", "times").write.parquet(f"{folder}/phrases")
