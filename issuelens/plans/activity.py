@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,16 +60,20 @@ def dedup_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write_version("event_log", event_log(src.feed))
 
 
-def quarantine_orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write aside events whose issue is in neither the export nor the change feed."""
+def quarantine_orphan_events(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Write aside events whose issue is in neither the export nor the change feed, and store the others as ``issue_events``."""
     src = Exports(spark, data_dir)
-    known = known_numbers(src.dump, src.changes).withColumnRenamed("number", "issue_number")
+    numbers = known_numbers(src.dump, src.changes)
+    known = numbers.withColumnRenamed("number", "issue_number")
     orphans = src.feed.join(known, "issue_number", "left_anti")
     quarantined = loading.latest_fetch(orphans).select(
         "id", "issue_number", "event", "created_at", F.lit("unknown issue").alias("reason")
     )
-    store = TableStore.fresh(src.spark, "quarantine")
-    return store.write_version("quarantined_events", quarantined)
+    store = TableStore.at(src.spark, store_path, "quarantine")
+    aside = store.write_version("quarantined_events", quarantined)
+    events = loading.event_table(src.feed, numbers)
+    store.write_version("issue_events", events.join(aside.select(F.col("id").alias("event_id")), "event_id", "left_anti"))
+    return aside
 
 
 def actor_activity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +164,29 @@ def active_people(
     return distinct_in_periods(stored, lengths)
 
 
+def common_sequences(events: DataFrame, percent: int = 5) -> DataFrame:
+    """Sequences of event types that at least ``percent`` of the issues with events contain, and two issues at least.
+
+    An issue contains a sequence if these events happened in this order, whatever else happened in between. Sequences are
+    grown type by type, from the issues that contain what they begin with; their length isn't limited. An issue's history is
+    one row here, of a few bytes per event.
+    """
+    histories = events.groupBy("issue_number").agg(F.array_sort(F.collect_list(F.struct("created_on", "event_id", "event_type"))).alias("e"))
+    histories = histories.select(F.transform("e.event_type", lambda t: F.array(t)).alias("sequence")).checkpoint()
+    issues = histories.count()
+    least = max(2, -(-issues * percent // 100))
+    miner = PrefixSpan(minSupport=min(1.0, (least - 0.5) / max(issues, 1)), maxPatternLength=2**31 - 1)
+    found = miner.findFrequentSequentialPatterns(histories).where(F.col("freq") >= least)
+    return found.select(
+        F.flatten("sequence").alias("sequence"), F.size("sequence").alias("length"), F.col("freq").alias("issues"),
+        (F.col("freq") / F.lit(float(max(issues, 1)))).alias("share"))
+
+
+def event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The courses that issues commonly take."""
+    return common_sequences(Exports(spark, data_dir).events)
+
+
 def top_issues_by_events(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The issues with the most distinct events, with distinct actors, ranked."""
     src = Exports(spark, data_dir)

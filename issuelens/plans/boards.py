@@ -34,6 +34,16 @@ def dynamic_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return part_type_pivot(src.parts)
 
 
+def product_part_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many products consist of each combination of part types, written as one sorted text; NULL for no types.
+
+    Types are made distinct before they are joined, so a product with very many parts is a short list.
+    """
+    parts = Exports(spark, data_dir).parts.where("product_id IS NOT NULL").select("product_id", "part_type").distinct()
+    sets = parts.groupBy("product_id").agg(F.expr("listagg(part_type, ',') WITHIN GROUP (ORDER BY part_type)").alias("part_types"))
+    return sets.groupBy("part_types").agg(F.count(F.lit(1)).alias("products"))
+
+
 def insert_values(
     spark: SparkSession, data_dir: str, rows: Iterable[tuple[int, str | None, int]]
 ) -> DataFrame:
@@ -161,6 +171,13 @@ def label_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the boards and label reports.
+PRODUCT_PART_SETS_SQL = """
+SELECT part_types, count(*) AS products
+FROM (SELECT string_agg(DISTINCT part_type, ',' ORDER BY part_type) AS part_types
+      FROM product_parts WHERE product_id IS NOT NULL GROUP BY product_id)
+GROUP BY part_types
+"""
+
 STAGE_BOARD_SQL = f"""
 WITH upserted AS ({syncing_sql.UPSERT_ISSUES_SQL})
 SELECT st.id AS stage_id, st.name AS stage, list_sort(list_distinct(list(u.number))) AS issue_numbers

@@ -1,19 +1,26 @@
-"""How open work spreads over the workflow stages in the course of time."""
+"""How work comes in and spreads over the workflow stages in the course of time."""
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import as_date
+from ..functions.columns import as_date, as_instant, normalize_label, week_start
 from ..operators import intervals as iv
 from ..operators import loading
+from ..operators.levels import lasting_levels
 from ..operators.overlay import best_by_day
 from ..operators.rows import login_ids
 from . import lifecycle
 from . import loading as loading_sql
 from . import syncing as syncing_sql
-from .common import Exports
+from .common import AS_OF, Exports
+from .history import source_rows
 
 
 def known_stages(assignees: DataFrame, stages: DataFrame) -> DataFrame:
@@ -69,6 +76,42 @@ def cumulative_flow(spark: SparkSession, data_dir: str, last_day: str = lifecycl
     return flow.join(names, "stage_id", "left").select("day", "stage_id", "stage", "open_issues")
 
 
+def inflow_levels(labelled: DataFrame, first_week: dt.date, weeks: int) -> DataFrame:
+    """The stretches of weeks between lasting changes in how many issues came in with each label.
+
+    ``labelled`` has ``label`` and ``created_at``, once per issue and label. Issues are counted per week first, so a label is one
+    short series however common it is.
+    """
+    week = (F.datediff(week_start("created_at"), F.lit(first_week)) / 7).cast("int")
+    counts = labelled.select("label", week.alias("week")).where(F.col("week").between(0, weeks - 1)).groupBy("label", "week").agg(
+        F.count(F.lit(1)).alias("issues"))
+
+    def levels(own: pd.DataFrame) -> pd.DataFrame:
+        series = np.zeros(weeks, np.int64)
+        series[own["week"]] = own["issues"]
+        rows = [
+            (own["label"].iloc[0], first_week + dt.timedelta(weeks=a), first_week + dt.timedelta(weeks=b - 1), series[a:b].sum(), series[a:b].mean())
+            for a, b in lasting_levels(series, 3 * math.log(weeks))]
+        return pd.DataFrame(rows, columns=["label", "from_week", "to_week", "issues", "per_week"])
+
+    return counts.groupBy("label").applyInPandas(levels, "label string, from_week date, to_week date, issues long, per_week double")
+
+
+def label_inflow_levels(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """When the weekly number of new issues with a label changed lastingly, and the level of each stretch of whole weeks."""
+    src = Exports(spark, data_dir)
+    issues = source_rows(src.dump, src.changes, ["created_at", "labels"], keys=("number",))
+    seconds = 7 * 86_400
+    monday = dt.datetime(1970, 1, 5, tzinfo=dt.timezone.utc)
+    offset = F.unix_micros(F.min("created_at")) / 1_000_000 - monday.timestamp()
+    first, after = issues.agg(
+        F.ceil(offset / seconds), F.floor((F.unix_seconds(as_instant(as_of)) - int(monday.timestamp())) / seconds)).first()
+    weeks = max(0, after - first) if first is not None else 0
+    labelled = issues.select("number", "created_at", F.explode("labels").alias("x")).select(
+        "number", "created_at", normalize_label("x.name").alias("label")).where("label <> ''").distinct()
+    return inflow_levels(labelled, monday.date() + dt.timedelta(weeks=first or 0), weeks)
+
+
 # Reference SQL (DuckDB): every issue looked at on every day.
 _ALL_EVENTS = loading_sql.ASSIGNMENT_INTERVALS_SQL.replace(
     "WHERE issue_number IN (SELECT number FROM issue_dump)",

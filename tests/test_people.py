@@ -66,3 +66,11 @@ def test_a_ring_a_dead_end_and_no_links(spark):
     alone = shares(nodes, spark.createDataFrame([], "source string, target string, weight long")).collect()
     assert [r.share for r in alone] == [0.25] * 4
     assert shares(nodes.limit(0), spark.createDataFrame([], "source string, target string, weight long")).count() == 0
+
+
+def test_quarantined_events_are_not_stored(spark, medium_dir):
+    path = new_workspace(spark, "quarantine")
+    aside = {r.id for r in activity.quarantine_orphan_events(spark, medium_dir, path).collect()}
+    kept = {r.event_id for r in TableStore(spark, path).read("issue_events").collect()}
+    assert aside and kept and not aside & kept
+    assert aside | kept == {r.id for r in Exports(spark, medium_dir).feed.select("id").collect()}
