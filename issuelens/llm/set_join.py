@@ -11,8 +11,9 @@ subset's one-deletion neighbourhood counts as a second unit, for it also finds s
 there; and if all that still falls short of h + 1 units, the set lists its single elements.
 
 Sets with equal elements are one node from the start. Near copies share most of their subsets, so subsets that the
-same nodes list are kept once. A common subset can have thousands of nodes, from families of
-near copies, and their pairs are not written out. Nodes carry a parity sketch: the number of bits in which two sketches
+same nodes list are kept once. A common subset can have very many nodes, from families of
+near copies or from texts that share a template, and their pairs are not written out. Its nodes are dealt into blocks of bounded size, and tasks compare
+one block with another, so no task holds them all. Nodes carry a parity sketch: the number of bits in which two sketches
 differ never exceeds the number of elements in which the sets do, so most pairs are ruled out within the task. Of the rest, each
 node is first paired with the hub of its family only. Once these links have formed components, only
 pairs across components are left to compare. Sketches as wide as the sets rule out most false pairs of long texts,
@@ -29,7 +30,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuelens.llm.runs import run_bounds, whole_runs
@@ -41,7 +42,8 @@ SHINGLE = 4
 PERCENT = 85  # least similarity of a link
 BAND = 1.5  # sizes of a band differ by this factor at most
 SKETCH_BITS = 512  # a wide sketch has as many bits as its set has elements, but no fewer than these
-ROWS = 512  # nodes compared with their whole bucket at a time
+ROWS = 512  # nodes compared with a whole block at a time
+BLOCK = 1024  # nodes of a list in one block; comparing a node with so many takes about as long as sending it to their task
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -140,31 +142,45 @@ def _without_repeats(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Tab
     return rows.filter(pa.array(np.concatenate(([True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])))[: len(key)]))
 
 
-def _named_by_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lists of two nodes or more, from rows sorted by list and node. Lists of the same nodes get the same name."""
-    for table in whole_runs(map(_without_repeats, batches), "list"):
-        table = _without_repeats(table)
-        node = table.column("node").to_numpy()
-        bounds = run_bounds(table.column("list").to_numpy())
-        sizes = np.diff(bounds)
-        names = mix(np.add.reduceat(mix(node.view(np.uint64) ^ ODD), bounds[:-1]))
-        kept = np.zeros(len(names), bool)
-        kept[np.unique(names, return_index=True)[1]] = True
-        kept = np.repeat(kept & (sizes > 1), sizes)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(names, sizes)[kept].view(np.int64)), pa.array(node[kept])], ["list", "node"])
+def _named_by_nodes(block: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Lists of two nodes or more, from rows sorted by list and node, dealt into blocks.
+
+    Lists of the same nodes get the same name and blocks.
+    """
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_runs(map(_without_repeats, batches), "list"):
+            table = _without_repeats(table)
+            node = table.column("node").to_numpy()
+            bounds = run_bounds(table.column("list").to_numpy())
+            sizes = np.diff(bounds)
+            names = mix(np.add.reduceat(mix(node.view(np.uint64) ^ ODD), bounds[:-1]))
+            kept = np.zeros(len(names), bool)
+            kept[np.unique(names, return_index=True)[1]] = True
+            kept = np.repeat(kept & (sizes > 1), sizes)
+            blocks = np.repeat(-(-sizes // block), sizes)
+            place = np.arange(len(node)) - np.repeat(bounds[:-1], sizes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(names, sizes)[kept].view(np.int64))] + [pa.array(x[kept]) for x in (node, place % blocks, blocks)],
+                ["list", "node", "block", "blocks"])
+    return name
 
 
 def _buckets(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list[np.ndarray]]:
-    """Node, size, sketch words and further columns of each list's nodes."""
-    for table in whole_runs(batches, "list"):
+    """Node, size, sketch words and further columns of the nodes of each part of a list."""
+    for table in whole_runs(batches, "bucket"):
         data = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(table.num_rows, -1)
         own = [table.column(c).to_numpy() for c in ("node", "size")] + [data] + [table.column(c).to_numpy() for c in columns]
-        bounds = run_bounds(table.column("list").to_numpy())
+        bounds = run_bounds(table.column("bucket").to_numpy())
         for a, b in zip(bounds, bounds[1:]):
             yield [x[a:b] for x in own]
 
 
+def _by_part(members: DataFrame, parts: Column) -> DataFrame:
+    """Each node once for each of its list's ``parts`` that it belongs to, sorted by part."""
+    dealt = members.withColumn("part", F.explode(parts)).withColumn("bucket", F.xxhash64("list", "part"))
+    return dealt.repartition("bucket").sortWithinPartitions("bucket", "node")
+
+
 def _possible(rows: np.ndarray, columns: np.ndarray, size: np.ndarray, data: np.ndarray, percent: int) -> np.ndarray:
     """For each of the nodes ``rows`` and each of ``columns`` whether sizes and sketches allow a link."""
     one, other = data[rows], data[columns]
@@ -176,16 +192,17 @@ def _possible(rows: np.ndarray, columns: np.ndarray, size: np.ndarray, data: np.
 
 
 def _hubs(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs the nodes of a bucket with hubs: nodes with many possible neighbours, taken until all nodes have one.
+    """Pairs the nodes of a part with hubs: nodes with many possible neighbours, taken until all nodes have one.
 
-    Neighbours are counted among nodes spread evenly over the bucket. That only decides which links are
-    looked for first; those it misses are found across components.
+    All parts of a list hold its first block. Hubs are taken from there first, and neighbours counted among nodes spread
+    evenly over it, so a family that is dealt over many parts gets the same hubs in all of them. That only decides which
+    links are looked for first; those it misses are found across components.
     """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node, size, data in _buckets(batches):
-            every = np.arange(len(node))
-            degree = _possible(every[:: -(-len(node) // ROWS)], every, size, data, percent).sum(axis=0)
-            left = np.lexsort((node, degree))[::-1]
+        for node, size, data, block in _buckets(batches, "block"):
+            shared = np.flatnonzero(block == 0)
+            degree = _possible(shared[:: -(-len(shared) // ROWS)], np.arange(len(node)), size, data, percent).sum(axis=0)
+            left = np.lexsort((node, degree, block == 0))[::-1]
             while len(left) > 1:
                 hub, left = left[0], left[1:]
                 near = _possible(np.array([hub]), left, size, data, percent)[0]
@@ -199,19 +216,32 @@ def _hubs(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 
 def _across(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of a bucket's nodes that may link and are in different components."""
+    """Pairs that may link and are in different components: one outer block of a list with one of its blocks."""
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node, size, data, component in _buckets(batches, "component"):
-            _, of, counts = np.unique(component, return_inverse=True, return_counts=True)
-            outside = np.flatnonzero(of != counts.argmax())  # each pair has a node outside the largest component
+        for node, size, data, component, part, outer, block, blocks in _buckets(
+                batches, "component", "part", "outer", "block", "blocks"):
+            outside, columns = np.flatnonzero(outer == part // blocks), np.flatnonzero(block == part % blocks)
             for i in range(0, len(outside), ROWS):
                 rows = outside[i : i + ROWS]
-                a, b = np.nonzero(_possible(rows, np.arange(len(node)), size, data, percent) & (of[rows, None] != of))
-                one, other = node[rows[a]], node[b]
+                a, b = np.nonzero(_possible(rows, columns, size, data, percent) & (component[rows, None] != component[columns]))
+                one, other = node[rows[a]], node[columns[b]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], ["a", "b"])
     return pair
 
 
+def _with_outer_blocks(labelled: DataFrame, block: int) -> DataFrame:
+    """The lists whose nodes are in several components, with the ``outer`` block of each node outside the largest, else -1.
+
+    Each pair across components has a node outside the largest one, so only outer blocks are compared with the list's blocks.
+    """
+    sizes = labelled.groupBy("list", "component").agg(F.count("*").alias("n"))
+    outside = sizes.groupBy("list").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.ceil((F.sum("n") - F.max("n")) / block).alias("outers")).where("outers > 0")
+    return labelled.join(outside, "list").withColumn(
+        "outer", F.when(F.col("component") != F.col("largest"), F.pmod("node", "outers")).otherwise(-1))
+
+
 def _likely(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The pairs that wide sketches allow to link."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,7 +270,7 @@ def _confirmed(shingle: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]
 
 
 def components(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-               shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+               shingle: int = SHINGLE, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links lead to."""
     prepare(spark)
     folder = new_workspace(spark, "set-join")
@@ -252,7 +282,7 @@ def components(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", tex
 
     listed = (
         described.select(F.explode("lists").alias("list"), "node").repartition("list").sortWithinPartitions("list", "node")
-        .mapInArrow(_named_by_nodes, "list long, node long").repartition("node").dropDuplicates(["list", "node"])
+        .mapInArrow(_named_by_nodes(block), "list long, node long, block long, blocks long").repartition("node").dropDuplicates(["list", "node"])
     )
     sketches = described.where("sketch IS NOT NULL").select("node", "size", "sketch").dropDuplicates(["node"])
     listed.join(sketches, "node").write.parquet(f"{folder}/members")
@@ -277,14 +307,15 @@ def components(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", tex
             .select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(shingle, percent), "a long, b long")
         )
 
-    def by_list(table: DataFrame) -> DataFrame:
-        return table.repartition("list").sortWithinPartitions("list", "node")
-
-    hubs = by_list(members).mapInArrow(_hubs(percent), "a long, b long, degree long")
+    shared_or_own = F.expr("if(block = 0, sequence(1, greatest(blocks - 1, 1)), array(block))")
+    hubs = _by_part(members, shared_or_own).mapInArrow(_hubs(percent), "a long, b long, degree long")
     first = confirmed(hubs.groupBy("a").agg(F.max_by("b", F.struct("degree", "b")).alias("b"))).checkpoint()
     found = connected_components(first, "a", "b")
     labelled = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    across = by_list(labelled).mapInArrow(_across(percent), "a long, b long").distinct()
+    as_row_or_column = F.expr("""array_union(
+        if(outer < 0, array(), transform(sequence(0, blocks - 1), column -> outer * blocks + column)),
+        transform(sequence(0, outers - 1), row -> row * blocks + block))""")
+    across = _by_part(_with_outer_blocks(labelled, block), as_row_or_column).mapInArrow(_across(percent), "a long, b long").distinct()
     linked = connected_components(first.union(confirmed(across)), "a", "b")
 
     merged = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -60,13 +60,22 @@ def test_near_copies_equal_brute_force(spark):
         texts += [" ".join(edited(rng, base, rng.choice([0, 0, 1, 1, 2, 3, 5, size // 40, size // 25]))) for _ in range(25)]
         texts += [" ".join(base[:n]) for n in range(size - 3, size)]
     rng.shuffle(texts)
-    for shingle, percent in ((4, 85), (2, 80)):
+    for shingle, percent, block in ((4, 85, set_join.BLOCK), (2, 80, 7)):
         got = {r.doc_id: (r.n_shingles, r.component_id)
-               for r in set_join.components(spark, table(spark, texts), shingle=shingle, percent=percent).collect()}
+               for r in set_join.components(spark, table(spark, texts), shingle=shingle, percent=percent, block=block).collect()}
         assert got == brute_components(texts, shingle, percent)
     assert set_join.components(spark, table(spark, [])).count() == 0
 
 
+def test_a_template_that_many_different_texts_share_is_compared_block_by_block(spark):
+    rng = random.Random(13)
+    template = words(rng, 60, 10**6)
+    texts = [" ".join(template + words(rng, rng.choice([3, 8, 20]), 10**6)) for _ in range(300)]
+    got = {r.doc_id: (r.n_shingles, r.component_id)
+           for r in set_join.components(spark, table(spark, texts), block=40).collect()}
+    assert got == brute_components(texts, 4, 85) and len({c for _, c in got.values()}) > 50
+
+
 def test_linked_sets_share_a_signature():
     rng = np.random.default_rng(1)
     for size in [*range(1, 40), 100, 333, 1000]:
