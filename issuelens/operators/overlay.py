@@ -1,4 +1,4 @@
-"""Which of several overlapping periods counts on each day.
+"""Which of several overlapping periods counts on each day, or at each number.
 
 Spreading periods over their days, or comparing the periods of a group with each other, costs far more than there are
 periods. Here each period is cut into aligned blocks of 1, 2, 4, ... days, two of each size at most. The
@@ -13,26 +13,38 @@ from pyspark.sql import functions as F
 
 SIZES = 22  # blocks of up to 2**22 days, more than all dates that Spark can hold
 
-# The blocks at each size that a period from day l to the day before r needs.
-_BLOCKS = f"""filter(flatten(transform(sequence(0, {SIZES}), k -> array(
+
+def _blocks(sizes: int) -> str:
+    """The blocks at each size that a period from number l to the number before r needs."""
+    return f"""filter(flatten(transform(sequence(0, {sizes}), k -> array(
   CASE WHEN -shiftright(-l, k) < shiftright(r, k) AND -shiftright(-l, k) % 2 <> 0 THEN struct(k AS size, -shiftright(-l, k) AS block) END,
   CASE WHEN -shiftright(-l, k) < shiftright(r, k) AND shiftright(r, k) % 2 <> 0 THEN struct(k AS size, shiftright(r, k) - 1 AS block) END
 ))), x -> x IS NOT NULL)"""
 
 
+def best_by_number(periods: DataFrame, key: str, first: str, until: str, order: list[str], value: str, sizes: int) -> DataFrame:
+    """Per ``key``, successive stretches of whole numbers with the ``value`` of the period that is greatest in ``order``.
+
+    Periods run from ``first`` to the number before ``until`` and are no longer than 2 to the ``sizes``; empty ones count for nothing.
+    Returns ``key``, ``first``, ``until``, ``value``; numbers without a period are in no stretch. Keys must not be NULL.
+    """
+    spans = periods.select(
+        key, F.col(first).alias("l"), F.col(until).alias("r"), F.struct(*order, F.col(value).alias("_value")).alias("best")).where("l < r")
+    blocks = spans.select(key, "best", F.explode(F.expr(_blocks(sizes))).alias("b")).groupBy(key, "b.size", "b.block").agg(F.max("best").alias("best"))
+    ends = spans.select(key, F.explode(F.array("l", "r")).alias("at")).distinct()
+    around = ends.select(key, "at", F.explode(F.sequence(F.lit(0), F.lit(sizes))).alias("size")).withColumn("block", F.expr("shiftright(at, size)"))
+    found = around.join(blocks, [key, "size", "block"], "left").groupBy(key, "at").agg(F.max("best").alias("best"))
+    following = F.lead("at").over(Window.partitionBy(key).orderBy("at"))  # one row per number at most
+    return found.withColumn("following", following).where("best IS NOT NULL").select(
+        key, F.col("at").alias(first), F.col("following").alias(until), F.col("best._value").alias(value))
+
+
 def best_by_day(periods: DataFrame, key: str, first: str, last: str, order: list[str], value: str) -> DataFrame:
     """Per ``key``, successive stretches of days with the ``value`` of the period that is greatest in ``order``.
 
     Periods run from the date ``first`` to the date ``last``, both included; one that ends before it begins counts
     for nothing. Returns ``key``, ``first``, ``last``, ``value``; days without a period are in no stretch. Keys must not be NULL.
     """
-    spans = periods.select(
-        key, F.unix_date(first).alias("l"), (F.unix_date(last) + 1).alias("r"), F.struct(*order, F.col(value).alias("_value")).alias("best")
-    ).where("l < r")
-    blocks = spans.select(key, "best", F.explode(F.expr(_BLOCKS)).alias("b")).groupBy(key, "b.size", "b.block").agg(F.max("best").alias("best"))
-    days = spans.select(key, F.explode(F.array("l", "r")).alias("day")).distinct()
-    around = days.select(key, "day", F.explode(F.sequence(F.lit(0), F.lit(SIZES))).alias("size")).withColumn("block", F.expr("shiftright(day, size)"))
-    found = around.join(blocks, [key, "size", "block"], "left").groupBy(key, "day").agg(F.max("best").alias("best"))
-    until = F.lead("day").over(Window.partitionBy(key).orderBy("day"))  # one row per day at most
-    return found.withColumn("until", until).where("best IS NOT NULL").select(
-        key, F.date_from_unix_date("day").alias(first), F.date_from_unix_date(F.col("until") - 1).alias(last), F.col("best._value").alias(value))
+    numbered = periods.withColumns({first: F.unix_date(first), last: F.unix_date(last) + 1})
+    return best_by_number(numbered, key, first, last, order, value, SIZES).select(
+        key, F.date_from_unix_date(first).alias(first), F.date_from_unix_date(F.col(last) - 1).alias(last), value)

@@ -98,10 +98,15 @@ def answered_events(answers: DataFrame) -> DataFrame:
     return flatten_events(first_per_key(raw, ["id"], latest))
 
 
+def set_aside(answers: DataFrame, columns: list[str]) -> DataFrame:
+    """The broken answers, each once, as they were saved."""
+    return answers.where(~F.col("good")).select(*columns).dropDuplicates(["response_id"])
+
+
 def load_responses(store: TableStore, responses: DataFrame) -> DataFrame:
     """Write the tables ``issues``, ``issue_events`` and ``set_aside``; return issues with their number of events."""
     answers = judged(responses)
-    store.write_version("set_aside", answers.where(~F.col("good")).select(*responses.columns).dropDuplicates(["response_id"]))
+    store.write_version("set_aside", set_aside(answers, responses.columns))
     issues = store.write_version("issues", answered_issues(answers))
     events = store.write_version("issue_events", loading.known_issue_events(answered_events(answers), issues))
     counts = events.groupBy(F.col("issue_number").alias("number")).agg(F.count(F.lit(1)).alias("events"))
