@@ -234,11 +234,12 @@ def _with_outer_blocks(labelled: DataFrame, block: int) -> DataFrame:
 
     Each pair across components has a node outside the largest one, so only outer blocks are compared with the list's blocks.
     """
-    sizes = labelled.groupBy("list", "component").agg(F.count("*").alias("n"))
+    sizes = labelled.groupBy("list", "component").agg(F.count("*").alias("n"), F.max("blocks").alias("blocks"))
     outside = sizes.groupBy("list").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"),
-        F.ceil((F.sum("n") - F.max("n")) / block).alias("outers")).where("outers > 0")
-    return labelled.join(outside, "list").withColumn(
+        F.ceil((F.sum("n") - F.max("n")) / block).alias("outers"), F.expr("sequence(0, max(blocks) - 1)").alias("each")).where("outers > 0")
+    # Joined block by block, so that the nodes of a large list don't meet in one task.
+    return labelled.join(outside.withColumn("block", F.explode("each")).drop("each"), ["list", "block"]).withColumn(
         "outer", F.when(F.col("component") != F.col("largest"), F.pmod("node", "outers")).otherwise(-1))
 
 
