@@ -29,14 +29,28 @@ def issue_table(dump: DataFrame, assignees: DataFrame, empty_body: bool = True)
 
 
 def latest_fetch(feed: DataFrame) -> DataFrame:
-    """One feed row per event id: the copy with the latest ``fetched_at``."""
-    return first_per_key(feed, ["id"], [F.col("fetched_at").desc()])
+    """One feed row per event id: the copy with the latest ``fetched_at``.
+
+    Rows are dealt by id before they are sorted. Sorting them where they come from would hold all of a busy issue's rows
+    in one task if they come from a join on the issue.
+    """
+    return first_per_key(feed.repartition("id"), ["id"], [F.col("fetched_at").desc()])
 
 
 def known_issue_events(feed: DataFrame, issue_numbers: DataFrame) -> DataFrame:
     """Feed rows of issues listed in ``issue_numbers`` (a ``number`` column)."""
-    numbers = issue_numbers.select(F.col("number").alias("_number")).distinct()
-    return feed.join(numbers, feed["issue_number"] == numbers["_number"], "left_semi")
+    return _by_issue(feed, issue_numbers, "left_semi")
+
+
+def unknown_issue_events(feed: DataFrame, issue_numbers: DataFrame) -> DataFrame:
+    """Feed rows of issues that ``issue_numbers`` doesn't list."""
+    return _by_issue(feed, issue_numbers, "left_anti")
+
+
+def _by_issue(feed: DataFrame, issue_numbers: DataFrame, how: str) -> DataFrame:
+    """One issue can have a large share of all events, so only the numbers are held in memory and the events pass by unsorted."""
+    numbers = issue_numbers.select(F.col("number").alias("_number")).distinct().hint("shuffle_hash")
+    return feed.join(numbers, F.col("issue_number") == F.col("_number"), how)
 
 
 def event_table(feed: DataFrame, issue_numbers: DataFrame) -> DataFrame:

@@ -64,9 +64,7 @@ def quarantine_orphan_events(spark: SparkSession, data_dir: str, store_path: str
     """Write aside events whose issue is in neither the export nor the change feed, and store the others as ``issue_events``."""
     src = Exports(spark, data_dir)
     numbers = known_numbers(src.dump, src.changes)
-    known = numbers.withColumnRenamed("number", "issue_number")
-    orphans = src.feed.join(known, "issue_number", "left_anti")
-    quarantined = loading.latest_fetch(orphans).select(
+    quarantined = loading.latest_fetch(loading.unknown_issue_events(src.feed, numbers)).select(
         "id", "issue_number", "event", "created_at", F.lit("unknown issue").alias("reason")
     )
     store = TableStore.at(src.spark, store_path, "quarantine")
