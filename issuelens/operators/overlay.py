@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SIZES = 22  # blocks of up to 2**22 days, more than all dates that Spark can hold
+DAY_ZERO = 1 << 20  # added to days since 1970, so that all dates have numbers above 0
 
 
 def _blocks(sizes: int) -> str:
@@ -25,14 +26,16 @@ def _blocks(sizes: int) -> str:
 def best_by_number(periods: DataFrame, key: str, first: str, until: str, order: list[str], value: str, sizes: int) -> DataFrame:
     """Per ``key``, successive stretches of whole numbers with the ``value`` of the period that is greatest in ``order``.
 
-    Periods run from ``first`` to the number before ``until`` and are no longer than 2 to the ``sizes``; empty ones count for nothing.
+    Periods begin at 1 or later and run from ``first`` to the number before ``until``. They are no longer than 2 to the ``sizes``; empty ones count for nothing.
     Returns ``key``, ``first``, ``until``, ``value``; numbers without a period are in no stretch. Keys must not be NULL.
     """
     spans = periods.select(
         key, F.col(first).alias("l"), F.col(until).alias("r"), F.struct(*order, F.col(value).alias("_value")).alias("best")).where("l < r")
     blocks = spans.select(key, "best", F.explode(F.expr(_blocks(sizes))).alias("b")).groupBy(key, "b.size", "b.block").agg(F.max("best").alias("best"))
     ends = spans.select(key, F.explode(F.array("l", "r")).alias("at")).distinct()
-    around = ends.select(key, "at", F.explode(F.sequence(F.lit(0), F.lit(sizes))).alias("size")).withColumn("block", F.expr("shiftright(at, size)"))
+    # Larger blocks around a number also hold 0, where no period is.
+    largest = F.least(F.lit(sizes), F.length(F.bin("at")) - 1)
+    around = ends.select(key, "at", F.explode(F.sequence(F.lit(0), largest)).alias("size")).withColumn("block", F.expr("shiftright(at, size)"))
     found = around.join(blocks, [key, "size", "block"], "left").groupBy(key, "at").agg(F.max("best").alias("best"))
     following = F.lead("at").over(Window.partitionBy(key).orderBy("at"))  # one row per number at most
     return found.withColumn("following", following).where("best IS NOT NULL").select(
@@ -45,6 +48,6 @@ def best_by_day(periods: DataFrame, key: str, first: str, last: str, order: list
     Periods run from the date ``first`` to the date ``last``, both included; one that ends before it begins counts
     for nothing. Returns ``key``, ``first``, ``last``, ``value``; days without a period are in no stretch. Keys must not be NULL.
     """
-    numbered = periods.withColumns({first: F.unix_date(first), last: F.unix_date(last) + 1})
+    numbered = periods.withColumns({first: F.unix_date(first) + DAY_ZERO, last: F.unix_date(last) + DAY_ZERO + 1})
     return best_by_number(numbered, key, first, last, order, value, SIZES).select(
-        key, F.date_from_unix_date(first).alias(first), F.date_from_unix_date(F.col(last) - 1).alias(last), value)
+        key, F.date_from_unix_date(F.col(first) - DAY_ZERO).alias(first), F.date_from_unix_date(F.col(last) - DAY_ZERO - 1).alias(last), value)

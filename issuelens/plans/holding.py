@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_instant
@@ -16,7 +16,9 @@ from . import loading as loading_sql
 from . import responses
 from .common import AS_OF, Exports
 from .flow import known_stages
+from .loading import store_events
 
+MONTH_SECONDS = 30 * 86_400
 MOST_INSTANTS = 40  # an issue can have events at up to 2**40 different instants
 
 
@@ -108,19 +110,28 @@ def holders(events: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def with_states(events: DataFrame) -> DataFrame:
-    """``events`` with the issue's ``state`` after each: that of its latest closing or reopening, else open."""
-    turn = F.col("event_type").isin("closed", "reopened")
-    flagged = events.withColumn("_turn", F.coalesce(turn, F.lit(False)).cast("int"))
-    runs = with_position(flagged, ["issue_number"], ["created_on", "event_id"], time_bucket("created_on"), out_col="_run", flag="_turn")
-    closed = runs.where("_turn = 1 AND event_type = 'closed'").select("issue_number", "_run", F.lit("closed").alias("state"))
-    return runs.join(closed, ["issue_number", "_run"], "left").withColumn("state", F.coalesce("state", F.lit("open"))).drop("_turn", "_run")
+    """``events`` with the issue's ``state`` after each: that of its latest closing or reopening, else open.
+
+    Issues are ordered month by month. The latest turn of earlier months is added to all events of a month.
+    """
+    keys = ["issue_number", "_month"]
+    turn = F.when(F.col("event_type").isin("closed", "reopened"), F.struct("created_on", "event_id", "event_type"))
+    dealt = events.withColumn("_month", time_bucket("created_on", MONTH_SECONDS))
+    within = F.last(turn, ignorenulls=True).over(Window.partitionBy(*keys).orderBy("created_on", "event_id"))
+    earlier = Window.partitionBy("issue_number").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = dealt.groupBy(*keys).agg(F.max(turn).alias("turn")).select(
+        *keys, F.last("turn", ignorenulls=True).over(earlier)["event_type"].alias("_before"))
+    last = F.coalesce("_within", "_before")
+    return dealt.withColumn("_within", within["event_type"]).join(months, keys).withColumn(
+        "state", F.when(last == "closed", "closed").otherwise("open")).drop("_month", "_within", "_before")
 
 
 def events_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every event with the issue's holder and state at that moment, as a fact table for later analyses."""
     src = Exports(spark, data_dir)
     store = TableStore.fresh(src.spark, "event_context")
-    facts = with_states(src.events).join(holders(src.events, src.intervals), ["issue_number", "created_on"], "left")
+    events = store_events(store, src.events)  # read several times below
+    facts = with_states(events).join(holders(events, iv.build_intervals(events)), ["issue_number", "created_on"], "left")
     return store.write_version("event_context", facts.select(
         "event_id", "issue_number", "event_type", "actor", "created_on", "holder", "state"))
 
