@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -151,11 +151,18 @@ def known_activity() -> dict[str, Column]:
 
 
 def close_time_pipeline() -> Pipeline:
+    """Boosted trees over the age, the early activity and what all categories together say.
+
+    Trees hold and search every feature of every row, present or not. So a linear model, whose cost
+    depends only on the categories that a row has, first weighs the thousands of categories into one number.
+    """
     return Pipeline(
         stages=[
             HashingTF(inputCol="categories", outputCol="cats", numFeatures=CATEGORY_FEATURES),
+            LinearRegression(
+                featuresCol="cats", labelCol="log_days", predictionCol="by_category", solver="l-bfgs", maxIter=50, regParam=0.01),
             VectorAssembler(
-                inputCols=["cats", "age", "early_events", "early_assigns", "early_actors"],
+                inputCols=["by_category", "age", "early_events", "early_assigns", "early_actors"],
                 outputCol="features",
             ),
             GBTRegressor(featuresCol="features", labelCol="log_days", maxIter=15, maxDepth=4, seed=SEED),
@@ -167,7 +174,7 @@ def close_time_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each open issue: predicted days still to go at ``AS_OF`` and predicted total days."""
     src = Exports(spark, data_dir)
     rows = close_features(src.issues, src.events, src.dump)
-    model = close_time_pipeline().fit(close_training_rows(rows))
+    model = close_time_pipeline().fit(close_training_rows(rows).checkpoint())
     age = F.greatest(
         F.lit(0.0),
         (F.unix_seconds(as_date(AS_OF).cast("timestamp")) - F.unix_seconds("created_on")) / 86400.0,

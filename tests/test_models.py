@@ -71,6 +71,7 @@ def test_close_time_model_beats_the_mean_on_held_out_issues(spark):
     model_error = sum(abs(t - p) for t, p in pairs) / len(pairs)
     mean_error = sum(abs(t - mean) for t, _ in pairs) / len(pairs)
     assert model_error < 0.25 * mean_error
+    assert model.stages[-1].numFeatures < 10  # trees would hold thousands of categories for every row
 
 
 def test_bug_classifier_scores_unlabelled_issues(spark, small_dir):
