@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +75,19 @@ def merge_issues(
     return store.write_version("issues", merged)
 
 
+def merge_changed_issues(
+    store: TableStore, batch: DataFrame, assignees: DataFrame, lookup: DataFrame | None = None
+) -> DataFrame:
+    """As :func:`merge_issues`, but only the batch's issues are merged and written."""
+    numbers = batch.select("number").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        numbers.count()  # Spark then knows how few they are, and need not shuffle the stored table to find them
+        stored = store.read("issues", only=numbers)
+        return store.write_changes("issues", merge.upsert_issues(stored, batch, assignees, lookup), "number")
+    finally:
+        numbers.unpersist()
+
+
 def sync_since(
     spark: SparkSession, data_dir: str, since=SYNC_SINCE, state: str = "all", store_path: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,9 @@ readable until the new one is complete, and a failed write leaves no
 trace a reader would see. Append-only tables (the event log) add files to
 their current version instead.
 
+A version may also consist of an earlier one and the rows changed since. It costs
+no more to write than the change, and readers put it together.
+
 Everything here goes through Spark's reader and writer, so the folder can
 sit on any file system the cluster uses.
 """
@@ -20,17 +23,21 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import session
+from ..operators.rows import first_per_key
 
 MANIFEST = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("path", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("changes_by", T.StringType()),  # the key, if only changed rows lie there
     ]
 )
+CHANGED_IN = "_changed_in"  # the version in which a changed row was written
 
 
 class TableStore:
@@ -41,7 +48,7 @@ class TableStore:
         self.root = root.rstrip("/")
         # Committed versions per table, read once per store object: a store
         # has one writer, which records its own commits here as well.
-        self._known: dict[str, list[tuple[int, str]]] = {}
+        self._known: dict[str, list[tuple[int, str, str | None]]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "store") -> "TableStore":
@@ -56,7 +63,7 @@ class TableStore:
     def _manifest_path(self, name: str) -> str:
         return f"{self.root}/{name}/_manifest"
 
-    def _versions(self, name: str) -> list[tuple[int, str]]:
+    def _versions(self, name: str) -> list[tuple[int, str, str | None]]:
         if name not in self._known:
             try:
                 rows = self.spark.read.schema(MANIFEST).json(self._manifest_path(name)).collect()
@@ -64,7 +71,7 @@ class TableStore:
                 if error.getCondition() != "PATH_NOT_FOUND":
                     raise
                 return []
-            self._known[name] = sorted((r["version"], r["path"]) for r in rows)
+            self._known[name] = sorted(((r["version"], r["path"], r["changes_by"]) for r in rows), key=lambda v: v[:2])
         return self._known[name]
 
     def exists(self, name: str) -> bool:
@@ -74,17 +81,26 @@ class TableStore:
         versions = self._versions(name)
         return versions[-1][0] if versions else 0
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The newest committed version of a table, or the given one."""
+    def read(self, name: str, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The newest committed version of a table, or the given one; of the keys in ``only``, if given."""
         versions = self._versions(name)
         if not versions:
             raise KeyError(f"no stored table {name!r} under {self.root}")
-        if version is None:
-            return self.spark.read.parquet(versions[-1][1])
-        for number, path in versions:
-            if number == version:
-                return self.spark.read.parquet(path)
-        raise KeyError(f"table {name!r} has no version {version}")
+        if version is not None:
+            versions = [v for v in versions if v[0] <= version]
+            if not versions or versions[-1][0] != version:
+                raise KeyError(f"table {name!r} has no version {version}")
+        whole = max(i for i, v in enumerate(versions) if v[2] is None)
+        parts = versions[whole:]
+        rows = self.spark.read.parquet(parts[0][1])
+        if len(parts) > 1:
+            schema = T.StructType([*rows.schema, T.StructField(CHANGED_IN, T.LongType())])
+            rows = self.spark.read.schema(schema).parquet(*[path for _, path, _ in parts])
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
+        if len(parts) > 1:
+            rows = first_per_key(rows, [parts[-1][2]], [F.col(CHANGED_IN).desc_nulls_last()]).drop(CHANGED_IN)
+        return rows
 
     def create(self, name: str, schema: T.StructType, replace: bool = False) -> DataFrame:
         """An empty table ``name`` with ``schema``; an existing table is kept unless ``replace``.
@@ -95,29 +111,41 @@ class TableStore:
             return self.read(name)
         return self.write_version(name, self.spark.createDataFrame([], schema))
 
-    def _commit(self, name: str, version: int, path: str) -> None:
-        row = [(version, path, dt.datetime.now(dt.timezone.utc))]
+    def _commit(self, name: str, version: int, path: str, changes_by: str | None = None) -> None:
+        row = [(version, path, dt.datetime.now(dt.timezone.utc), changes_by)]
         (
             self.spark.createDataFrame(row, MANIFEST)
             .coalesce(1)
             .write.mode("append")
             .json(self._manifest_path(name))
         )
-        self._known[name] = sorted(self._versions(name) + [(version, path)])
+        self._known[name] = sorted([*self._versions(name), (version, path, changes_by)], key=lambda v: v[:2])
+
+    def _next(self, name: str) -> tuple[int, str]:
+        version = self.current_version(name) + 1
+        return version, f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
 
     def write_version(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of table ``name`` and return it as read back."""
-        version = self.current_version(name) + 1
-        path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        version, path = self._next(name)
         df.write.mode("errorifexists").parquet(path)
         self._commit(name, version, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def write_changes(self, name: str, df: DataFrame, key: str) -> DataFrame:
+        """The next version of a table with one row per ``key``: as before, but with ``df``'s rows for their keys."""
+        version, path = self._next(name)
+        df.withColumn(CHANGED_IN, F.lit(version).cast("long")).write.mode("errorifexists").parquet(path)
+        self._commit(name, version, path, key)
+        return self.read(name)
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add ``df``'s rows to the current version of an append-only table."""
         versions = self._versions(name)
         if not versions:
             return self.write_version(name, df)
+        if versions[-1][2] is not None:
+            return self.write_version(name, self.read(name).unionByName(df))
         path = versions[-1][1]
         df.write.mode("append").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)

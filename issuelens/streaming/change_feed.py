@@ -4,7 +4,7 @@ Structured Streaming tracks which input files were read (the query's
 checkpoint); a progress table in the store records which poll batches were
 applied. A micro-batch may hold several polls: the unseen events of all their
 issues are appended in one pass over the feed, then the polls are merged one by
-one in ``batch_id`` order, each into a new issue table version. Merging a poll
+one in ``batch_id`` order, each into a new issue table version that holds only what changed, except for the last. Merging a poll
 again changes nothing, as versions older than the stored ones are dropped. So rows
 of a recorded poll are merged all the same: they may be a replay, or the
 rest of a poll that was spread over several files. A new poll that arrives
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from ..operators import loading, merge
 from ..plans.common import Exports
 from ..plans.loading import store_events, store_issues
-from ..plans.syncing import merge_issues
+from ..plans.syncing import merge_changed_issues, merge_issues
 from ..sources import schemas, tables
 from ..sources.store import TableStore
 
@@ -64,7 +64,9 @@ def apply_polls(
             raise PollOrderError(f"poll {new[0]} arrived after poll {max(applied)} was applied")
         store_events(store, loading.event_table(feed, rows.select("number").distinct()))
         for poll in polls:
-            issues = merge_issues(store, rows.where(F.col("batch_id") == poll), assignees, lookup)
+            # The last poll's version is whole again, so that tables never consist of more parts than polls that came at once.
+            merge_poll = merge_issues if poll == polls[-1] else merge_changed_issues
+            issues = merge_poll(store, rows.where(F.col("batch_id") == poll), assignees, lookup)
             if after_poll is not None:
                 after_poll(store, issues)
         if new:

@@ -58,3 +58,15 @@ def test_rebuild_rerun_over_own_output(spark, small_dir):
     assert store.read("issue_events").count() == events_before
     numbers = [r[0] for r in first]
     assert numbers == sorted(numbers, reverse=True)
+
+
+def test_a_version_of_changes_holds_only_the_changed_rows(spark):
+    store = TableStore.fresh(spark, "test_changes")
+    store.write_version("t", spark.range(1000).selectExpr("id", "'old' AS v"))
+    store.write_changes("t", spark.createDataFrame([(3, "new"), (1000, "new")], "id long, v string"), "id")
+    now = store.write_changes("t", spark.createDataFrame([(3, None)], "id long, v string"), "id")
+    assert now.count() == 1001 and now.where("v = 'new' OR v IS NULL").orderBy("id").collect() == [(3, None), (1000, "new")]
+    assert spark.read.parquet(store._versions("t")[-1][1]).count() == 1
+    assert store.read("t", 1).where("v = 'old'").count() == 1000
+    assert [r.v for r in store.read("t", 2, only=spark.range(3, 4)).collect()] == ["new"]
+    assert TableStore(spark, store.root).append("t", spark.createDataFrame([(2000, "more")], "id long, v string")).count() == 1002
