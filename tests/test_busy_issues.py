@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from issuelens.operators import loading
+from issuelens.plans import handoffs
 from issuelens.sources import schemas
 
 DAY = dt.datetime(2015, 1, 1)
@@ -41,3 +42,14 @@ def test_events_of_unknown_issues_are_not_sorted_by_issue(spark, feed):
     orphans = loading.latest_fetch(loading.unknown_issue_events(feed, spark.createDataFrame([(7,), (8,)], "number long")))
     assert not sorted_before_dealt_by_id(orphans)
     assert [r["id"] for r in orphans.collect()] == [41]
+
+
+def test_only_busy_issues_are_cut_by_time(spark):
+    rows = [(1, i, "ann", DAY, None) for i in range(3)] + [(7, 10 + i, "bob", DAY, None) for i in range(handoffs.FEW_INTERVALS + 1)]
+    intervals = spark.createDataFrame(
+        rows, "issue_number long, assign_event_id long, assignee string, assign_date timestamp, unassign_date timestamp")
+    dealt = handoffs.dealt_by_time(intervals, "2015-03-01T00:00:00Z", 86_400)
+    assert {(r.issue_number, r["last"] - r["first"]) for r in dealt.collect()} == {(1, 0), (7, 59)}
+    pairs = handoffs.overlapping_pairs(intervals, "2015-03-01T00:00:00Z", 86_400)
+    n = handoffs.FEW_INTERVALS + 1
+    assert {r.issue_number: r["count"] for r in pairs.groupBy("issue_number").count().collect()} == {1: 3, 7: n * (n - 1) // 2}
