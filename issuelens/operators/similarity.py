@@ -12,8 +12,13 @@
    99.8% at ``s = 0.8`` with the defaults, while dissimilar sets almost
    never share a bucket. So candidates are nearly all true pairs, and no
    group ever pairs up sets that merely share a common word.
-4. Every candidate is checked with the exact Jaccard similarity, so no
-   returned pair is below the threshold and each value is exact.
+4. Short sets that share all words but one or two also meet, and there are far more of them than true pairs. A sketch of
+   64 bits per set tells most of them apart before any words are compared (:func:`may_be_similar`). Sets meet only if their
+   sizes are near enough too, which also splits the bands that many sets share (:func:`size_classes`).
+5. The other candidates are checked with the exact Jaccard similarity, so no
+   returned pair is below the threshold and each value is exact. Words are compared by their 64-bit hashes.
+
+The pairs grow faster than the sets do, so sets are dealt to as many tasks as the session's shuffles have, however few bytes they take.
 
 Signatures and band keys are computed with Spark's higher-order array
 functions, in the JVM, with no Python in the loop.
@@ -21,6 +26,8 @@ functions, in the JVM, with no Python in the loop.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +56,36 @@ def minhash_bands(words: str, bands: int = BANDS, rows_per_band: int = ROWS_PER_
 
 def jaccard(a: str, b: str):
     """Exact Jaccard similarity of two arrays of distinct values."""
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+    shared = F.size(F.array_intersect(a, b))
+    return shared / (F.size(a) + F.size(b) - shared)
+
+
+def sketch(hashes: str):
+    """64 bits for a set of hashes: each value flips the bit that its last six bits name."""
+    one = F.lit(1).cast("long")
+    bit = lambda h: F.call_function("shiftleft", one, h.bitwiseAND(63).cast("int"))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
+
+
+def size_classes(words: str, threshold: float):
+    """The size class of a set and the next one, each with 1 if it is the set's own.
+
+    Sets with a Jaccard similarity of ``threshold`` are of the same or of adjacent classes. So of two such sets, both or only the larger
+    one is in its own class in exactly one of the classes that they share.
+    """
+    width = max(-math.log(max(threshold, 1e-9)), 0.05)
+    own = F.floor(F.log(F.size(words).cast("double")) / width + 1e-9)
+    return F.array(F.struct(own.alias("class"), F.lit(1).alias("own")), F.struct((own + 1).alias("class"), F.lit(0).alias("own")))
+
+
+def may_be_similar(a: str, b: str, sketch_a: str, sketch_b: str, threshold: float):
+    """False only if two sets' Jaccard similarity is below ``threshold``.
+
+    Each value that only one of them has flips one bit, so sketches differ in no more bits than there are such values.
+    """
+    apart = F.bit_count(F.col(sketch_a).bitwiseXOR(F.col(sketch_b)))
+    both = F.size(a) + F.size(b)
+    return apart * (1 + threshold) <= both * (1 - threshold) + 1e-6
 
 
 def similar_pairs(
@@ -72,14 +108,20 @@ def similar_pairs(
     distinct_sets = keyed.groupBy("words").agg(F.min("id").alias("rep"))
     members = keyed.join(distinct_sets, "words").select("rep", "id")
 
-    buckets = distinct_sets.select(
-        "rep", "words", F.posexplode(minhash_bands("words", bands, rows_per_band)).alias("band", "key")
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meeting = ["band", "key", "class"]
+    hashed = distinct_sets.select("rep", "words", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    buckets = (
+        hashed.withColumn("sketch", sketch("hashes"))
+        .select("rep", "hashes", "sketch", F.posexplode(minhash_bands("words", bands, rows_per_band)).alias("band", "key"))
+        .select("*", F.inline(size_classes("hashes", threshold)))
+        .repartition(tasks, *meeting)
     )
-    a = buckets.select("band", "key", F.col("rep").alias("a"), F.col("words").alias("wa"))
-    b = buckets.select("band", "key", F.col("rep").alias("b"), F.col("words").alias("wb"))
+    a = buckets.select(*meeting, F.col("rep").alias("a"), F.col("hashes").alias("wa"), F.col("sketch").alias("sa"), F.col("own").alias("oa"))
+    b = buckets.select(*meeting, F.col("rep").alias("b"), F.col("hashes").alias("wb"), F.col("sketch").alias("sb"), F.col("own").alias("ob"))
     similar = (
-        a.join(b, ["band", "key"])
-        .where(F.col("a") < F.col("b"))
+        a.join(b, meeting)
+        .where((F.col("a") < F.col("b")) & (F.col("oa") + F.col("ob") > 0) & may_be_similar("wa", "wb", "sa", "sb", threshold))
         .select("a", "b", jaccard("wa", "wb").alias("similarity"))
         .where(F.col("similarity") >= F.lit(threshold))
         .distinct()

@@ -8,7 +8,7 @@ import math
 import duckdb
 from pyspark.sql import functions as F
 
-from issuelens.operators.similarity import similar_pairs
+from issuelens.operators.similarity import may_be_similar, similar_pairs, size_classes, sketch
 from issuelens.plans import activity, duplicates, handoffs, lifecycle
 from issuelens.plans.common import Exports
 
@@ -30,6 +30,20 @@ def test_similar_pairs_on_made_up_sets(spark):
     assert got == {(1, 2): 1.0, (1, 7): 1.0, (2, 7): 1.0, (4, 5): 9 / 11}
 
 
+def test_sets_are_told_apart_without_comparing_words(spark):
+    # Each has four words of its own number's block, or all five: similar are only a whole block and its parts.
+    rows = [(f"{n}-{left_out}", [100 * n + i for i in range(5) if i != left_out]) for n in range(40) for left_out in range(6)]
+    sets = spark.createDataFrame(rows, "id string, words array<long>").select(
+        "id", F.transform("words", lambda w: F.xxhash64(w)).alias("words")).withColumn("sketch", sketch("words"))
+    sets = sets.select("*", F.inline(size_classes("words", 0.8)))
+    a, b = (sets.select("class", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "words", "sketch", "own")]) for x in "ab")
+    met = a.join(b, "class").where("id_a < id_b AND own_a + own_b > 0").where(may_be_similar("words_a", "words_b", "sketch_a", "sketch_b", 0.8))
+    found = [(r["id_a"], r["id_b"]) for r in met.select("id_a", "id_b").collect()]
+    true = {(f"{n}-{left_out}", f"{n}-5") for n in range(40) for left_out in range(5)}
+    assert len(found) == len(set(found)) and true <= set(found)
+    assert len(found) < 1.5 * len(true)  # of 28,680 pairs
+
+
 def test_near_duplicate_titles_against_all_pairs(spark, medium_dir):
     got = {(r[0], r[1]): r[2] for r in duplicates.near_duplicate_titles(spark, medium_dir).collect()}
     titles = duckdb.sql(
