@@ -21,7 +21,7 @@ Stored rows without surviving versions are unchanged and nothing is deleted.
 
 Merging several polls one after the other comes to the same as merging them at once, if each version is
 compared with the newest one that was known before its own poll. :func:`upsert_polls` does that, so
-a long list of polls costs one pass.
+a long list of polls costs one pass. :func:`upserts_in_turn` gives the rows in between, also in one pass.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def _version_order(condition: Column | None = None) -> Column:
 
 
 def summarize(
-    stored: DataFrame, versions: DataFrame, stale: str = "drop"
+    stored: DataFrame, versions: DataFrame, stale: str = "drop", in_turn: bool = False
 ) -> DataFrame:
     """Per number: the stored row (``_s``, NULL if none) and the folded surviving versions.
 
@@ -82,11 +82,12 @@ def summarize(
     ``stale='drop_in_turn'`` those older than what was known before their ``batch_id``;
     ``stale='mark'`` keeps them but folds only fresh ones into ``_last_fresh_state``;
     ``stale='keep'`` applies no test.
+    With ``in_turn`` there is a row per number and ``batch_id`` that has surviving versions, which folds those up to it.
     """
     rows = _union(stored, versions)
+    by_turn = Window.partitionBy("number").orderBy(F.coalesce("batch_id", F.lit(-(1 << 62))))
     if stale == "drop_in_turn":
-        earlier = Window.partitionBy("number").orderBy(F.coalesce("batch_id", F.lit(-(1 << 62))))
-        known = F.max("updated_on").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
+        known = F.max("updated_on").over(by_turn.rangeBetween(Window.unboundedPreceding, -1))
         rows = rows.withColumn("_known", known).where(
             F.col("_stored") | F.col("_known").isNull() | (F.col("updated_on") >= F.col("_known")))
     if stale in ("drop", "mark"):
@@ -101,21 +102,22 @@ def summarize(
             rows = rows.where(F.col("_stored") | fresh)
         else:
             rows = rows.withColumn("_fresh", fresh)
-    aggs = [
-        F.max(F.when(F.col("_stored"), F.struct(*STORED_FIELDS))).alias("_s"),
-        F.count(F.when(~F.col("_stored"), F.lit(1))).alias("_versions"),
-        F.min_by(F.struct(*FIRST_FIELDS), _version_order()).alias("_first"),
-        F.max_by(F.struct("state", "updated_on", "closed_on"), _version_order()).alias("_last"),
-        F.max_by("closed_on", _version_order(F.col("closed_on").isNotNull())).alias(
-            "_last_closed"
-        ),
-        F.max_by("assignee_name", _version_order(F.col("assignee_name").isNotNull())).alias(
-            "_last_named"
-        ),
-    ]
+    aggs = {
+        "_s": F.max(F.when(F.col("_stored"), F.struct(*STORED_FIELDS))),
+        "_versions": F.count(F.when(~F.col("_stored"), F.lit(1))),
+        "_first": F.min_by(F.struct(*FIRST_FIELDS), _version_order()),
+        "_last": F.max_by(F.struct("state", "updated_on", "closed_on"), _version_order()),
+        "_last_closed": F.max_by("closed_on", _version_order(F.col("closed_on").isNotNull())),
+        "_last_named": F.max_by("assignee_name", _version_order(F.col("assignee_name").isNotNull())),
+    }
     if stale == "mark":
-        aggs.append(F.max_by("state", _version_order(F.col("_fresh"))).alias("_last_fresh_state"))
-    return rows.groupBy("number").agg(*aggs)
+        aggs["_last_fresh_state"] = F.max_by("state", _version_order(F.col("_fresh")))
+    if in_turn:
+        folded = rows.select(
+            "number", "batch_id", F.lead("batch_id").over(by_turn).alias("_next"), *[c.over(by_turn).alias(name) for name, c in aggs.items()])
+        # All versions of one poll have the same folded values; the last of them stands for the poll.
+        return folded.where(F.col("batch_id").isNotNull() & ~F.col("batch_id").eqNullSafe(F.col("_next"))).drop("_next")
+    return rows.groupBy("number").agg(*[c.alias(name) for name, c in aggs.items()])
 
 
 def member_lookup(assignees: DataFrame) -> DataFrame:
@@ -155,6 +157,12 @@ def upsert_polls(stored: DataFrame, polls: DataFrame, assignees: DataFrame) -> D
     return upsert_issues(stored, polls, assignees, stale="drop_in_turn")
 
 
+def upserts_in_turn(stored: DataFrame, polls: DataFrame, assignees: DataFrame) -> DataFrame:
+    """The issues that each poll changes, as they are after it, with its ``batch_id``."""
+    summary = summarize(stored, flatten_versions(polls), "drop_in_turn", in_turn=True)
+    return _with_lookup(summary, member_lookup(assignees)).select("batch_id", *_upserted())
+
+
 def upsert_issues(
     stored: DataFrame,
     batch: DataFrame,
@@ -167,7 +175,11 @@ def upsert_issues(
     ``lookup`` is a prepared :func:`member_lookup`; without it one is built from ``assignees``.
     """
     lookup = lookup if lookup is not None else member_lookup(assignees)
-    summary = _with_lookup(summarize(stored, flatten_versions(batch), stale), lookup)
+    return _with_lookup(summarize(stored, flatten_versions(batch), stale), lookup).select(*_upserted())
+
+
+def _upserted() -> list[Column]:
+    """The stored table's columns after an upsert, from a summary with looked-up members."""
     has = F.col("_versions") > 0
     matched = {c: _kept(c) for c in STORED_FIELDS}
     matched["state"] = F.when(has, F.col("_last.state")).otherwise(_kept("state"))
@@ -176,7 +188,7 @@ def upsert_issues(
     matched["assignee_id"] = F.when(
         F.col("_last_named").isNotNull(), F.col("_looked_up")
     ).otherwise(_kept("assignee_id"))
-    return summary.select(*_insert_or(matched, _insert_rules()))
+    return _insert_or(matched, _insert_rules())
 
 
 def upsert_state_only(stored: DataFrame, batch: DataFrame, assignees: DataFrame) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_instant
 from ..operators import loading, merge
-from ..sources.store import TableStore
+from ..sources.store import STEP, TableStore
 from . import loading as loading_sql
 from .common import SYNC_SINCE, Exports
 from .loading import store_events, store_issues
@@ -75,17 +74,19 @@ def merge_issues(
     return store.write_version("issues", merged)
 
 
-def merge_changed_issues(
-    store: TableStore, batch: DataFrame, assignees: DataFrame, lookup: DataFrame | None = None
-) -> DataFrame:
-    """As :func:`merge_issues`, but only the batch's issues are merged and written."""
-    numbers = batch.select("number").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        numbers.count()  # Spark then knows how few they are, and need not shuffle the stored table to find them
-        stored = store.read("issues", only=numbers)
-        return store.write_changes("issues", merge.upsert_issues(stored, batch, assignees, lookup), "number")
-    finally:
-        numbers.unpersist()
+def merge_polls(store: TableStore, rows: DataFrame, polls: list[int], assignees: DataFrame) -> DataFrame:
+    """Merge the polls in ``rows`` (their numbers are ``polls``, ascending) one after the other, each into a version of its own.
+
+    The issues as they are after each poll are found in one pass, so the work doesn't grow with the number of polls. The last
+    version is whole, so that a table never consists of many parts.
+    """
+    before = store.read("issues")
+    if len(polls) > 1:
+        earlier = rows.where(F.col("batch_id") < polls[-1])
+        changed = merge.upserts_in_turn(store.read("issues", only=earlier.select("number").distinct()), earlier, assignees)
+        step = F.array_position(F.array(*[F.lit(poll).cast("bigint") for poll in polls]), F.col("batch_id"))
+        store.write_steps("issues", changed.withColumn(STEP, step).drop("batch_id"), "number", len(polls) - 1)
+    return store.write_version("issues", merge.upsert_polls(before, rows, assignees))
 
 
 def sync_since(

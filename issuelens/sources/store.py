@@ -10,7 +10,8 @@ trace a reader would see. Append-only tables (the event log) add files to
 their current version instead.
 
 A version may also consist of an earlier one and the rows changed since. It costs
-no more to write than the change, and readers put it together.
+no more to write than the change, and readers put it together. Several such versions
+can be written at once; their rows then share a folder.
 
 Everything here goes through Spark's reader and writer, so the folder can
 sit on any file system the cluster uses.
@@ -38,6 +39,7 @@ MANIFEST = T.StructType(
     ]
 )
 CHANGED_IN = "_changed_in"  # the version in which a changed row was written
+STEP = "_step"  # which of several versions written at once changes a row
 
 
 class TableStore:
@@ -95,13 +97,26 @@ class TableStore:
         rows = self.spark.read.parquet(parts[0][1])
         if len(parts) > 1:
             schema = T.StructType([*rows.schema, T.StructField(CHANGED_IN, T.LongType())])
-            rows = self.spark.read.schema(schema).parquet(*[path for _, path, _ in parts])
+            rows = self.spark.read.schema(schema).parquet(*dict.fromkeys(path for _, path, _ in parts))
+            rows = rows.where(F.col(CHANGED_IN).isNull() | (F.col(CHANGED_IN) <= parts[-1][0]))
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         if len(parts) > 1:
             rows = first_per_key(rows, [parts[-1][2]], [F.col(CHANGED_IN).desc_nulls_last()]).drop(CHANGED_IN)
         return rows
 
+    def history(self, name: str, since: int) -> DataFrame:
+        """The rows of version ``since`` and those that later versions changed, as long as these consist of changes.
+
+        ``_changed_in`` has the version from which on a row holds.
+        """
+        later = [v for v in self._versions(name) if v[0] > since]
+        whole = next((i for i, v in enumerate(later) if v[2] is None), len(later))
+        rows = self.read(name, since).withColumn(CHANGED_IN, F.lit(since).cast("long"))
+        if not whole:
+            return rows
+        return rows.unionByName(self.spark.read.schema(rows.schema).parquet(*dict.fromkeys(path for _, path, _ in later[:whole])))
+
     def create(self, name: str, schema: T.StructType, replace: bool = False) -> DataFrame:
         """An empty table ``name`` with ``schema``; an existing table is kept unless ``replace``.
 
@@ -111,15 +126,16 @@ class TableStore:
             return self.read(name)
         return self.write_version(name, self.spark.createDataFrame([], schema))
 
-    def _commit(self, name: str, version: int, path: str, changes_by: str | None = None) -> None:
-        row = [(version, path, dt.datetime.now(dt.timezone.utc), changes_by)]
+    def _commit(self, name: str, version: int, path: str, changes_by: str | None = None, steps: int = 1) -> None:
+        new = [(v, path, changes_by) for v in range(version, version + steps)]
+        now = dt.datetime.now(dt.timezone.utc)
         (
-            self.spark.createDataFrame(row, MANIFEST)
+            self.spark.createDataFrame([(v, path, now, changes_by) for v, *_ in new], MANIFEST)
             .coalesce(1)
             .write.mode("append")
             .json(self._manifest_path(name))
         )
-        self._known[name] = sorted([*self._versions(name), (version, path, changes_by)], key=lambda v: v[:2])
+        self._known[name] = sorted([*self._versions(name), *new], key=lambda v: v[:2])
 
     def _next(self, name: str) -> tuple[int, str]:
         version = self.current_version(name) + 1
@@ -134,9 +150,14 @@ class TableStore:
 
     def write_changes(self, name: str, df: DataFrame, key: str) -> DataFrame:
         """The next version of a table with one row per ``key``: as before, but with ``df``'s rows for their keys."""
+        return self.write_steps(name, df.withColumn(STEP, F.lit(1)), key, 1)
+
+    def write_steps(self, name: str, df: DataFrame, key: str, steps: int) -> DataFrame:
+        """The next ``steps`` versions, written at once. ``df`` has the rows that each changes; ``_step`` counts the versions from 1."""
         version, path = self._next(name)
-        df.withColumn(CHANGED_IN, F.lit(version).cast("long")).write.mode("errorifexists").parquet(path)
-        self._commit(name, version, path, key)
+        changed_in = (F.col(STEP) + F.lit(version - 1)).cast("long")
+        df.withColumn(CHANGED_IN, changed_in).drop(STEP).write.mode("errorifexists").parquet(path)
+        self._commit(name, version, path, key, steps)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Structured Streaming tracks which input files were read (the query's
 checkpoint); a progress table in the store records which poll batches were
 applied. A micro-batch may hold several polls: the unseen events of all their
-issues are appended in one pass over the feed, then the polls are merged one by
-one in ``batch_id`` order, each into a new issue table version that holds only what changed, except for the last. Merging a poll
+issues are appended in one pass over the feed, then the polls are merged in ``batch_id``
+order, also in one pass, each into a new issue table version. Merging a poll
 again changes nothing, as versions older than the stored ones are dropped. So rows
 of a recorded poll are merged all the same: they may be a replay, or the
 rest of a poll that was spread over several files. A new poll that arrives
@@ -17,16 +17,16 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import loading, merge
+from ..operators import loading
 from ..plans.common import Exports
 from ..plans.loading import store_events, store_issues
-from ..plans.syncing import merge_changed_issues, merge_issues
+from ..plans.syncing import merge_polls
 from ..sources import schemas, tables
-from ..sources.store import TableStore
+from ..sources.store import CHANGED_IN, TableStore
 
 PROGRESS = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("applied_at", T.TimestampType())]
@@ -49,11 +49,13 @@ def apply_polls(
     rows: DataFrame,
     feed: DataFrame,
     assignees: DataFrame,
-    after_poll: Callable[[TableStore, DataFrame], None] | None = None,
+    after_polls: Callable[[TableStore, int], None] | None = None,
 ) -> None:
-    """Sync each poll batch found in ``rows`` into ``store``, oldest first."""
+    """Sync each poll batch found in ``rows`` into ``store``, oldest first.
+
+    ``after_polls`` gets the store and the version that the issue table had before.
+    """
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    lookup = merge.member_lookup(assignees)
     try:
         polls = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
         if not polls:
@@ -63,12 +65,10 @@ def apply_polls(
         if new and applied and new[0] < max(applied):
             raise PollOrderError(f"poll {new[0]} arrived after poll {max(applied)} was applied")
         store_events(store, loading.event_table(feed, rows.select("number").distinct()))
-        for poll in polls:
-            # The last poll's version is whole again, so that tables never consist of more parts than polls that came at once.
-            merge_poll = merge_issues if poll == polls[-1] else merge_changed_issues
-            issues = merge_poll(store, rows.where(F.col("batch_id") == poll), assignees, lookup)
-            if after_poll is not None:
-                after_poll(store, issues)
+        before = store.current_version("issues")
+        merge_polls(store, rows, polls, assignees)
+        if after_polls is not None:
+            after_polls(store, before)
         if new:
             now = dt.datetime.now(dt.timezone.utc)
             store.append("applied_polls", store.spark.createDataFrame([(p, now) for p in new], PROGRESS))
@@ -91,7 +91,7 @@ def run_change_stream(
     assignees: DataFrame,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    after_poll: Callable[[TableStore, DataFrame], None] | None = None,
+    after_polls: Callable[[TableStore, int], None] | None = None,
 ) -> DataFrame:
     """Consume every change file available under ``source`` and return the issue table."""
     reader = spark.readStream.schema(schemas.ISSUE_CHANGES)
@@ -100,7 +100,7 @@ def run_change_stream(
     stream = reader.parquet(source)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        apply_polls(store, batch, feed, assignees, after_poll)
+        apply_polls(store, batch, feed, assignees, after_polls)
 
     query = (
         stream.writeStream.foreachBatch(each)
@@ -134,8 +134,32 @@ def count_states(issues: DataFrame) -> DataFrame:
     return issues.groupBy("state").agg(F.count(F.lit(1)).cast("bigint").alias("issues"))
 
 
-def record_state_counts(store: TableStore, issues: DataFrame) -> None:
-    store.write_version("state_counts", count_states(issues))
+def counts_in_turn(store: TableStore, since: int) -> DataFrame:
+    """``version``, ``state`` and ``issues`` for the issue table's versions after ``since`` that consist of changes.
+
+    An issue counts for its state from one change to the next, so the issues are read once for all versions.
+    """
+    until = F.lead(CHANGED_IN).over(Window.partitionBy("number").orderBy(CHANGED_IN))
+    held = store.history("issues", since).select("number", "state", CHANGED_IN, until.alias("until"))
+    moves = held.select("state", F.explode(F.array(
+        F.struct(F.col(CHANGED_IN).alias("at"), F.lit(1).alias("n")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("n")))).alias("move"))
+    moves = moves.where("move.at IS NOT NULL").groupBy("state", "move.at").agg(F.sum("move.n").alias("n"))
+    versions = store.spark.range(since + 1, store.current_version("issues")).withColumnRenamed("id", "version")
+    counts = versions.join(F.broadcast(moves), F.col("at") <= F.col("version")).groupBy("version", "state").agg(F.sum("n").alias("issues"))
+    return counts.where("issues > 0")
+
+
+def record_state_counts(store: TableStore, since: int) -> None:
+    """Write the counts after each version of the issue table that follows ``since``; the last of these is whole."""
+    last = store.current_version("issues")
+    if last > since + 1:
+        counts = counts_in_turn(store, since).coalesce(1).persist()  # a few rows per version
+        try:
+            for version in range(since + 1, last):
+                store.write_version("state_counts", counts.where(F.col("version") == version).drop("version"))
+        finally:
+            counts.unpersist()
+    store.write_version("state_counts", count_states(store.read("issues")))
 
 
 def stream_open_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,9 +174,9 @@ def stream_open_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         src.feed,
         src.assignees,
         f"{store.root}/_stream_checkpoint",
-        after_poll=record_state_counts,
+        after_polls=record_state_counts,
     )
     if not store.exists("state_counts"):
-        record_state_counts(store, store.read("issues"))
+        store.write_version("state_counts", count_states(store.read("issues")))
     return store.read("state_counts")
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuelens.operators import intervals as iv
@@ -16,6 +18,7 @@ from issuelens.plans.common import Exports
 from issuelens.plans.loading import store_events, store_issues
 from issuelens.sources.store import TableStore
 from issuelens.streaming import change_feed, event_feed
+from .builders import assignees, change_rows, issues, ts
 
 
 def rows(df):
@@ -34,8 +37,8 @@ def src(spark, small_dir):
 
 def fresh_store(spark, src, label):
     store = TableStore.fresh(spark, label)
-    issues = store_issues(store, src.issues)
-    store_events(store, loading.event_table(src.feed, issues.select("number")))
+    stored = store_issues(store, src.issues)
+    store_events(store, loading.event_table(src.feed, stored.select("number")))
     return store
 
 
@@ -91,6 +94,46 @@ def test_poll_out_of_order_is_refused(spark, src):
         )
 
 
+def made_up_polls(spark, n):
+    """Polls 1 to ``n``: each closes one issue, reopens the one before, adds a new one and has a stale version."""
+    polls = [change_rows(spark, [
+        (i, "closed", "ann", ts(2, i), ts(2, i)), (i - 1, "open", None, ts(2, i), None),
+        (100 + i, "open", "bob", ts(2, i), None), (i, "stale", "bob", ts(1, 1), None)], batch_id=i) for i in range(1, n + 1)]
+    return functools.reduce(DataFrame.unionByName, polls)
+
+
+def store_with_issues(spark, label):
+    store = TableStore.fresh(spark, label)
+    store.write_version("issues", issues(spark, [(i, "old", "open", None, None, ts(1, 5), None) for i in range(40)]))
+    return store
+
+
+def test_each_poll_has_its_version_and_counts(spark, src):
+    store, polls = store_with_issues(spark, "test-in-turn"), made_up_polls(spark, 5)
+    members = assignees(spark, [(1, "ann", 1), (2, "bob", 1)])
+    change_feed.apply_polls(store, polls, src.feed, members, change_feed.record_state_counts)
+    want = store.read("issues", 1)
+    for poll in range(1, 6):
+        merged = merge.upsert_issues(want, polls.where(F.col("batch_id") == poll), members)
+        want = spark.createDataFrame(merged.collect(), want.schema)
+        assert rows(store.read("issues", 1 + poll)) == rows(want)
+        assert rows(store.read("state_counts", poll)) == rows(change_feed.count_states(want))
+    assert store.current_version("issues") == 6 and store.current_version("state_counts") == 5
+
+
+def test_polls_that_come_at_once_are_merged_in_one_pass(spark, src):
+    jobs = []
+    for n in (3, 15):
+        store, polls = store_with_issues(spark, f"test-one-pass-{n}"), made_up_polls(spark, n).localCheckpoint()
+        spark.sparkContext.setJobGroup(store.root, "merging")
+        try:
+            change_feed.apply_polls(store, polls, src.feed, src.assignees)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(store.root)))
+    assert 0 < jobs[1] < jobs[0] + 12
+
+
 @pytest.fixture(scope="module")
 def feed_chunks(small_dir):
     """The feed split by fetch time into three files; the middle one is delivered twice."""
