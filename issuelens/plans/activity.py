@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
+from pyspark import StorageLevel
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -162,18 +165,62 @@ def active_people(
     return distinct_in_periods(stored, lengths)
 
 
-def common_sequences(events: DataFrame, percent: int = 5) -> DataFrame:
+def shortened(types: list[str], longest: int) -> list[str]:
+    """A history without the events that no sequence of up to ``longest`` types needs to be found in it.
+
+    A sequence is found by going from each of its events to the next one of the following type. ``steps`` holds, for each
+    type, the length of the shortest sequence that would go on with the next event of that type.
+    """
+    kept, steps = [], {}
+    for kind in types:
+        step = steps.get(kind, 0) + 1
+        if step <= longest:
+            kept.append(kind)
+            steps = {other: min(length, step) for other, length in steps.items()} | {kind: step}
+    return kept
+
+
+def _in_order(events: DataFrame, *keys: str) -> DataFrame:
+    """The event types of each group as a list ``types``, oldest first."""
+    listed = events.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("created_on", "event_id", "event_type"))).alias("e"))
+    return listed.select(*keys, F.col("e.event_type").alias("types"))
+
+
+def issue_histories(events: DataFrame, sizes: DataFrame, longest: int, busy: int = 10_000) -> DataFrame:
+    """The event types of each issue in order, as far as sequences of up to ``longest`` types need them.
+
+    ``sizes`` has the number of events of each issue. Issues with more than ``busy`` events are few, but one can have a large
+    share of all events. Theirs are shortened day by day before they are put together, so no task holds them all.
+    """
+    large = F.broadcast(sizes.where(F.col("count") > busy).select("issue_number"))
+    shorten = F.udf(lambda types: shortened(types, longest), "array<string>")
+    days = _in_order(events.join(large, "issue_number", "left_semi").withColumn("day", time_bucket("created_on")), "issue_number", "day")
+    days = days.select("issue_number", "day", shorten("types").alias("types"))
+    whole = days.groupBy("issue_number").agg(F.array_sort(F.collect_list(F.struct("day", "types"))).alias("d"))
+    whole = whole.select("issue_number", shorten(F.flatten("d.types")).alias("types"))
+    return _in_order(events.join(large, "issue_number", "left_anti"), "issue_number").unionByName(whole)
+
+
+def common_sequences(events: DataFrame, percent: int = 5, busy: int = 10_000) -> DataFrame:
     """Sequences of event types that at least ``percent`` of the issues with events contain, and two issues at least.
 
     An issue contains a sequence if these events happened in this order, whatever else happened in between. Sequences are
-    grown type by type, from the issues that contain what they begin with; their length isn't limited. An issue's history is
-    one row here, of a few bytes per event.
+    grown type by type, from the issues that contain what they begin with; their length isn't limited. Each step counts in
+    all tasks and brings together only the counts, never the issues that share a beginning.
     """
-    histories = events.groupBy("issue_number").agg(F.array_sort(F.collect_list(F.struct("created_on", "event_id", "event_type"))).alias("e"))
-    histories = histories.select(F.transform("e.event_type", lambda t: F.array(t)).alias("sequence")).checkpoint()
-    issues = histories.count()
-    least = max(2, -(-issues * percent // 100))
-    miner = PrefixSpan(minSupport=min(1.0, (least - 0.5) / max(issues, 1)), maxPatternLength=2**31 - 1)
+    events = events.select("issue_number", "created_on", "event_id", "event_type").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = events.groupBy("issue_number").count()
+        reached = sizes.groupBy("count").agg(F.count(F.lit(1)).alias("issues")).orderBy(F.col("count").desc()).collect()
+        issues = sum(r["issues"] for r in reached)
+        least = max(2, -(-issues * percent // 100))
+        # A sequence that so many issues contain isn't longer than the history of the last of them, by length.
+        longest = next((r["count"] for r, n in zip(reached, accumulate(r["issues"] for r in reached)) if n >= least), 0)
+        histories = issue_histories(events, sizes, longest, busy)
+        histories = histories.select(F.transform("types", lambda t: F.array(t)).alias("sequence")).checkpoint()
+    finally:
+        events.unpersist()
+    miner = PrefixSpan(minSupport=min(1.0, (least - 0.5) / max(issues, 1)), maxPatternLength=2**31 - 1, maxLocalProjDBSize=1)
     found = miner.findFrequentSequentialPatterns(histories).where(F.col("freq") >= least)
     return found.select(
         F.flatten("sequence").alias("sequence"), F.size("sequence").alias("length"), F.col("freq").alias("issues"),
