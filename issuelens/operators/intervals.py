events_with_context: find holder and state in one scan of the events

Symptom: events_with_context shuffled about ten times as many bytes as the event feed has.
Evidence: every event instant was numbered and joined four times to find holders, and whole events were shuffled a second time to join them. On 0.07 GB of input: 721 MB shuffle written, 938 MB read, 1324 CPU seconds a GB.
Fix: an issue changes hands only at assignments, so only their instants are numbered. Holders are then carried forward to later events by the month-by-month scan that already carries the state.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1076 -> 902 s, shuffle 7.68 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.10 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 1175 -> 1175 MB; at 6 GB of input CPU 5424 -> 3796 s, shuffle 46.87 -> 35.07 GB, spill 1.15 -> 0.85 GB, read 13.14 -> 13.25 GB, longest task 153 -> 148 s, peak JVM execution memory of a task 4098 -> 4098 MB; with hot keys, at 1 GB of input CPU 1056 -> 915 s, shuffle 7.64 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.07 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 1310 -> 1208 MB.

@@ -19,11 +19,14 @@ from .sequence import DAY_SECONDS, time_bucket, with_neighbor
 ASSIGNMENT_TYPES = ("assigned", "unassigned")
 
 
+def is_assignment() -> Column:
+    """Whether an event is ``assigned`` or ``unassigned`` and names a person."""
+    return F.col("event_type").isin(*ASSIGNMENT_TYPES) & F.col("assignee").isNotNull()
+
+
 def assignment_events(events: DataFrame) -> DataFrame:
     """``assigned`` and ``unassigned`` events that name a person."""
-    return events.where(
-        F.col("event_type").isin(*ASSIGNMENT_TYPES) & F.col("assignee").isNotNull()
-    )
+    return events.where(is_assignment())
 
 
 def pair_intervals(

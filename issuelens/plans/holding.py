@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,21 +111,36 @@ def holders(events: DataFrame, intervals: DataFrame) -> DataFrame:
     return instants.join(places, ["issue_number", "place"]).drop("place")
 
 
-def with_states(events: DataFrame) -> DataFrame:
+def with_states(events: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """``events`` with the issue's ``state`` after each: that of its latest closing or reopening, else open.
 
-    Issues are ordered month by month. The latest turn of earlier months is added to all events of a month.
+    Each of the ``carried`` columns gets its greatest value up to the instant of the event. Issues are ordered month by month.
+    The latest turn and the greatest values of earlier months are added to all events of a month.
     """
-    keys = ["issue_number", "_month"]
+    keys, cols = ["issue_number", "_month"], ["_turn", *carried]
     turn = F.when(F.col("event_type").isin("closed", "reopened"), F.struct("created_on", "event_id", "event_type"))
-    dealt = events.withColumn("_month", time_bucket("created_on", MONTH_SECONDS))
-    within = F.last(turn, ignorenulls=True).over(Window.partitionBy(*keys).orderBy("created_on", "event_id"))
+    dealt = events.withColumns({"_turn": turn, "_month": time_bucket("created_on", MONTH_SECONDS)})
+    within = Window.partitionBy(*keys)
     earlier = Window.partitionBy("issue_number").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    months = dealt.groupBy(*keys).agg(F.max(turn).alias("turn")).select(
-        *keys, F.last("turn", ignorenulls=True).over(earlier)["event_type"].alias("_before"))
-    last = F.coalesce("_within", "_before")
-    return dealt.withColumn("_within", within["event_type"]).join(months, keys).withColumn(
-        "state", F.when(last == "closed", "closed").otherwise("open")).drop("_month", "_within", "_before")
+    months = dealt.groupBy(*keys).agg(*[F.max(c).alias(c) for c in cols]).select(*keys, *[F.max(c).over(earlier).alias(f"{c}_before") for c in cols])
+    # In this order, one sort serves both windows.
+    so_far = dealt.withColumn("_turn", F.max("_turn").over(within.orderBy("created_on", "event_id"))).withColumns(
+        {c: F.max(c).over(within.orderBy("created_on")) for c in carried})
+    return so_far.join(months, keys).withColumns({c: F.greatest(c, f"{c}_before") for c in cols}).withColumn(
+        "state", F.when(F.col("_turn.event_type") == "closed", "closed").otherwise("open")).select(*events.columns, "state")
+
+
+def with_context(events: DataFrame, held: DataFrame) -> DataFrame:
+    """``events`` with the issue's ``state`` and ``holder`` at each.
+
+    An issue changes hands only at assignments. ``held`` has the ``holder`` at each of their instants at which somebody has the issue.
+    """
+    nobody = F.when(iv.is_assignment(), F.struct("created_on", F.lit(None).cast("string").alias("holder")))
+    rows = events.withColumns({"_held": nobody, "_event": F.lit(True)})
+    # NULL is less than any name, so a holder counts before the assignments of the same instant.
+    changes = held.select("issue_number", "created_on", F.struct("created_on", "holder").alias("_held"), F.lit(False).alias("_event"))
+    return with_states(rows.unionByName(changes, allowMissingColumns=True), ["_held"]).where("_event").select(
+        *events.columns, "state", "_held.holder")
 
 
 def events_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +148,7 @@ def events_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Exports(spark, data_dir)
     store = TableStore.fresh(src.spark, "event_context")
     events = store_events(store, src.events)  # read several times below
-    facts = with_states(events).join(holders(events, iv.build_intervals(events)), ["issue_number", "created_on"], "left")
+    facts = with_context(events, holders(iv.assignment_events(events), iv.build_intervals(events)))
     return store.write_version("event_context", facts.select(
         "event_id", "issue_number", "event_type", "actor", "created_on", "holder", "state"))
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 
+from issuelens.operators import intervals as iv
 from issuelens.operators import loading
 from issuelens.plans import holding, repairs, responses
 from issuelens.plans.common import Exports
@@ -78,3 +80,24 @@ def test_events_at_one_instant_share_their_holder(spark):
     assert {r.created_on.day: r.holder for r in holding.holders(log, intervals).collect()} == {2: "ann", 3: "ann"}
     assert {r.event_id: r.state for r in holding.with_states(log).collect()} == {
         6: "open", 1: "open", 2: "open", 3: "closed", 4: "closed", 5: "open"}
+
+
+def test_the_holder_lasts_until_the_next_assignment(spark):
+    rows = [(1, 7, "labeled", None, ts(1, 1)), (2, 7, "assigned", "ann", ts(1, 2)), (3, 7, "labeled", None, ts(1, 3)),
+            # The end of an assignment that names nobody comes before the one that does, at the same instant.
+            (4, 7, "unassigned", None, ts(3, 4)), (5, 7, "unassigned", "ann", ts(3, 4)), (6, 7, None, None, ts(3, 5)),
+            (7, 7, "assigned", "bob", ts(3, 6)), (8, 7, "assigned", "ann", ts(3, 7)), (9, 7, "unassigned", "ann", ts(3, 8)),
+            (10, 7, "assigned", None, ts(3, 9)), (11, 7, "labeled", None, ts(4, 30)), (12, 8, "labeled", None, ts(3, 9))]
+    log = events(spark, rows)
+    found = holding.with_context(log, holding.holders(iv.assignment_events(log), iv.build_intervals(log)))
+    assert {r.event_id: r.holder for r in found.collect()} == {
+        1: None, 2: "ann", 3: "ann", 4: None, 5: None, 6: None, 7: "bob", 8: "ann", 9: "bob", 10: "bob", 11: "bob", 12: None}
+    assert found.count() == len(rows) and holding.with_context(log.limit(0), found.limit(0)).count() == 0
+
+
+def test_events_are_dealt_once_to_get_their_holder_and_state(spark):
+    held = spark.createDataFrame([(7, ts(1, 2), "ann")], "issue_number long, created_on timestamp, holder string")
+    found = holding.with_context(events(spark, [(1, 7, "labeled", None, ts(1, 3))]), held)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "created_on" not in "".join(re.findall(r"Exchange hashpartitioning\(.*?\)", plan))
+    assert [r.holder for r in found.collect()] == ["ann"]
