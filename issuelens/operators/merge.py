cumulative_flow: merge only the columns in use and look up fewer blocks

Symptom: cumulative_flow shuffled about ten times as many bytes as its tables have.
Evidence: merging polls folded whole rows, so titles, bodies and labels were shuffled twice for a count of issues. Finding the holder on each day also looked up 21 sizes of blocks for every day, 9.4 million rows, of which most found nothing. On 0.09 GB of input: 887 MB shuffle written, 1131 MB read, 771 CPU seconds a GB.
Fix: upsert_issues folds each column by itself, so a plan drops the ones it doesn't need; all reports on merged issues gain from this. Days are looked up only in block sizes that their issue has. The steps of a stay in a stage are made in one pass instead of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1273 -> 671 s, shuffle 9.48 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 0.47 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 654 -> 344 MB; at 6 GB of input CPU 4544 -> 3116 s, shuffle 58.38 -> 20.64 GB, spill 0.00 -> 0.00 GB, read 9.03 -> 2.84 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 991 -> 883 s, shuffle 9.05 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 0.47 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 587 -> 344 MB.

@@ -26,7 +26,7 @@ a long list of polls costs one pass. :func:`upserts_in_turn` gives the rows in b
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..functions.columns import login, fold_labels
@@ -73,21 +73,15 @@ def _version_order(condition: Column | None = None) -> Column:
     return F.when(cond, F.struct("updated_on", "batch_id"))
 
 
-def summarize(
-    stored: DataFrame, versions: DataFrame, stale: str = "drop", in_turn: bool = False
-) -> DataFrame:
-    """Per number: the stored row (``_s``, NULL if none) and the folded surviving versions.
+def _by_turn() -> WindowSpec:
+    return Window.partitionBy("number").orderBy(F.coalesce("batch_id", F.lit(-(1 << 62))))
 
-    ``stale='drop'`` removes versions older than the stored ``updated_on``;
-    ``stale='drop_in_turn'`` those older than what was known before their ``batch_id``;
-    ``stale='mark'`` keeps them but folds only fresh ones into ``_last_fresh_state``;
-    ``stale='keep'`` applies no test.
-    With ``in_turn`` there is a row per number and ``batch_id`` that has surviving versions, which folds those up to it.
-    """
+
+def surviving(stored: DataFrame, versions: DataFrame, stale: str = "drop") -> DataFrame:
+    """The stored rows and the versions that pass the test of :func:`summarize` for stale ones."""
     rows = _union(stored, versions)
-    by_turn = Window.partitionBy("number").orderBy(F.coalesce("batch_id", F.lit(-(1 << 62))))
     if stale == "drop_in_turn":
-        known = F.max("updated_on").over(by_turn.rangeBetween(Window.unboundedPreceding, -1))
+        known = F.max("updated_on").over(_by_turn().rangeBetween(Window.unboundedPreceding, -1))
         rows = rows.withColumn("_known", known).where(
             F.col("_stored") | F.col("_known").isNull() | (F.col("updated_on") >= F.col("_known")))
     if stale in ("drop", "mark"):
@@ -102,6 +96,21 @@ def summarize(
             rows = rows.where(F.col("_stored") | fresh)
         else:
             rows = rows.withColumn("_fresh", fresh)
+    return rows
+
+
+def summarize(
+    stored: DataFrame, versions: DataFrame, stale: str = "drop", in_turn: bool = False
+) -> DataFrame:
+    """Per number: the stored row (``_s``, NULL if none) and the folded surviving versions.
+
+    ``stale='drop'`` removes versions older than the stored ``updated_on``;
+    ``stale='drop_in_turn'`` those older than what was known before their ``batch_id``;
+    ``stale='mark'`` keeps them but folds only fresh ones into ``_last_fresh_state``;
+    ``stale='keep'`` applies no test.
+    With ``in_turn`` there is a row per number and ``batch_id`` that has surviving versions, which folds those up to it.
+    """
+    rows = surviving(stored, versions, stale)
     aggs = {
         "_s": F.max(F.when(F.col("_stored"), F.struct(*STORED_FIELDS))),
         "_versions": F.count(F.when(~F.col("_stored"), F.lit(1))),
@@ -113,6 +122,7 @@ def summarize(
     if stale == "mark":
         aggs["_last_fresh_state"] = F.max_by("state", _version_order(F.col("_fresh")))
     if in_turn:
+        by_turn = _by_turn()
         folded = rows.select(
             "number", "batch_id", F.lead("batch_id").over(by_turn).alias("_next"), *[c.over(by_turn).alias(name) for name, c in aggs.items()])
         # All versions of one poll have the same folded values; the last of them stands for the poll.
@@ -173,9 +183,21 @@ def upsert_issues(
     """Update stored issues from a batch of raw change rows and insert new numbers.
 
     ``lookup`` is a prepared :func:`member_lookup`; without it one is built from ``assignees``.
+    Columns are folded one by one, so a plan that needs only some of them reads and shuffles no others.
     """
     lookup = lookup if lookup is not None else member_lookup(assignees)
-    return _with_lookup(summarize(stored, flatten_versions(batch), stale), lookup).select(*_upserted())
+    # The stored row comes before all versions: it is the first if there is one, and the last if no version survives.
+    order = F.struct(~F.col("_stored"), "updated_on", "batch_id")
+    named = ~F.col("_stored") & F.col("assignee_name").isNotNull()
+    folded = surviving(stored, flatten_versions(batch), stale).groupBy("number").agg(
+        *[F.min_by(c, order).alias(c) for c in FIRST_FIELDS],
+        *[F.max_by(c, order).alias(c) for c in ("state", "updated_on")],
+        F.max_by("closed_on", F.when(F.col("closed_on").isNotNull(), order)).alias("closed_on"),
+        F.max(F.when(F.col("_stored"), F.col("assignee_id"))).alias("_stored_id"),
+        F.max_by("assignee_name", F.when(named, order)).alias("_last_named"),
+    )
+    member = F.when(F.col("_last_named").isNotNull(), F.col("_looked_up")).otherwise(F.col("_stored_id"))
+    return _with_lookup(folded, lookup).withColumn("assignee_id", member).select("number", *STORED_FIELDS)
 
 
 def _upserted() -> list[Column]:

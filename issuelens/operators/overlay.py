@@ -32,14 +32,15 @@ def best_by_number(periods: DataFrame, key: str, first: str, until: str, order:
     spans = periods.select(
         key, F.col(first).alias("l"), F.col(until).alias("r"), F.struct(*order, F.col(value).alias("_value")).alias("best")).where("l < r")
     blocks = spans.select(key, "best", F.explode(F.expr(_blocks(sizes))).alias("b")).groupBy(key, "b.size", "b.block").agg(F.max("best").alias("best"))
-    ends = spans.select(key, F.explode(F.array("l", "r")).alias("at")).distinct()
-    # Larger blocks around a number also hold 0, where no period is.
-    largest = F.least(F.lit(sizes), F.length(F.bin("at")) - 1)
-    around = ends.select(key, "at", F.explode(F.sequence(F.lit(0), largest)).alias("size")).withColumn("block", F.expr("shiftright(at, size)"))
-    found = around.join(blocks, [key, "size", "block"], "left").groupBy(key, "at").agg(F.max("best").alias("best"))
-    following = F.lead("at").over(Window.partitionBy(key).orderBy("at"))  # one row per number at most
-    return found.withColumn("following", following).where("best IS NOT NULL").select(
-        key, F.col("at").alias(first), F.col("following").alias(until), F.col("best._value").alias(value))
+    # Each number is looked up only in blocks of the sizes that its key has; one bit stands for a size.
+    in_use = F.expr(f"aggregate({_blocks(sizes)}, 0L, (bits, x) -> bits | shiftleft(1L, x.size))")
+    ends = spans.select(key, F.explode(F.array("l", "r")).alias("at"), in_use.alias("bits")).groupBy(key, "at").agg(F.bit_or("bits").alias("bits"))
+    own = Window.partitionBy(key)  # one row per number at most
+    around = ends.select(key, "at", F.lead("at").over(own.orderBy("at")).alias("following"), F.bit_or("bits").over(own).alias("bits")).select(
+        key, "at", "following", F.explode(F.expr(f"filter(sequence(0, {sizes}), k -> getbit(bits, k) = 1)")).alias("size")).withColumn(
+        "block", F.expr("shiftright(at, size)"))
+    found = around.join(blocks, [key, "size", "block"]).groupBy(key, "at", "following").agg(F.max("best").alias("best"))
+    return found.select(key, F.col("at").alias(first), F.col("following").alias(until), F.col("best._value").alias(value))
 
 
 def best_by_day(periods: DataFrame, key: str, first: str, last: str, order: list[str], value: str) -> DataFrame:

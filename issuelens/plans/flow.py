@@ -7,7 +7,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_date, as_instant, normalize_label, week_start
@@ -51,14 +51,15 @@ def stage_flow(issues: DataFrame, intervals: DataFrame, member_stages: DataFrame
     staged = holders.join(member_stages, "assignee").join(life, "issue_number").select(
         "stage_id", F.greatest("first", "opened").alias("first"), F.least("last", "last_open").alias("last")).where("first <= last")
 
-    def steps(spans: DataFrame, stage, sign: int) -> DataFrame:
-        ends = F.array(F.struct(F.col("first").alias("day"), F.lit(sign).alias("n")), F.struct(F.date_add("last", 1).alias("day"), F.lit(-sign).alias("n")))
-        return spans.select(stage.cast("bigint").alias("stage_id"), F.inline(ends))
+    def steps(spans: DataFrame, *counts: tuple[Column, int]) -> DataFrame:
+        ends = [F.struct(stage.cast("bigint").alias("stage_id"), day.alias("day"), F.lit(n).alias("n"))
+                for stage, sign in counts for day, n in ((F.col("first"), sign), (F.date_add("last", 1), -sign))]
+        return spans.select(F.inline(F.array(*ends)))
 
     # Every open issue counts under no stage, but for the time that a known stage has it.
     none = F.lit(None)
-    changes = steps(life.select(F.col("opened").alias("first"), F.col("last_open").alias("last")), none, 1).unionByName(
-        steps(staged, F.col("stage_id"), 1)).unionByName(steps(staged, none, -1))
+    changes = steps(life.select(F.col("opened").alias("first"), F.col("last_open").alias("last")), (none, 1)).unionByName(
+        steps(staged, (F.col("stage_id"), 1), (none, -1)))
     by_day = Window.partitionBy("stage_id").orderBy("day")  # one row per stage and day at most
     levels = changes.groupBy("stage_id", "day").agg(F.sum("n").alias("n")).select(
         "stage_id", "day", F.sum("n").over(by_day).alias("open_issues"), F.lead("day").over(by_day).alias("until"))

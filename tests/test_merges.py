@@ -6,6 +6,7 @@ import pytest
 
 from issuelens.operators import loading, merge
 from issuelens.plans.boards import open_issues_by_stage
+from issuelens.plans.common import Exports
 
 from .builders import assignees, change_rows, events, issues, stages, ts
 
@@ -114,3 +115,18 @@ def test_high_water_mark(stored, batch, team):
 
 def test_high_water_mark_of_empty_table(spark, stored):
     assert merge.high_water_mark(stored.limit(0)).collect()[0]["next_since"] is None
+
+
+def test_merging_reads_only_the_columns_in_use(spark, small_dir):
+    plan = Exports(spark, small_dir).upserted.select("number", "state", "closed_on")._jdf.queryExecution().executedPlan().toString()
+    assert "closed_at" in plan and "body" not in plan and "labels" not in plan
+
+
+def test_copies_and_missing_values_in_a_batch(spark):
+    stored = issues(spark, [(1, "a", "open", "ann", 1, ts(1, 1), None), (2, "b", "closed", None, None, ts(1, 1), ts(1, 2))])
+    batch = change_rows(spark, [
+        (1, "closed", "bob", ts(2, 1), ts(2, 1)), (1, "closed", "bob", ts(2, 1), ts(2, 1)), (1, "open", None, ts(2, 2), None),
+        (3, "open", "eve", ts(2, 3), None), (3, "open", None, ts(2, 4), None), (2, "open", "bob", ts(1, 1), None)])
+    merged = merge.upsert_issues(stored, batch, assignees(spark, [(2, "bob", 1)])).collect()
+    assert {r.number: (r.title, r.state, r.assignee_name, r.assignee_id, r.closed_on) for r in merged} == {
+        1: ("a", "open", "ann", 2, ts(2, 1)), 2: ("b", "closed", None, None, ts(1, 2)), 3: ("new", "open", "eve", None, None)}
