@@ -14,15 +14,20 @@ from .common import AS_OF, Exports
 
 
 def load_first(store: BucketStore, src: Exports) -> None:
-    """Load the export into an empty store: issues, their events and the intervals these make."""
+    """Load the export into an empty store: issues and their events. Applying polls builds the intervals that these make."""
     store.replace("issues", src.issues, "number")
     store.replace("issue_events", loading.event_table(src.feed, store.read("issues", staged=True).select("number")), "issue_number")
-    events = store.read("issue_events", staged=True)
-    store.replace("assignments", iv.build_intervals(events).drop("assign_event_id"), "issue_number")
     store.replace("applied_polls", src.changes.select("batch_id").limit(0), "batch_id")
     store.commit()
 
 
+def store_intervals(store: BucketStore, touched: list[int]) -> None:
+    """Stage the intervals of the stored events anew: those in ``touched`` buckets, or all if none are stored yet."""
+    buckets = touched if store.exists("assignments") else None
+    events = store.read("issue_events", buckets, staged=True)
+    store.replace("assignments", iv.build_intervals(events).drop("assign_event_id"), "issue_number", buckets)
+
+
 def apply_new_polls(store: BucketStore, src: Exports) -> bool:
     """Apply the change polls that aren't applied yet; whether there were any.
 
@@ -32,17 +37,16 @@ def apply_new_polls(store: BucketStore, src: Exports) -> bool:
     polls = src.changes.join(store.read("applied_polls"), "batch_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = store.buckets_of(polls, "number")
-        if not touched:
-            return False
-        store.replace("issues", merge.upsert_polls(store.read("issues", touched), polls, src.assignees), "number", touched)
-        fetched = loading.event_table(src.feed, polls.select("number"))
-        # An event id is stored once, whichever issue it was first stored for.
-        store.add("issue_events", loading.unseen(fetched, store.read("issue_events"), "event_id"), "issue_number")
-        events = store.read("issue_events", touched, staged=True)
-        store.replace("assignments", iv.build_intervals(events).drop("assign_event_id"), "issue_number", touched)
-        store.add("applied_polls", polls.select("batch_id").distinct(), "batch_id")
-        store.commit()
-        return True
+        if touched:
+            store.replace("issues", merge.upsert_polls(store.read("issues", touched), polls, src.assignees), "number", touched)
+            fetched = loading.event_table(src.feed, polls.select("number"))
+            # An event id is stored once, whichever issue it was first stored for.
+            store.add("issue_events", loading.unseen(fetched, store.read("issue_events"), "event_id"), "issue_number")
+            store.add("applied_polls", polls.select("batch_id").distinct(), "batch_id")
+        if touched or not store.exists("assignments"):
+            store_intervals(store, touched)
+            store.commit()
+        return bool(touched)
     finally:
         polls.unpersist()
 

@@ -90,7 +90,7 @@ class BucketStore:
         wanted = sorted(table.pieces if buckets is None else set(buckets) & set(table.pieces))
         paths = [path for bucket in wanted for path in table.pieces[bucket]]
         if not paths:
-            return self.spark.createDataFrame([], table.schema)
+            return self.spark.createDataFrame([], table.schema).limit(0)  # so that plans know that it is empty
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def bucket(self, key: str | Column) -> Column:

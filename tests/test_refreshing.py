@@ -129,3 +129,29 @@ def test_polls_merged_at_once_equal_one_by_one(spark, data_root, folder):
     want = merged_one_by_one(src.issues.collect(), src.changes.collect(), ids)
     got = {r.number: r.asDict() for r in merge.upsert_polls(src.issues, src.changes, src.assignees).collect()}
     assert got == want
+
+
+def test_a_first_run_builds_the_intervals_once(spark, small_dir, monkeypatch):
+    replaced, replace = [], BucketStore.replace
+    monkeypatch.setattr(BucketStore, "replace", lambda self, name, *rest: replaced.append(name) or replace(self, name, *rest))
+    assert refreshing.refresh_report(spark, small_dir).count() > 0
+    assert replaced.count("assignments") == 1
+
+
+def test_a_first_run_without_polls_reports_too(spark, small_dir):
+    src = Exports(spark, small_dir)
+    src.__dict__["changes"] = src.changes.limit(0)
+    store = BucketStore(spark, new_workspace(spark, "no-polls"))
+    refreshing.load_first(store, src)
+    store = BucketStore(spark, store.root)  # the run was stopped after loading
+    assert not refreshing.apply_new_polls(store, src) and store.version == 2
+    assert not refreshing.apply_new_polls(store, src) and store.version == 2
+    assert rows(store.read("assignments")) == rows(src.assignments)
+
+
+def test_an_empty_table_costs_no_shuffle(spark):
+    store = BucketStore(spark, new_workspace(spark, "buckets"))
+    store.replace("t", numbered(spark), "k")
+    store.commit()
+    left = numbered(spark, (1, "a"), (None, "b")).join(store.read("t"), "k", "left_anti")
+    assert "Exchange" not in left._jdf.queryExecution().executedPlan().toString() and left.count() == 2
